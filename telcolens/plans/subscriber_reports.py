@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from telcolens.operators import roaming, subscribers, trends
-from telcolens.sources.tables import snapshot
+from telcolens.operators import catalog, profiles, roaming, subscribers, trends
+from telcolens.sources import tables
+from telcolens.sources.keys import read_key_list
+from telcolens.sources.tables import porting, read_table, snapshot
 
 
 def voice_kpis(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,3 +88,42 @@ def trend_deltas(spark: SparkSession, folder: str) -> DataFrame:
 
 def latest_vs_previous(spark: SparkSession, folder: str) -> DataFrame:
     return trends.latest_vs_previous(trends.daily_trends(snapshot(spark, folder)))
+
+
+def split_apn_ip(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.split_apn_ip(snapshot(spark, folder))
+
+
+def describe_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.describe_profile(snapshot(spark, folder))
+
+
+def lookup_subscriber(spark: SparkSession, folder: str, field: str = "MSISDN",
+                      value: str = "201100000001") -> DataFrame:
+    return profiles.lookup_subscriber(snapshot(spark, folder), field, value)
+
+
+# The dashboard's default search: VoLTE subscribers on 5G or 4G+ networks with an APN set.
+DEFAULT_SEARCH = profiles.SearchFilters(ticks=("215",), networks=("5", "4"), apn="set")
+
+
+def search_subscribers(spark: SparkSession, folder: str,
+                       filters: profiles.SearchFilters = DEFAULT_SEARCH) -> DataFrame:
+    return profiles.search_subscribers(snapshot(spark, folder), filters)
+
+
+def search_summary(spark: SparkSession, folder: str,
+                   filters: profiles.SearchFilters = DEFAULT_SEARCH) -> DataFrame:
+    return profiles.search_summary(profiles.search_subscribers(snapshot(spark, folder), filters))
+
+
+def bulk_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.bulk_lookup(snapshot(spark, folder), read_key_list(read_table(spark, folder, "lookup_keys")))
+
+
+def snapshot_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.snapshot_catalog(snapshot(spark, folder), porting(spark, folder))
+
+
+def read_lake(spark: SparkSession, folder: str) -> DataFrame:
+    return tables.read_lake(spark, tables.table_path(folder, "subscriber_snapshot"))
