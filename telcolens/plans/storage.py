@@ -1,8 +1,19 @@
-"""Writing tables: full replacement, date-partition replacement and layout for point lookups."""
+"""Writing tables: full replacement, date-partition replacement, retention and lookup layout.
+
+Date replacement goes through Spark's own INSERT OVERWRITE with a static partition per date, so a
+reloaded date is cleared even when it gets no new rows, other dates' files are never touched, and
+the job never deletes paths itself. Rewrites that change layout write a new version beside the old
+one and then switch a one-row pointer table.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+from datetime import date as _date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def publish(df: DataFrame, path: str, partition_by=None) -> None:
@@ -11,3 +22,103 @@ def publish(df: DataFrame, path: str, partition_by=None) -> None:
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
+
+
+def _ddl(schema: StructType, skip=()) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields if f.name not in skip)
+
+
+def _with_table(spark: SparkSession, path: str, schema: StructType, partition_cols, body) -> None:
+    """Run `body(table_name)` against an external catalog table over `path` (dropped afterwards, data kept)."""
+    name = f"telcolens_{uuid.uuid4().hex}"
+    cols = _ddl(schema)
+    spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet PARTITIONED BY ({', '.join(partition_cols)}) "
+              f"LOCATION '{path}'")
+    try:
+        body(name)
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def _partition_spec(d: _date) -> str:
+    return f"year={d.year}, month={d.month}, day={d.day}"
+
+
+def replace_dates(spark: SparkSession, rows: DataFrame, lake_path: str, dates) -> None:
+    """Idempotent reload of a year/month/day-partitioned lake: each date in `dates` gets exactly `rows` of it.
+
+    A date without new rows ends up empty; dates outside `dates` are left untouched.
+    """
+    schema = rows.schema
+    data_cols = [f"`{f.name}`" for f in schema.fields if f.name not in ("year", "month", "day")]
+    view = f"telcolens_rows_{uuid.uuid4().hex}"
+    rows.createOrReplaceTempView(view)
+
+    def body(table: str) -> None:
+        for d in sorted(dates):
+            spark.sql(
+                f"INSERT OVERWRITE TABLE {table} PARTITION ({_partition_spec(d)}) "
+                f"SELECT {', '.join(data_cols)} FROM {view} WHERE CDRtime = DATE '{d.isoformat()}'")
+
+    try:
+        _with_table(spark, lake_path, schema, ["year", "month", "day"], body)
+    finally:
+        spark.catalog.dropTempView(view)
+
+
+def clear_dates(spark: SparkSession, lake_path: str, schema: StructType, dates) -> None:
+    """Empty the given dates of a year/month/day-partitioned lake (retention)."""
+    data_cols = [f"`{f.name}`" for f in schema.fields if f.name not in ("year", "month", "day")]
+    empty = spark.createDataFrame([], schema)
+    view = f"telcolens_empty_{uuid.uuid4().hex}"
+    empty.createOrReplaceTempView(view)
+
+    def body(table: str) -> None:
+        for d in sorted(dates):
+            spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({_partition_spec(d)}) "
+                      f"SELECT {', '.join(data_cols)} FROM {view}")
+
+    try:
+        _with_table(spark, lake_path, schema, ["year", "month", "day"], body)
+    finally:
+        spark.catalog.dropTempView(view)
+
+
+def write_version(df: DataFrame, table_root: str, partition_by=None, options=None) -> str:
+    """Write `df` as a new version under `table_root/versions/` and point `table_root/current` at it."""
+    spark = df.sparkSession
+    version = f"{table_root}/versions/{uuid.uuid4().hex}"
+    w = df.write.mode("errorifexists").option("compression", "snappy")
+    for k, v in (options or {}).items():
+        w = w.option(k, v)
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    w.parquet(version)
+    spark.createDataFrame([(version,)], "path string").coalesce(1).write.mode("overwrite").parquet(
+        f"{table_root}/current")
+    return version
+
+
+def current_version(spark: SparkSession, table_root: str) -> str:
+    return spark.read.parquet(f"{table_root}/current").first()["path"]
+
+
+# Parquet options for point lookups by number: bloom filters on MSISDN and IMSI (dictionary off for them).
+LOOKUP_INDEX_OPTIONS = {
+    "parquet.bloom.filter.enabled#MSISDN": "true",
+    "parquet.bloom.filter.enabled#IMSI": "true",
+    "parquet.enable.dictionary#MSISDN": "false",
+    "parquet.enable.dictionary#IMSI": "false",
+}
+
+
+def compact_for_lookup(df: DataFrame, table_root: str, date_col: str = "CDRtime",
+                       partition_by=("year", "month", "day")) -> str:
+    """Rewrite a snapshot table merged and sorted by (date, MSISDN, IMSI) with lookup indexes, as a new version.
+
+    Range partitioning on (date, MSISDN) spreads every date over many evenly sized tasks, so one
+    large date or a hot number never lands in a single file or task.
+    """
+    laid_out = df.repartitionByRange(F.col(date_col), F.col("MSISDN")).sortWithinPartitions(
+        date_col, "MSISDN", "IMSI")
+    return write_version(laid_out, table_root, partition_by=list(partition_by), options=LOOKUP_INDEX_OPTIONS)
