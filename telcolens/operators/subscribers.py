@@ -38,21 +38,25 @@ def count_flags(flags_df: DataFrame, names, by=(DATE,)) -> DataFrame:
     )
 
 
-VOICE_FLAGS = {
-    "volte": S.volte(), "vowifi": S.vowifi(), "five_g": S.five_g(),
-    "roaming": S.roaming(), "local": S.local(), "fixed_fvno": S.fixed_fvno(),
-}
+def voice_flags() -> dict[str, Column]:
+    return {
+        "volte": S.volte(), "vowifi": S.vowifi(), "five_g": S.five_g(),
+        "roaming": S.roaming(), "local": S.local(), "fixed_fvno": S.fixed_fvno(),
+    }
+
+
 VOICE_ORDER = ["volte", "vowifi", "five_g", "roaming", "local", "fixed_fvno"]
 
-DATA_SIM_FLAGS = {
-    "data_sims": S.data_sim(), "data_2g3g": S.data_sim_2g3g(), "data_5g": S.data_sim_5g(),
-    "corporate": S.corporate(),
-}
+def data_sim_flags() -> dict[str, Column]:
+    return {
+        "data_sims": S.data_sim(), "data_2g3g": S.data_sim_2g3g(), "data_5g": S.data_sim_5g(),
+        "corporate": S.corporate(),
+    }
 
 
 def voice_kpis(snap: DataFrame) -> DataFrame:
     """Per date: total, VoLTE, VoWiFi, 5G, roaming, local and fixed FVNO numbers with shares of total."""
-    counts = count_flags(day_flags(snap, VOICE_FLAGS), VOICE_ORDER)
+    counts = count_flags(day_flags(snap, voice_flags()), VOICE_ORDER)
     return counts.select(
         DATE, F.col("total").cast("long").alias("total"),
         *[F.col(n).cast("long").alias(n) for n in VOICE_ORDER],
@@ -62,8 +66,8 @@ def voice_kpis(snap: DataFrame) -> DataFrame:
 
 def data_sim_kpis(snap: DataFrame) -> DataFrame:
     """Per date: data SIMs, their 2G/3G, 4G (remainder, floored at 0) and 5G parts, and corporate numbers."""
-    names = list(DATA_SIM_FLAGS)
-    c = count_flags(day_flags(snap, DATA_SIM_FLAGS), names)
+    flags = data_sim_flags()
+    c = count_flags(day_flags(snap, flags), list(flags))
     return c.select(
         DATE,
         F.col("data_sims").cast("long").alias("data_sims"),
@@ -76,7 +80,7 @@ def data_sim_kpis(snap: DataFrame) -> DataFrame:
 
 def kpi_summary(snap: DataFrame) -> DataFrame:
     """Twelve (category, metric) lines per date from one shared flag pass; data-SIM tiers divide by data SIMs."""
-    flags = {**VOICE_FLAGS, **DATA_SIM_FLAGS}
+    flags = {**voice_flags(), **data_sim_flags()}
     c = count_flags(day_flags(snap, flags), list(flags)).withColumn(
         "data_4g", F.greatest(F.lit(0), F.col("data_sims") - F.col("data_2g3g") - F.col("data_5g"))
     )
