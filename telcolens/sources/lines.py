@@ -17,10 +17,14 @@ DEFAULT_CHUNK = 1 << 16
 
 
 def last_marker(df: DataFrame, file_col: str, pos_col: str, marker: Column, out: str,
-                chunk: int = DEFAULT_CHUNK) -> DataFrame:
-    """Add `out` = greatest `pos_col` of a marker row at or before each row of the same file (NULL if none)."""
+                chunk: int = DEFAULT_CHUNK, value: Column | None = None) -> DataFrame:
+    """Add `out` = greatest `pos_col` of a marker row at or before each row of the same file (NULL if none).
+
+    With `value`, `out` is instead the struct (pos, value) of that marker row.
+    """
+    mark = F.col(pos_col) if value is None else F.struct(F.col(pos_col).alias("pos"), value.alias("value"))
     tagged = df.withColumn("_chunk", F.floor(F.col(pos_col) / chunk).cast("long")).withColumn(
-        "_mark", F.when(marker, F.col(pos_col)))
+        "_mark", F.when(marker, mark))
     in_chunk = Window.partitionBy(file_col, "_chunk").orderBy(pos_col).rowsBetween(Window.unboundedPreceding, 0)
     tagged = tagged.withColumn("_local", F.max("_mark").over(in_chunk))
     carry = tagged.groupBy(file_col, "_chunk").agg(F.max("_mark").alias("_chunk_mark"))

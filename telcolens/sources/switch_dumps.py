@@ -7,7 +7,7 @@ carried between lines with `lines.last_marker`, so no file is ever grouped into
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from telcolens.sources.lines import last_marker
@@ -90,24 +90,39 @@ def resolve_mml_gt(lines: DataFrame) -> DataFrame:
         F.col("file_name").alias("source_file"))
 
 
-def section_lines(lines: DataFrame, start_marker: str) -> DataFrame:
-    """Lines inside terminated sections that open at `start_marker` and close at the next 'END'.
+# Printout sections by their opening command.
+SECTION_KINDS = (("<c7gsp;", "gsp"), ("<c7gcp:gtrc=all;", "gcp"), ("<c7spp:sp=all;", "spp"))
 
-    `section` is the line_no of the opening line. The closing line itself carries no data rows.
+
+def printout_sections(lines: DataFrame) -> DataFrame:
+    """Lines inside terminated printout sections: file_name, line_no, section (opening line_no), kind, line.
+
+    A section runs from its opening command line to the next line containing 'END' (even inside a
+    word); a section never closed is dropped. Opening and closing lines carry no data rows.
     """
     p = printout_lines(lines)
-    opens = F.col("line").contains(start_marker)
+    kind = None
+    for marker, name in SECTION_KINDS:
+        cond = F.col("line").contains(marker)
+        kind = F.when(cond, name) if kind is None else kind.when(cond, name)
     ends = F.col("line").contains("END")
-    s = last_marker(p, "file_name", "line_no", opens, "section")
+    s = last_marker(p.withColumn("_kind", kind), "file_name", "line_no", F.col("_kind").isNotNull(), "_open",
+                    value=F.col("_kind"))
     s = last_marker(s, "file_name", "line_no", ends, "_prev_end")
     last_end = p.where(ends).groupBy("file_name").agg(F.max("line_no").alias("_last_end"))
     s = s.join(last_end, "file_name", "left")
+    start = F.col("_open.pos")
     inside = (
-        ~ends & F.col("section").isNotNull() & (F.col("line_no") > F.col("section"))
-        & (F.col("_prev_end").isNull() | (F.col("_prev_end") < F.col("section")))
+        ~ends & F.col("_kind").isNull() & F.col("_open").isNotNull() & (F.col("line_no") > start)
+        & (F.col("_prev_end").isNull() | (F.col("_prev_end") < start))
         & F.col("_last_end").isNotNull() & (F.col("_last_end") > F.col("line_no"))
     )
-    return s.where(inside).select("file_name", "line_no", "section", "line")
+    return s.where(inside).select("file_name", "line_no", start.alias("section"),
+                                  F.col("_open.value").alias("kind"), "line")
+
+
+def section_lines(lines: DataFrame, kind: str) -> DataFrame:
+    return printout_sections(lines).where(F.col("kind") == kind)
 
 
 def _tokens(line: Column) -> Column:
@@ -115,7 +130,7 @@ def _tokens(line: Column) -> Column:
 
 
 def extract_printout_gt_rows(lines: DataFrame) -> DataFrame:
-    s = section_lines(lines, "<c7gsp;").withColumn("_t", _tokens(F.col("line")))
+    s = section_lines(lines, "gsp").withColumn("_t", _tokens(F.col("line")))
     t = F.col("_t")
     ok = (F.size(t) >= 5)
     for i in range(5):
@@ -131,31 +146,29 @@ def extract_printout_gt(lines: DataFrame) -> DataFrame:
 
 
 def extract_printout_routes(lines: DataFrame) -> DataFrame:
-    """Distinct (file, routing case, pc) from c7gcp sections in both table layouts."""
-    s = section_lines(lines, "<c7gcp:gtrc=all;").withColumn("_t", _tokens(F.col("line")))
+    """Distinct (file, routing case, pc) from c7gcp sections in both table layouts.
+
+    Layout and the inherited routing case are carried forward inside each section (a window per
+    section: one printout command's output).
+    """
+    s = section_lines(lines, "gcp").withColumn("_t", _tokens(F.col("line")))
     t = F.col("_t")
     stripped = F.regexp_replace("line", r"^\s+", "")
     header = stripped.startswith("GTRC") & (stripped.contains("PSP") | stripped.contains("PRIO"))
-    layout_of_header = F.when(stripped.contains("PSP"), F.lit(1)).otherwise(F.lit(2))
-    s = s.withColumn("_hdr", header).withColumn("_hdr_layout", F.when(header, layout_of_header))
-    s = last_marker(s, "file_name", "line_no", F.col("_hdr"), "_hdr_pos")
-    hdrs = s.where("_hdr").select("file_name", F.col("line_no").alias("_hdr_pos"), F.col("_hdr_layout").alias("_lay"))
-    s = s.join(hdrs, ["file_name", "_hdr_pos"], "left")
-    layout = F.when(F.col("_hdr_pos").isNotNull() & (F.col("_hdr_pos") > F.col("section")), F.col("_lay")).otherwise(1)
-    s = s.withColumn("_layout", layout).where(~F.col("_hdr"))
+    w = Window.partitionBy("file_name", "section").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
+    layout = F.coalesce(
+        F.last(F.when(header, F.when(stripped.contains("PSP"), F.lit(1)).otherwise(F.lit(2))), True).over(w), F.lit(1))
     is_int = [F.get(t, i).rlike(r"^\d+$") for i in range(4)]
-    four = (F.col("_layout") == 2) & (F.size(t) == 4) & is_int[0] & is_int[1] & is_int[2] & F.get(t, 3).rlike("^" + PC)
-    three = (F.col("_layout") == 2) & (F.size(t) == 3) & is_int[0] & is_int[1] & F.get(t, 2).rlike("^" + PC)
-    s = s.withColumn("_four", four)
-    s = last_marker(s, "file_name", "line_no", F.col("_four"), "_case_pos")
-    cases = s.where("_four").select("file_name", F.col("line_no").alias("_case_pos"), F.get(t, 0).alias("_case"))
-    s = s.join(cases, ["file_name", "_case_pos"], "left")
-    inherited = F.when(F.col("_case_pos") > F.col("section"), F.col("_case"))
+    four = (F.size(t) == 4) & is_int[0] & is_int[1] & is_int[2] & F.get(t, 3).rlike("^" + PC)
+    three = (F.size(t) == 3) & is_int[0] & is_int[1] & F.get(t, 2).rlike("^" + PC)
+    s = s.select("file_name", "_t", header.alias("_hdr"), layout.alias("_layout"),
+                 F.last(F.when(four & (layout == 2), F.get(t, 0)), True).over(w).alias("_case"),
+                 four.alias("_four"), three.alias("_three")).where(~F.col("_hdr"))
     layout1 = s.where((F.col("_layout") == 1) & (F.size(t) >= 4) & is_int[0]).select(
         "file_name", F.get(t, 0).alias("gtrc"),
         F.explode(F.filter(t, lambda x: x.rlike("^" + PC))).alias("pc"))
-    layout2 = s.where(four | three).select(
-        "file_name", F.when(F.col("_four"), F.get(t, 0)).otherwise(inherited).alias("gtrc"),
+    layout2 = s.where((F.col("_layout") == 2) & (F.col("_four") | F.col("_three"))).select(
+        "file_name", F.when(F.col("_four"), F.get(t, 0)).otherwise(F.col("_case")).alias("gtrc"),
         F.when(F.col("_four"), F.get(t, 3)).otherwise(F.get(t, 2)).alias("pc"))
     return (
         layout1.unionByName(layout2).where(F.col("gtrc").isNotNull())
@@ -165,7 +178,7 @@ def extract_printout_routes(lines: DataFrame) -> DataFrame:
 
 def extract_printout_nodes(lines: DataFrame) -> DataFrame:
     """pc -> node name per printout file from c7spp sections; the last line wins."""
-    s = section_lines(lines, "<c7spp:sp=all;")
+    s = section_lines(lines, "spp")
     stripped = F.regexp_replace("line", r"^\s+|\s+$", "")
     skip = stripped.startswith("CCITT") | stripped.startswith("SP") | stripped.startswith("OPERATING") | (
         stripped == "OWNSP")
