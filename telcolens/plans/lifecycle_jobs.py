@@ -63,6 +63,7 @@ def serving_rows(lake: DataFrame) -> DataFrame:
 def refresh_serving(spark: SparkSession, lake: DataFrame, serving_path: str, dates) -> None:
     """Replace the given dates of the serving table (partitioned by CDRtime) with the lake's rows."""
     rows = serving_rows(lake.where(F.col("CDRtime").isin([date.fromisoformat(d) for d in dates])))
+    rows = rows.repartitionByRange("CDRtime", "MSISDN", "mscid")
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("CDRtime").parquet(
         serving_path)
 
@@ -109,7 +110,8 @@ def _lines(spark: SparkSession, folder: str) -> DataFrame:
 def _seed_lake(spark: SparkSession, folder: str, root: str) -> str:
     """Copy the folder's subscriber lake into the run folder as the lake the job maintains."""
     path = f"{root}/subscriber_lake"
-    storage.publish(lake_rows(snapshot(spark, folder)), path, partition_by=LAKE_PARTITIONS)
+    storage.publish(lake_rows(snapshot(spark, folder)), path, partition_by=LAKE_PARTITIONS,
+                    cluster_by=["MSISDN", "mscid"])
     return path
 
 

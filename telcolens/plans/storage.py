@@ -16,8 +16,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-def publish(df: DataFrame, path: str, partition_by=None) -> None:
-    """Replace the table at `path` with `df` (Snappy Parquet)."""
+def publish(df: DataFrame, path: str, partition_by=None, cluster_by=None) -> None:
+    """Replace the table at `path` with `df` (Snappy Parquet).
+
+    With `partition_by`, rows are first range-partitioned on the partition columns plus `cluster_by`,
+    so each task writes few partition directories and a large partition is split across tasks.
+    """
+    if partition_by:
+        df = df.repartitionByRange(*partition_by, *(cluster_by or []))
     w = df.write.mode("overwrite").option("compression", "snappy")
     if partition_by:
         w = w.partitionBy(*partition_by)
@@ -116,9 +122,10 @@ def compact_for_lookup(df: DataFrame, table_root: str, date_col: str = "CDRtime"
                        partition_by=("year", "month", "day")) -> str:
     """Rewrite a snapshot table merged and sorted by (date, MSISDN, IMSI) with lookup indexes, as a new version.
 
-    Range partitioning on (date, MSISDN) spreads every date over many evenly sized tasks, so one
-    large date or a hot number never lands in a single file or task.
+    Range partitioning on (date, MSISDN, IMSI, mscid) spreads every date over many evenly sized
+    tasks; the trailing keys let range boundaries split a number held by a large share of rows, so a
+    hot number never lands in a single file or task.
     """
-    laid_out = df.repartitionByRange(F.col(date_col), F.col("MSISDN")).sortWithinPartitions(
-        date_col, "MSISDN", "IMSI")
+    laid_out = df.repartitionByRange(F.col(date_col), F.col("MSISDN"), F.col("IMSI"), F.col("mscid")) \
+        .sortWithinPartitions(date_col, "MSISDN", "IMSI")
     return write_version(laid_out, table_root, partition_by=list(partition_by), options=LOOKUP_INDEX_OPTIONS)

@@ -57,7 +57,8 @@ def read_text_lines(spark: SparkSession, paths) -> DataFrame:
     """Raw landing files as a line table. line_no orders lines within a file (not dense).
 
     Each line's position is its split start plus its row index in the scan, taken before any
-    shuffle, so file order survives. Gzip files are read whole by one task each.
+    shuffle, so file order survives. Gzip files are read whole by one task each; that task only
+    decompresses and tags lines, and the parsers' first shuffle on (file, chunk) spreads the rest.
     """
     raw = spark.read.text(paths).select(
         F.col("_metadata.file_path").alias("_path"),
