@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 from telcolens import config as C
 from telcolens.operators import subscribers as A
 
-REPORT_COLUMNS = ["report_date", "section", "category", "label", "subscribers", "pct"]
-
 
 def _section(df: DataFrame, name: str, label, category=None) -> DataFrame:
     return df.select(

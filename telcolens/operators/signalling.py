@@ -11,7 +11,6 @@ from telcolens.functions.rows import explode_rows
 from telcolens.functions.text import nz
 from telcolens.sources.lines import number_within_file
 
-PC_LISTS = ("2-PC", "3-PC")
 LISTS = ("2-PC", "3-PC", "GT")
 
 

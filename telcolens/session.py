@@ -37,12 +37,3 @@ def _local_checkpoint_dir(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job, under the work root."""
     return f"{work_root(spark)}/{job}/{uuid.uuid4().hex}"
-
-
-def tune(spark: SparkSession) -> SparkSession:
-    """Settings the jobs rely on: adaptive execution with skew handling, UTC session time."""
-    spark.conf.set("spark.sql.adaptive.enabled", "true")
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
-    spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
-    return spark

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from telcolens.sources.lines import last_marker
 
-GT_PREFIX = "201179"
 PC = r"\d+-\d+"
 
 
@@ -121,16 +120,17 @@ def printout_sections(lines: DataFrame) -> DataFrame:
                                   F.col("_open.value").alias("kind"), "line")
 
 
-def section_lines(lines: DataFrame, kind: str) -> DataFrame:
-    return printout_sections(lines).where(F.col("kind") == kind)
+def section_lines(lines: DataFrame, kind: str, sections: DataFrame | None = None) -> DataFrame:
+    """Section lines of one kind; pass precomputed `printout_sections` to share one pass between readers."""
+    return (sections if sections is not None else printout_sections(lines)).where(F.col("kind") == kind)
 
 
 def _tokens(line: Column) -> Column:
     return F.split(F.regexp_replace(line, r"^\s+|\s+$", ""), r"\s+")
 
 
-def extract_printout_gt_rows(lines: DataFrame) -> DataFrame:
-    s = section_lines(lines, "gsp").withColumn("_t", _tokens(F.col("line")))
+def extract_printout_gt_rows(lines: DataFrame, sections: DataFrame | None = None) -> DataFrame:
+    s = section_lines(lines, "gsp", sections).withColumn("_t", _tokens(F.col("line")))
     t = F.col("_t")
     ok = (F.size(t) >= 5)
     for i in range(5):
@@ -145,13 +145,13 @@ def extract_printout_gt(lines: DataFrame) -> DataFrame:
     return r.groupBy(F.col("file_name").alias("source_file"), "gt").agg(F.max_by("gtrc", "line_no").alias("gtrc"))
 
 
-def extract_printout_routes(lines: DataFrame) -> DataFrame:
+def extract_printout_routes(lines: DataFrame, sections: DataFrame | None = None) -> DataFrame:
     """Distinct (file, routing case, pc) from c7gcp sections in both table layouts.
 
     Layout and the inherited routing case are carried forward inside each section (a window per
     section: one printout command's output).
     """
-    s = section_lines(lines, "gcp").withColumn("_t", _tokens(F.col("line")))
+    s = section_lines(lines, "gcp", sections).withColumn("_t", _tokens(F.col("line")))
     t = F.col("_t")
     stripped = F.regexp_replace("line", r"^\s+", "")
     header = stripped.startswith("GTRC") & (stripped.contains("PSP") | stripped.contains("PRIO"))
@@ -176,9 +176,9 @@ def extract_printout_routes(lines: DataFrame) -> DataFrame:
     )
 
 
-def extract_printout_nodes(lines: DataFrame) -> DataFrame:
+def extract_printout_nodes(lines: DataFrame, sections: DataFrame | None = None) -> DataFrame:
     """pc -> node name per printout file from c7spp sections; the last line wins."""
-    s = section_lines(lines, "spp")
+    s = section_lines(lines, "spp", sections)
     stripped = F.regexp_replace("line", r"^\s+|\s+$", "")
     skip = stripped.startswith("CCITT") | stripped.startswith("SP") | stripped.startswith("OPERATING") | (
         stripped == "OWNSP")
@@ -191,11 +191,12 @@ def extract_printout_nodes(lines: DataFrame) -> DataFrame:
 
 def resolve_printout_gt_rows(lines: DataFrame) -> DataFrame:
     """GT -> routing case -> each pc -> node within a file; '' for a missing pc or node (line_no kept)."""
-    gts = extract_printout_gt_rows(lines)
+    sections = printout_sections(lines)
+    gts = extract_printout_gt_rows(lines, sections)
     last = gts.groupBy("file_name", "gt").agg(F.max_by(F.struct("line_no", "gtrc"), "line_no").alias("_g")).select(
         "file_name", "gt", "_g.line_no", "_g.gtrc")
-    routes = extract_printout_routes(lines).withColumnRenamed("source_file", "file_name")
-    nodes = extract_printout_nodes(lines).withColumnRenamed("source_file", "file_name")
+    routes = extract_printout_routes(lines, sections).withColumnRenamed("source_file", "file_name")
+    nodes = extract_printout_nodes(lines, sections).withColumnRenamed("source_file", "file_name")
     j = last.join(routes, ["file_name", "gtrc"], "left").join(nodes, ["file_name", "pc"], "left")
     return j.select("file_name", "line_no", "gt", "gtrc", F.coalesce("pc", F.lit("")).alias("pc"),
                     F.coalesce("node", F.lit("")).alias("node"))
