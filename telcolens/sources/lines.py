@@ -56,18 +56,22 @@ def number_within_file(df: DataFrame, file_col: str, pos_col: str, out: str,
 def read_text_lines(spark: SparkSession, paths) -> DataFrame:
     """Raw landing files as a line table. line_no orders lines within a file (not dense).
 
-    Each line's position is its split start plus its row index in the scan, taken before any
-    shuffle, so file order survives. Gzip files are read whole by one task each; that task only
-    decompresses and tags lines, and the parsers' first shuffle on (file, chunk) spreads the rest.
+    A line's position is (ordinal of its split within the file, row index inside the split), both
+    taken at the scan before any shuffle, so file order survives however a file is split. Gzip files
+    are read whole by one task each; that task only decompresses and tags lines, and the parsers'
+    first shuffle on (file, chunk) spreads the rest.
     """
     raw = spark.read.text(paths).select(
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_id"),
+        # row index inside the split: the low 33 bits of the monotonically increasing id
+        F.expr("monotonically_increasing_id() & 8589934591").alias("_row"),
         F.col("value").alias("line"),
     )
-    return raw.select(
+    splits = raw.select("_path", "_block").distinct().withColumn(
+        "_split", F.dense_rank().over(Window.partitionBy("_path").orderBy("_block")) - 1)
+    return raw.join(splits, ["_path", "_block"]).select(
         F.regexp_extract("_path", r"([^/]*)$", 1).alias("file_name"),
-        (F.col("_block") * F.lit(1 << 20) + F.col("_id")).alias("line_no"),
+        (F.col("_split").cast("long") * F.lit(1 << 33) + F.col("_row")).alias("line_no"),
         "line",
     )

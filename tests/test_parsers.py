@@ -219,3 +219,51 @@ def test_apn_ip_split(spark):
     df = spark.createDataFrame([("2002200145$192.0.2.1",), ("abc",), (None,), ("12$a$b",)], "ip string")
     got = [(r.a, r.i) for r in df.select(apn_code("ip").alias("a"), ip_address("ip").alias("i")).collect()]
     assert got == [("145", "192.0.2.1"), ("", ""), ("", ""), ("12", "a")]
+
+
+def test_raw_files_plain_gzip_and_crlf_match_line_table(spark, sf001, tmp_path):
+    """The raw-file reader gives the same merge as the line table, for plain, gzip and CRLF files."""
+    import gzip
+
+    import pyarrow.parquet as pq
+
+    from telcolens.sources.lines import read_text_lines
+
+    rows = pq.read_table(f"{sf001}/export_lines.parquet").to_pylist()
+    files = {}
+    for r in sorted(rows, key=lambda r: (r["file_name"], r["line_no"])):
+        if r["file_name"].startswith("UDC_"):
+            files.setdefault(r["file_name"], []).append(r["line"])
+    expected = {(r.source_file, r.mscid): tuple(r) for r in directory.merge_export_lines(
+        spark.read.parquet(f"{sf001}/export_lines.parquet")).collect()}
+    for variant in ("plain", "gzip", "crlf"):
+        folder = tmp_path / variant
+        folder.mkdir()
+        for name, lines in files.items():
+            text = "\n".join(x.rstrip("\r") for x in lines) + "\n"
+            if variant == "crlf":
+                (folder / name).write_bytes(text.replace("\n", "\r\n").encode())
+            elif variant == "gzip":
+                with gzip.open(folder / (name + ".gz"), "wt") as fh:
+                    fh.write(text)
+            else:
+                (folder / name).write_text(text)
+        lines_df = read_text_lines(spark, str(folder))
+        if variant == "gzip":
+            lines_df = lines_df.withColumn("file_name", F.regexp_replace("file_name", r"\.gz$", ""))
+        got = {(r.source_file, r.mscid): tuple(r) for r in directory.merge_export_lines(lines_df).collect()}
+        assert got == expected, variant
+
+
+def test_raw_file_order_survives_splitting(spark, tmp_path):
+    from telcolens.sources.lines import read_text_lines
+
+    path = tmp_path / "many.txt"
+    path.write_text("".join(f"{i}\n" for i in range(200000)))
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100000")
+    try:
+        got = [int(r.line) for r in read_text_lines(spark, str(tmp_path)).orderBy("line_no").collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert got == list(range(200000))
