@@ -127,3 +127,8 @@ def snapshot_catalog(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_lake(spark: SparkSession, folder: str) -> DataFrame:
     return tables.read_lake(spark, tables.table_path(folder, "subscriber_snapshot"))
+
+
+def bulk_lookup_found(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of distinct listed numbers found on the bulk-lookup date."""
+    return profiles.bulk_lookup_found(snapshot(spark, folder), read_key_list(read_table(spark, folder, "lookup_keys")))
