@@ -209,3 +209,79 @@ def export_result_csv(spark: SparkSession, folder: str) -> DataFrame:
     path = f"{root}/search.csv"
     reports.export_csv(result, path)
     return spark.read.option("header", True).schema(result.schema).csv(path)
+
+
+# ---------------------------------------------------------------- daily report tables and the daily run
+
+REPORT_SECTIONS = ("kpi", "cs_service", "network", "vowifi", "call_features", "roaming_country", "roaming_operator")
+
+
+def write_daily_reports(spark: SparkSession, snap: DataFrame, report_log_path: str, reports_root: str,
+                        as_of: str = C.DEFAULT_AS_OF) -> DataFrame:
+    """Write the report tables for the dates that are due, log them, and expire reports past retention.
+
+    Each section is its own table partitioned by report_date; a due date's partition is replaced.
+    Returns the due dates with their reason.
+    """
+    log = spark.read.parquet(report_log_path)
+    due = reports.reports_due(snap, log, as_of)
+    storage.publish(due, f"{reports_root}/_due")
+    due = spark.read.parquet(f"{reports_root}/_due")
+    rows = reports.daily_report(snap).join(due.select("report_date"), "report_date", "left_semi")
+    for section in REPORT_SECTIONS:
+        rows.where(F.col("section") == section).drop("section").write.mode("overwrite") \
+            .option("partitionOverwriteMode", "dynamic").partitionBy("report_date").parquet(
+                f"{reports_root}/{section}")
+    logged = due.select("report_date", F.current_timestamp().alias("generated_at"),
+                        F.concat(F.lit("daily_report_"), F.date_format("report_date", "yyyyMMdd")).alias("file_name"))
+    kept_log = log.join(due.select("report_date"), "report_date", "left_anti").unionByName(
+        logged.select(*log.columns))
+    storage.publish(kept_log, f"{reports_root}/_report_log")
+    cutoff = F.date_sub(F.to_date(F.lit(as_of)), C.RETENTION_DAYS["report_log"])
+    expired = [r[0] for r in spark.read.parquet(f"{reports_root}/_report_log").where(
+        F.col("report_date") < cutoff).select("report_date").distinct().collect()]
+    for section in REPORT_SECTIONS:
+        path = f"{reports_root}/{section}"
+        present = {r[0] for r in spark.read.parquet(path).select("report_date").distinct().collect()}
+        old = [d for d in expired if d in present]
+        if old:
+            schema = spark.read.parquet(path).schema
+            storage.clear_dates(spark, path, schema, old, partition_cols=("report_date",))
+    return due
+
+
+def run_daily(spark: SparkSession, lines: DataFrame, root: str, run_date: str = C.DEFAULT_RUN_DATE,
+              as_of: str | None = None) -> DataFrame:
+    """The daily job over one landing run: load subscribers and porting, refresh the serving table,
+    write due reports, expire old dates and return the lake/serving sync check.
+
+    `root` holds the maintained tables: subscriber_lake, serving, porting_details, porting_counts,
+    reports/ and report_log.
+    """
+    as_of = as_of or run_date
+    lake = f"{root}/subscriber_lake"
+    load_subscriber_day(spark, lines, lake, run_date)
+    porting_lake = spark.read.parquet(f"{root}/porting_details")
+    load_porting_gaps(spark, lines, porting_lake, f"{root}/porting_details", f"{root}/porting_counts", run_date)
+    lake_df = read_lake(spark, lake)
+    refresh_serving(spark, lake_df, f"{root}/serving", [run_date])
+    write_daily_reports(spark, lake_df, f"{root}/report_log", f"{root}/reports", as_of)
+    expired = [r["date"] for r in catalog.retention_plan(
+        {"subscriber_snapshot": (lake_df, "CDRtime")}, as_of).where(~F.col("kept")).collect()]
+    if expired:
+        storage.clear_dates(spark, lake, schemas.SUBSCRIBER_LAKE, expired)
+        serving = f"{root}/serving"
+        storage.clear_dates(spark, serving, spark.read.parquet(serving).schema, expired, partition_cols=("CDRtime",))
+    return catalog.sync_check(read_lake(spark, lake), spark.read.parquet(f"{root}/serving"))
+
+
+def daily_run(spark: SparkSession, folder: str, run_date: str = C.DEFAULT_RUN_DATE) -> DataFrame:
+    """The daily job against copies of the folder's lakes and report log in a fresh run folder."""
+    root = new_run_folder(spark, "daily_run")
+    _seed_lake(spark, folder, root)
+    refresh_serving(spark, snapshot(spark, folder), f"{root}/serving",
+                    [r[0].isoformat() for r in snapshot(spark, folder).select("CDRtime").distinct().collect()])
+    storage.publish(read_table(spark, folder, "porting_records"), f"{root}/porting_details", partition_by=["Date"],
+                    cluster_by=["MSISDN"])
+    storage.publish(read_table(spark, folder, "report_log"), f"{root}/report_log")
+    return run_daily(spark, _lines(spark, folder), root, run_date)

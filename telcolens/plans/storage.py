@@ -72,20 +72,28 @@ def replace_dates(spark: SparkSession, rows: DataFrame, lake_path: str, dates) -
         spark.catalog.dropTempView(view)
 
 
-def clear_dates(spark: SparkSession, lake_path: str, schema: StructType, dates) -> None:
-    """Empty the given dates of a year/month/day-partitioned lake (retention)."""
-    data_cols = [f"`{f.name}`" for f in schema.fields if f.name not in ("year", "month", "day")]
+def clear_dates(spark: SparkSession, lake_path: str, schema: StructType, dates,
+                partition_cols=("year", "month", "day")) -> None:
+    """Empty the given dates of a date-partitioned table (retention).
+
+    Partitioned by year/month/day, or by a single date column when `partition_cols` names one.
+    """
+    data_cols = [f"`{f.name}`" for f in schema.fields if f.name not in partition_cols]
     empty = spark.createDataFrame([], schema)
     view = f"telcolens_empty_{uuid.uuid4().hex}"
     empty.createOrReplaceTempView(view)
 
+    def spec(d: _date) -> str:
+        if tuple(partition_cols) == ("year", "month", "day"):
+            return _partition_spec(d)
+        return f"{partition_cols[0]}='{d.isoformat()}'"
+
     def body(table: str) -> None:
         for d in sorted(dates):
-            spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({_partition_spec(d)}) "
-                      f"SELECT {', '.join(data_cols)} FROM {view}")
+            spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({spec(d)}) SELECT {', '.join(data_cols)} FROM {view}")
 
     try:
-        _with_table(spark, lake_path, schema, ["year", "month", "day"], body)
+        _with_table(spark, lake_path, schema, list(partition_cols), body)
     finally:
         spark.catalog.dropTempView(view)
 

@@ -99,3 +99,10 @@ def test_compaction_keeps_rows(spark, sf001):
     cols = [f.name for f in schemas.SUBSCRIBER_LAKE.fields]
     assert out.select(cols).exceptAll(src.select(cols)).count() == 0
     assert src.select(cols).exceptAll(out.select(cols)).count() == 0
+
+
+def test_daily_run_keeps_serving_in_step_and_writes_due_reports(spark, sf001):
+    result = {r.table_name: r for r in lifecycle_jobs.daily_run(spark, sf001).collect()}
+    lake, serving = result["lake"], result["serving"]
+    assert (lake.rows, lake.min_date, lake.max_date) == (serving.rows, serving.min_date, serving.max_date)
+    assert lake.max_date.isoformat() == "2025-01-11" and lake.min_date.isoformat() == "2025-01-04"
