@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telcolens.operators import signalling as G
+from telcolens.plans import storage
 from telcolens.plans.storage import publish
 from telcolens.session import new_run_folder
 from telcolens.sources import switch_dumps as D
@@ -81,16 +82,35 @@ def filter_gt_issues(spark: SparkSession, folder: str, kind: str = "issues") ->
     return G.filter_gt_issues(_reconcile(spark, folder), kind)
 
 
+def reserve_codes(spark: SparkSession, lists: DataFrame, requests: DataFrame, root: str) -> DataFrame:
+    """Grant reservations: write the rewritten lists as a new version and append the granted log rows."""
+    log = G.reservation_log(lists, requests)
+    log.write.mode("append").parquet(f"{root}/reservation_log")
+    stored_log = spark.read.parquet(f"{root}/reservation_log")
+    storage.write_version(G.reserved_lists(lists, stored_log), f"{root}/audit_lists")
+    return stored_log
+
+
+def release_codes(spark: SparkSession, requests: DataFrame, root: str) -> DataFrame:
+    """Apply undo requests to the current lists; write the restored lists and the remaining log as new versions."""
+    lists = spark.read.parquet(storage.current_version(spark, f"{root}/audit_lists"))
+    log = spark.read.parquet(f"{root}/reservation_log")
+    restored, remaining = G.undo_reservations(lists, log, requests)
+    storage.write_version(restored, f"{root}/audit_lists")
+    storage.write_version(remaining, f"{root}/reservation_log_after_undo")
+    return spark.read.parquet(storage.current_version(spark, f"{root}/audit_lists"))
+
+
 def apply_reservations(spark: SparkSession, folder: str) -> DataFrame:
-    return G.reservation_log(_lists(spark, folder), read_table(spark, folder, "reservation_requests"))
+    root = new_run_folder(spark, "reservations")
+    return reserve_codes(spark, _lists(spark, folder), read_table(spark, folder, "reservation_requests"), root)
 
 
 def undo_reservations(spark: SparkSession, folder: str) -> DataFrame:
-    lists = _lists(spark, folder)
+    root = new_run_folder(spark, "reservations")
     requests = read_table(spark, folder, "reservation_requests")
-    log = G.reservation_log(lists, requests)
-    restored, _ = G.undo_reservations(G.reserved_lists(lists, log), log, requests)
-    return restored
+    reserve_codes(spark, _lists(spark, folder), requests, root)
+    return release_codes(spark, requests, root)
 
 
 def assemble_audit_grid(spark: SparkSession, folder: str) -> DataFrame:

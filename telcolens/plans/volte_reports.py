@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from telcolens import config as C
 from telcolens.operators import enum, volte
+from telcolens.plans.storage import publish
+from telcolens.session import new_run_folder
 from telcolens.sources.tables import enum_lake, snapshot
 
 
@@ -19,7 +21,10 @@ def _latest_status(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def refresh_enum(spark: SparkSession, folder: str) -> DataFrame:
-    return _records(spark, folder)
+    """Replace the ENUM table with this run's typed records (a fresh table) and return it."""
+    path = f"{new_run_folder(spark, 'enum_records')}/enum_records"
+    publish(_records(spark, folder), path)
+    return spark.read.parquet(path)
 
 
 def dedupe_enum_latest(spark: SparkSession, folder: str) -> DataFrame:
