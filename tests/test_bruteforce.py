@@ -249,3 +249,177 @@ def test_routes_match(spark, sf001):
     got = [(r.source_file, r.PFX, r.RSNAME)
            for r in switch_dumps.extract_routes(read_table(spark, sf001, "switch_dump_lines")).collect()]
     assert sorted(got) == sorted(want)
+
+
+def test_decoders_match_on_export_lines(spark, sf001, export_files):
+    want_f, want_s = {}, {}
+    for name, lines in export_files.items():
+        if not is_subscriber(name):
+            continue
+        for i, line in enumerate(lines, start=1):
+            if ":" not in line:
+                continue
+            attr, rest = line.split(":", 1)
+            if attr in C.FORWARDING_ATTRIBUTES:
+                want_f[(name, i)] = py_decode(attr, rest)
+            elif attr == "SCHAR":
+                want_s[(name, i)] = py_decode("SCHAR", rest)
+    lines_df = read_table(spark, sf001, "export_lines")
+    got_f = {(r.file_name, r.line_no): r.decoded for r in directory.decode_forwarding_lines(lines_df).collect()}
+    got_s = {(r.file_name, r.line_no): r.decoded for r in directory.decode_schar_lines(lines_df).collect()}
+    assert got_f == want_f and got_s == want_s
+
+
+def test_mml_gt_matches(spark, sf001):
+    files = files_of(sf001, "switch_dump_lines")
+    pat = re.compile(r'ADD SCCPGT:GTNM="([^"]*)".*?ADDR=K\'([^,]*).*?GTGNM="([^"]*)"')
+    want = []
+    for name, lines in files.items():
+        if not name.startswith("mml_"):
+            continue
+        groups = {}
+        for line in lines:
+            g = re.search(r'(?i)ADD SCCPGTG.*GTGNM="([^"]*)".*OPC="H\'([0-9A-F]+)"', line)
+            if g:
+                groups[g.group(1).strip()] = int(g.group(2), 16)
+        for line in lines:
+            m = pat.search(line)
+            if not m:
+                continue
+            node, gt, grp = m.group(1).strip(), m.group(2).strip(), m.group(3).strip()
+            if not re.fullmatch(r"201179\d{6}", gt):
+                continue
+            before = line[:line.index("GTGNM=")]
+            spc = re.search(r'SPC="H\'([0-9A-Fa-f]+)"', before)
+            digit = "3" if len(node) > 1 and node[1].upper() in "BR" else "2"
+            dec = int(spc.group(1), 16) if spc else None
+            opc = groups.get(grp)
+            want.append((gt, node, grp, f'SPC="H\'{spc.group(1)}"' if spc else "", dec,
+                         f"{digit}-{dec}" if dec else "", f"{digit}-PC", opc, f"{digit}-{opc}" if opc else "", name))
+    got = [tuple(r) for r in switch_dumps.resolve_mml_gt(read_table(spark, sf001, "switch_dump_lines")).collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+def test_printout_routes_match(spark, sf001):
+    files = files_of(sf001, "switch_dump_lines")
+    want = set()
+    for name, lines in files.items():
+        if not name.startswith("printout_"):
+            continue
+        # split into terminated sections first, as the printout is read
+        inside, buf, sections = False, [], []
+        for line in lines:
+            if not inside:
+                if "<c7gcp:gtrc=all;" in line:
+                    inside, buf = True, []
+                continue
+            if "END" in line:
+                sections.append(buf)
+                inside = False
+                continue
+            buf.append(line)
+        for sec in sections:
+            layout, case = 1, None
+            for line in sec:
+                s = line.lstrip()
+                if s.startswith("GTRC") and ("PSP" in s or "PRIO" in s):
+                    layout = 1 if "PSP" in s else 2
+                    continue
+                t = line.split()
+                if layout == 1:
+                    if len(t) >= 4 and t[0].isdigit():
+                        for x in t:
+                            if re.match(r"\d+-\d+", x):
+                                want.add((name, t[0], x))
+                else:
+                    if len(t) == 4 and all(x.isdigit() for x in t[:3]) and re.match(r"\d+-\d+", t[3]):
+                        case = t[0]
+                        want.add((name, t[0], t[3]))
+                    elif len(t) == 3 and all(x.isdigit() for x in t[:2]) and re.match(r"\d+-\d+", t[2]):
+                        if case is not None:
+                            want.add((name, case, t[2]))
+    got = {tuple(r) for r in switch_dumps.extract_printout_routes(read_table(spark, sf001, "switch_dump_lines")).collect()}
+    assert got == want
+
+
+def _py_lists(folder):
+    grid = pq.read_table(os.path.join(folder, "audit_grid.parquet")).to_pylist()
+
+    def cell(v):
+        if v is None:
+            return None
+        v = v.strip()
+        return None if v in ("", "0") else v
+
+    out = []
+    for r in sorted(grid, key=lambda r: r["row_no"]):
+        if r["row_no"] == 0:
+            continue
+        if cell(r["a"]):
+            out.append(("2-PC", r["row_no"], cell(r["a"]), cell(r["b"]), None, None))
+        if cell(r["d"]):
+            out.append(("3-PC", r["row_no"], cell(r["d"]), cell(r["e"]), None, None))
+        g = cell(r["g"])
+        if g:
+            g = re.sub(r"^(\d+)\.0$", r"\1", g)
+            out.append(("GT", r["row_no"], g, cell(r["h"]), cell(r["i"]), cell(r["j"])))
+    return out
+
+
+def _py_free(row):
+    lst, _, _, status, node, comment = row
+    nd = (status or "").strip().lower() == "not defined" if status is not None else False
+    if lst != "GT":
+        return nd
+    return nd and ("free to use" in (comment or "").strip().lower() or "free to use" in (node or "").strip().lower())
+
+
+def test_reservations_match_sequential_processing(spark, sf001):
+    from telcolens.operators import signalling
+    lists = _py_lists(sf001)
+    requests = pq.read_table(os.path.join(sf001, "reservation_requests.parquet")).to_pylist()
+    free = {}
+    for row in lists:
+        if _py_free(row):
+            free.setdefault((row[0], row[2]), row)
+    granted = []
+    for r in sorted(requests, key=lambda r: (r["requested_at"], r["request_id"])):
+        key = (r["code_type"], r["code"])
+        if r["action"] == "reserve" and (r["assigned_name"] or "") != "" and key in free:
+            row = free.pop(key)
+            granted.append((r["request_id"], r["code_type"], r["code"], r["assigned_name"], (row[3], row[4], row[5])))
+    got = signalling.reservation_log(signalling.split_audit_grid(read_table(spark, sf001, "audit_grid")),
+                                     read_table(spark, sf001, "reservation_requests")).collect()
+    got = sorted((r.request_id, r.code_type, r.code, r.assigned_name, tuple(r.previous_state)) for r in got)
+    assert got == sorted(granted)
+
+
+def test_assembled_grid_matches(spark, sf001):
+    from telcolens.operators import signalling
+    lists = _py_lists(sf001)
+    per = {n: [r for r in lists if r[0] == n] for n in ("2-PC", "3-PC", "GT")}
+    n_rows = max(len(v) for v in per.values())
+
+    def cls(status, gt):
+        s = (status or "").lower()
+        if "reserved" in s:
+            return "reserved"
+        if "not defined" in s:
+            return "not defined"
+        if gt:
+            return "defined" if "defined" in s else ""
+        return "defined"
+
+    want = []
+    for k in range(n_rows):
+        a = per["2-PC"][k] if k < len(per["2-PC"]) else None
+        b = per["3-PC"][k] if k < len(per["3-PC"]) else None
+        g = per["GT"][k] if k < len(per["GT"]) else None
+        want.append((k + 1,
+                     a[2] if a else None, a[3] if a else None, cls(a[3], False) if a else None,
+                     b[2] if b else None, b[3] if b else None, cls(b[3], False) if b else None,
+                     g[2] if g else None, g[3] if g else None, g[4] if g else None, g[5] if g else None,
+                     cls(g[3], True) if g else None))
+    got = [tuple(r) for r in signalling.assemble_audit_grid(
+        signalling.split_audit_grid(read_table(spark, sf001, "audit_grid"))).collect()]
+    assert got == want
