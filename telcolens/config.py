@@ -19,7 +19,7 @@ FORWARDING_ATTRIBUTES = ("CFUT10FNUM", "CFBTS10FNUM", "CFNRCTS10FNUM", "CFNRYTS1
 # Base64-encoded little-endian subscriber character.
 SCHAR_ATTRIBUTE = "SCHAR"
 
-# Default reference day of the dashboards and of the next landing run.
+# Default day the dashboards report on, and the date of the next landing run.
 DEFAULT_AS_OF = "2025-01-10"
 DEFAULT_RUN_DATE = "2025-01-11"
 
