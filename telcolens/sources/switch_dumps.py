@@ -97,7 +97,9 @@ def printout_sections(lines: DataFrame) -> DataFrame:
     """Lines inside terminated printout sections: file_name, line_no, section (opening line_no), kind, line.
 
     A section runs from its opening command line to the next line containing 'END' (even inside a
-    word); a section never closed is dropped. Opening and closing lines carry no data rows.
+    word); a section never closed is dropped. Opening and closing lines carry no data rows. One pass
+    finds, for every line, the last boundary at or before it (an opening command or an END): the line
+    is inside a section exactly when that boundary is an opening and an END follows later in the file.
     """
     p = printout_lines(lines)
     kind = None
@@ -105,19 +107,17 @@ def printout_sections(lines: DataFrame) -> DataFrame:
         cond = F.col("line").contains(marker)
         kind = F.when(cond, name) if kind is None else kind.when(cond, name)
     ends = F.col("line").contains("END")
-    s = last_marker(p.withColumn("_kind", kind), "file_name", "line_no", F.col("_kind").isNotNull(), "_open",
-                    value=F.col("_kind"))
-    s = last_marker(s, "file_name", "line_no", ends, "_prev_end")
+    boundary = F.when(ends, F.lit("END")).otherwise(kind)
+    s = last_marker(p.withColumn("_boundary", boundary), "file_name", "line_no", F.col("_boundary").isNotNull(),
+                    "_last", value=F.col("_boundary"))
     last_end = p.where(ends).groupBy("file_name").agg(F.max("line_no").alias("_last_end"))
     s = s.join(last_end, "file_name", "left")
-    start = F.col("_open.pos")
     inside = (
-        ~ends & F.col("_kind").isNull() & F.col("_open").isNotNull() & (F.col("line_no") > start)
-        & (F.col("_prev_end").isNull() | (F.col("_prev_end") < start))
+        F.col("_boundary").isNull() & F.col("_last").isNotNull() & (F.col("_last.value") != "END")
         & F.col("_last_end").isNotNull() & (F.col("_last_end") > F.col("line_no"))
     )
-    return s.where(inside).select("file_name", "line_no", start.alias("section"),
-                                  F.col("_open.value").alias("kind"), "line")
+    return s.where(inside).select("file_name", "line_no", F.col("_last.pos").alias("section"),
+                                  F.col("_last.value").alias("kind"), "line")
 
 
 def section_lines(lines: DataFrame, kind: str, sections: DataFrame | None = None) -> DataFrame:
