@@ -25,6 +25,7 @@ def porting_counts(porting: DataFrame) -> DataFrame:
 
 
 def operator_of_prefix(prefix: Column, default: str) -> Column:
+    """Operator name of a number prefix, else `default`."""
     expr = None
     for p, name in OPERATOR_NAMES.items():
         expr = F.when(prefix == p, name) if expr is None else expr.when(prefix == p, name)
@@ -32,6 +33,7 @@ def operator_of_prefix(prefix: Column, default: str) -> Column:
 
 
 def porting_type(code: Column) -> Column:
+    """Porting-type label of a code: 'Ported In' or 'Ported to <operator>'; other codes unchanged."""
     expr = F.when(code == C.PORT_IN_CODE, "Ported In")
     for name, _, out_code in C.COMPETITORS:
         expr = expr.when(code == out_code, f"Ported to {name}")
@@ -47,6 +49,7 @@ def status_label(code: Column) -> Column:
 
 
 def label_porting(counts: DataFrame) -> DataFrame:
+    """Porting counts with operator and porting-type labels."""
     return counts.select(
         "Date", operator_of_prefix(F.col("Prefix"), "Other").alias("Operator"), "Prefix", "value",
         porting_type(F.col("value")).alias("PortingType"), "Count",
@@ -132,6 +135,7 @@ def porting_trend(porting: DataFrame, start: str = "2024-12-11", end: str = C.DE
 
 
 def porting_totals(porting: DataFrame) -> DataFrame:
+    """Whole-lake rows, dates and rows per known code as (Metric, Value) rows."""
     t = porting.agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct("Date").alias("dates"),
         *[F.count_if(F.col("NPREFIX") == code).alias(code) for code in C.PORTING_CODES],

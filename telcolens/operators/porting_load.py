@@ -12,6 +12,7 @@ from telcolens.sources.manifest import export_manifest
 
 
 def usable_porting_files(lines: DataFrame, run_date: str = C.DEFAULT_RUN_DATE) -> DataFrame:
+    """Porting files the manifest marks usable, with their file date."""
     return export_manifest(lines, run_date).where((F.col("kind") == "porting") & F.col("usable")).select(
         F.col("path").alias("file_name"), "file_date")
 
@@ -29,6 +30,7 @@ def porting_details(entries: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def landing_porting_details(lines: DataFrame, run_date: str = C.DEFAULT_RUN_DATE) -> DataFrame:
+    """Detail rows of every usable porting file of a line table."""
     files = usable_porting_files(lines, run_date)
     chosen = lines.join(files.select("file_name"), "file_name", "left_semi")
     return porting_details(read_porting_ldif(chosen), files)

@@ -46,12 +46,14 @@ def is_free() -> Column:
 
 
 def is_defined() -> Column:
+    """A PC counts as defined unless 'not defined'; a GT only when 'defined'."""
     st = _norm("status")
     return F.when(F.col("list") == "GT", F.coalesce(st == "defined", F.lit(False))).otherwise(
         ~F.coalesce(st == "not defined", F.lit(False)))
 
 
 def available_codes(lists: DataFrame) -> DataFrame:
+    """List rows whose code is free for reservation."""
     return lists.where(is_free()).select("list", "row_no", "code")
 
 
@@ -130,6 +132,7 @@ def reconcile_gt(lists: DataFrame, mml: DataFrame, printout: DataFrame) -> DataF
 
 
 def gt_reconciliation_summary(recon: DataFrame) -> DataFrame:
+    """Total, OK and issue counts of a GT reconciliation."""
     return recon.agg(F.count(F.lit(1)).alias("total"), F.count_if(F.col("audit_result") == "OK").alias("ok")).select(
         F.col("total").cast("long"), F.col("ok").cast("long"), (F.col("total") - F.col("ok")).cast("long").alias("issues"))
 
@@ -138,6 +141,7 @@ ISSUE_KINDS = ("all", "issues", "missing_csv", "missing_huawei", "missing_ericss
 
 
 def filter_gt_issues(recon: DataFrame, kind: str = "issues") -> DataFrame:
+    """Reconciled GTs of one issue kind."""
     conds = {
         "all": F.lit(True),
         "issues": F.col("audit_result") != "OK",
@@ -249,5 +253,6 @@ def source_metadata(sources: dict[str, tuple[DataFrame, Column | None]], user: s
 
 
 def route_summary(routes: DataFrame) -> DataFrame:
+    """Route entries and distinct route names."""
     return routes.agg(F.count(F.lit(1)).cast("long").alias("entries"),
                       F.count_distinct("RSNAME").cast("long").alias("route_names"))

@@ -39,6 +39,7 @@ def count_flags(flags_df: DataFrame, names, by=(DATE,)) -> DataFrame:
 
 
 def voice_flags() -> dict[str, Column]:
+    """Voice segment predicates by output name."""
     return {
         "volte": S.volte(), "vowifi": S.vowifi(), "five_g": S.five_g(),
         "roaming": S.roaming(), "local": S.local(), "fixed_fvno": S.fixed_fvno(),
@@ -48,6 +49,7 @@ def voice_flags() -> dict[str, Column]:
 VOICE_ORDER = ["volte", "vowifi", "five_g", "roaming", "local", "fixed_fvno"]
 
 def data_sim_flags() -> dict[str, Column]:
+    """Data-SIM predicates by output name."""
     return {
         "data_sims": S.data_sim(), "data_2g3g": S.data_sim_2g3g(), "data_5g": S.data_sim_5g(),
         "corporate": S.corporate(),
@@ -123,18 +125,22 @@ def class_distribution(snap: DataFrame, class_expr: Column, name: str, with_pct:
 
 
 def cs_service_distribution(snap: DataFrame) -> DataFrame:
+    """Numbers per circuit-switched service class per date, with shares."""
     return class_distribution(snap, S.cs_service_class(), "service")
 
 
 def network_distribution(snap: DataFrame) -> DataFrame:
+    """Numbers per network class per date, with shares."""
     return class_distribution(snap, S.network_class(), "network")
 
 
 def vowifi_distribution(snap: DataFrame) -> DataFrame:
+    """Numbers per VoWiFi access class per date, with shares."""
     return class_distribution(snap, S.vowifi_access_class(), "access")
 
 
 def schar_distribution(snap: DataFrame) -> DataFrame:
+    """Numbers per subscriber-character class per date."""
     return class_distribution(snap, S.schar_class(), "schar_class", with_pct=False)
 
 

@@ -42,6 +42,7 @@ def daily_trends(snap: DataFrame, as_of: str = C.DEFAULT_AS_OF, days: int = 7,
 
 
 def network_mix_trend(tr: DataFrame) -> DataFrame:
+    """5G, VoLTE, 4G CS and 2G/3G as shares of their own sum (0 read as 1)."""
     s = F.col("five_g") + F.col("volte") + F.col("cs_4g") + F.col("cs_2g3g")
     s = safe_div_one(s).cast("double")
     return tr.select(DATE, *[(F.lit(100.0) * F.col(n) / s).alias(f"{n}_share")
@@ -49,6 +50,7 @@ def network_mix_trend(tr: DataFrame) -> DataFrame:
 
 
 def trend_rates(tr: DataFrame) -> DataFrame:
+    """VoLTE, VoWiFi and 5G over total, healthy over VoLTE; two decimals; newest first."""
     total, volte = safe_div_one(F.col("total")), safe_div_one(F.col("volte"))
     return tr.select(
         DATE,
@@ -73,10 +75,12 @@ def _with_changes(tr: DataFrame, first_zero: bool) -> DataFrame:
 
 
 def trend_deltas(tr: DataFrame) -> DataFrame:
+    """Change of each main count from the previous date present; 0 on the first date."""
     return _with_changes(tr, True).select(DATE, *[F.col(f"{n}_change").cast("long") for n in DELTA_COLUMNS])
 
 
 def latest_vs_previous(tr: DataFrame) -> DataFrame:
+    """The newest date's counts and their change from the previous date (NULL if none)."""
     return (
         _with_changes(tr, False)
         .select(DATE, *DELTA_COLUMNS, *[F.col(f"{n}_change").cast("long") for n in DELTA_COLUMNS])

@@ -116,6 +116,7 @@ def _seed_lake(spark: SparkSession, folder: str, root: str) -> str:
 
 
 def daily_subscriber_load(spark: SparkSession, folder: str, run_date: str = C.DEFAULT_RUN_DATE) -> DataFrame:
+    """Load the next run's subscriber files into a copy of the lake; return the loaded date."""
     root = new_run_folder(spark, "daily_subscriber_load")
     lake = _seed_lake(spark, folder, root)
     load_subscriber_day(spark, _lines(spark, folder), lake, run_date)
@@ -124,6 +125,7 @@ def daily_subscriber_load(spark: SparkSession, folder: str, run_date: str = C.DE
 
 
 def reload_snapshot_dates(spark: SparkSession, folder: str, dates=(C.DEFAULT_RUN_DATE,)) -> DataFrame:
+    """Reload chosen dates into a copy of the lake; return the whole lake afterwards."""
     root = new_run_folder(spark, "reload_snapshot_dates")
     lake = _seed_lake(spark, folder, root)
     reload_dates(spark, _lines(spark, folder), lake, list(dates))
@@ -131,6 +133,7 @@ def reload_snapshot_dates(spark: SparkSession, folder: str, dates=(C.DEFAULT_RUN
 
 
 def daily_porting_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load every pending porting date into a fresh porting table; return the detail rows."""
     root = new_run_folder(spark, "daily_porting_load")
     stored = load_porting_gaps(spark, _lines(spark, folder), read_table(spark, folder, "porting_records"),
                                f"{root}/porting_details", f"{root}/porting_counts")
@@ -138,6 +141,7 @@ def daily_porting_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def enum_audit_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the ENUM audit on the node dumps and return the stored reconciliation."""
     root = new_run_folder(spark, "enum_audit_run")
     return enum_audit(spark, read_table(spark, folder, "enum_dump_lines"), snapshot(spark, folder), root).select(
         "process_date", "msisdn", "sipw_pattern", "kipw_pattern", "yipw_pattern", "in_sipw", "in_kipw", "in_yipw",
@@ -154,12 +158,14 @@ def materialize_subscribers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def compact_serving_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Rewrite the lake sorted and indexed for point lookups; return the new version."""
     root = new_run_folder(spark, "compact_serving_table")
     storage.compact_for_lookup(lake_rows(snapshot(spark, folder)), f"{root}/lake")
     return read_lake(spark, storage.current_version(spark, f"{root}/lake"))
 
 
 def sync_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, numbers and date range of the lake and its serving table."""
     lake = snapshot(spark, folder)
     return catalog.sync_check(lake, serving_rows(lake))
 
@@ -195,10 +201,12 @@ def apply_retention(spark: SparkSession, folder: str, as_of: str = C.DEFAULT_AS_
 
 
 def reports_due(spark: SparkSession, folder: str, as_of: str = C.DEFAULT_AS_OF) -> DataFrame:
+    """Snapshot dates whose daily report must be produced or refreshed."""
     return reports.reports_due(snapshot(spark, folder), read_table(spark, folder, "report_log"), as_of)
 
 
 def daily_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Report rows per snapshot date: KPI summary and six distributions with shares."""
     return reports.daily_report(snapshot(spark, folder))
 
 

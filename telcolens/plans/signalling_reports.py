@@ -27,58 +27,72 @@ def _reconcile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def split_audit_grid(spark: SparkSession, folder: str) -> DataFrame:
+    """The audit sheet's 2-PC, 3-PC and GT lists."""
     return _lists(spark, folder)
 
 
 def available_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Codes free for reservation."""
     return G.available_codes(_lists(spark, folder))
 
 
 def audit_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Listed, defined and free codes per audit list."""
     return G.audit_summary(_lists(spark, folder))
 
 
 def search_columns(spark: SparkSession, folder: str, term: str = "free to use|^msc") -> DataFrame:
+    """Case-insensitive pattern search over the audit lists."""
     return G.search_columns(_lists(spark, folder), term, ["code", "status", "node", "comment"])
 
 
 def extract_mml_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """GT groups and their origin point codes from the MML dumps."""
     return D.extract_mml_groups(_dumps(spark, folder))
 
 
 def extract_mml_gt(spark: SparkSession, folder: str) -> DataFrame:
+    """Global-title definitions from the MML dumps."""
     return D.extract_mml_gt(_dumps(spark, folder))
 
 
 def resolve_mml_gt(spark: SparkSession, folder: str) -> DataFrame:
+    """MML global titles with their group's origin point code."""
     return D.resolve_mml_gt(_dumps(spark, folder))
 
 
 def extract_printout_gt(spark: SparkSession, folder: str) -> DataFrame:
+    """Global title to routing case pairs from the exchange printouts."""
     return D.extract_printout_gt(_dumps(spark, folder))
 
 
 def extract_printout_routes(spark: SparkSession, folder: str) -> DataFrame:
+    """Point codes of each routing case from the exchange printouts."""
     return D.extract_printout_routes(_dumps(spark, folder))
 
 
 def extract_printout_nodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Point code to node name pairs from the exchange printouts."""
     return D.extract_printout_nodes(_dumps(spark, folder))
 
 
 def resolve_printout_gt(spark: SparkSession, folder: str) -> DataFrame:
+    """Printout global titles resolved to point codes and node names."""
     return D.resolve_printout_gt(_dumps(spark, folder))
 
 
 def reconcile_gt(spark: SparkSession, folder: str) -> DataFrame:
+    """Three-way GT reconciliation of audit sheet, MML dumps and printouts."""
     return _reconcile(spark, folder)
 
 
 def gt_reconciliation_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Total, OK and issue counts of the GT reconciliation."""
     return G.gt_reconciliation_summary(_reconcile(spark, folder))
 
 
 def filter_gt_issues(spark: SparkSession, folder: str, kind: str = "issues") -> DataFrame:
+    """Reconciled global titles of one issue kind."""
     return G.filter_gt_issues(_reconcile(spark, folder), kind)
 
 
@@ -102,11 +116,13 @@ def release_codes(spark: SparkSession, requests: DataFrame, root: str) -> DataFr
 
 
 def apply_reservations(spark: SparkSession, folder: str) -> DataFrame:
+    """Grant reservation requests on free codes; return the reservation log."""
     root = new_run_folder(spark, "reservations")
     return reserve_codes(spark, _lists(spark, folder), read_table(spark, folder, "reservation_requests"), root)
 
 
 def undo_reservations(spark: SparkSession, folder: str) -> DataFrame:
+    """Grant, then undo reservations; return the audit lists afterwards."""
     root = new_run_folder(spark, "reservations")
     requests = read_table(spark, folder, "reservation_requests")
     reserve_codes(spark, _lists(spark, folder), requests, root)
@@ -114,6 +130,7 @@ def undo_reservations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def assemble_audit_grid(spark: SparkSession, folder: str) -> DataFrame:
+    """The side-by-side audit sheet rebuilt from its lists, with status classes."""
     return G.assemble_audit_grid(_lists(spark, folder))
 
 
@@ -152,8 +169,10 @@ def signalling_audit_run(spark: SparkSession, folder: str, user: str = "auditor"
 
 
 def extract_routes(spark: SparkSession, folder: str) -> DataFrame:
+    """Call-routing prefix table from the MML dumps."""
     return D.extract_routes(_dumps(spark, folder))
 
 
 def route_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Route entries and distinct route names."""
     return G.route_summary(D.extract_routes(_dumps(spark, folder)))

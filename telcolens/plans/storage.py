@@ -114,6 +114,7 @@ def write_version(df: DataFrame, table_root: str, partition_by=None, options=Non
 
 
 def current_version(spark: SparkSession, table_root: str) -> str:
+    """Path of the table version the pointer table names."""
     return spark.read.parquet(f"{table_root}/current").first()["path"]
 
 

@@ -28,22 +28,27 @@ def refresh_enum(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dedupe_enum_latest(spark: SparkSession, folder: str) -> DataFrame:
+    """One ENUM record per date, node and number."""
     return enum.dedupe_enum_latest(_records(spark, folder))
 
 
 def enum_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per date and number: the three ENUM replicas compared."""
     return enum.enum_reconciliation(_records(spark, folder))
 
 
 def enum_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ENUM date: numbers OK, missing and mismatching."""
     return enum.enum_summary(enum.enum_reconciliation(_records(spark, folder)))
 
 
 def enum_load_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows loaded per ENUM node and date."""
     return enum.enum_load_counts(_records(spark, folder))
 
 
 def volte_health(spark: SparkSession, folder: str) -> DataFrame:
+    """VoLTE health of the report day by exclusive failure bucket."""
     return volte.volte_health(snapshot(spark, folder), _latest_status(spark, folder), C.DEFAULT_AS_OF)
 
 
@@ -57,20 +62,25 @@ def volte_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def volte_issues(spark: SparkSession, folder: str) -> DataFrame:
+    """Failing VoLTE subscribers of the report day."""
     return volte.volte_issues(snapshot(spark, folder), _latest_status(spark, folder), C.DEFAULT_AS_OF)
 
 
 def drift_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """ENUM numbers not provisioned for VoLTE in the directory: total and per node."""
     return volte.drift_summary(_latest_status(spark, folder), snapshot(spark, folder), C.DEFAULT_AS_OF)
 
 
 def drift_details(spark: SparkSession, folder: str) -> DataFrame:
+    """The ENUM-directory drift rows."""
     return volte.drift_details(_latest_status(spark, folder), snapshot(spark, folder), C.DEFAULT_AS_OF)
 
 
 def lookup_volte(spark: SparkSession, folder: str, msisdn: str = "201100000003") -> DataFrame:
+    """VoLTE check of one number."""
     return volte.lookup_volte(snapshot(spark, folder), _latest_status(spark, folder), msisdn, C.DEFAULT_AS_OF)
 
 
 def top_wrong_apn(spark: SparkSession, folder: str) -> DataFrame:
+    """Most frequent unhealthy APN mappings among VoLTE rows."""
     return volte.top_wrong_apn(snapshot(spark, folder), C.DEFAULT_AS_OF)
