@@ -29,3 +29,18 @@ def test_volte_counts_join_pre_aggregated_rows(spark, sf001):
     # the directory side is aggregated per (number, checks) before the join with the reconciliation
     assert re.search(r"HashAggregate\(keys=\[MSISDN#\d+, _no_profile", p)
     assert "BatchEvalPython" not in p
+
+
+def _read_schemas(spark, df):
+    mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    text = df._jdf.queryExecution().explainString(mode)
+    return [line for line in text.split("\n") if line.startswith("ReadSchema")]
+
+
+def test_scans_read_only_needed_columns(spark, sf001):
+    from telcolens.plans import subscriber_reports
+    (schema,) = _read_schemas(spark, subscriber_reports.voice_kpis(spark, sf001))
+    assert schema == ("ReadSchema: struct<CDRtime:date,MSISDN:string,VLRADD:string,PDPCP:string,TICK:string,"
+                      "EpsAccessRestriction:string,EpsProfileId:string>")
+    for s in _read_schemas(spark, volte_reports.volte_health(spark, sf001)):
+        assert s.count(":") <= 7
