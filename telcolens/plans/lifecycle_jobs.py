@@ -98,6 +98,9 @@ def enum_audit(spark: SparkSession, dump_lines: DataFrame, snap: DataFrame, root
     if newest is not None:
         summary = volte.volte_summary(snap, status.where(F.col("process_date") == F.lit(newest)), str(newest))
         summary.write.mode("append").parquet(f"{root}/volte_summary")
+        # the stored summary keeps one row per date: the newest computed_at
+        latest = volte.latest_summary_per_date(spark.read.parquet(f"{root}/volte_summary"))
+        storage.write_version(latest, f"{root}/volte_summary_latest")
     return status
 
 

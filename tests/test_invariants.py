@@ -106,3 +106,15 @@ def test_daily_run_keeps_serving_in_step_and_writes_due_reports(spark, sf001):
     lake, serving = result["lake"], result["serving"]
     assert (lake.rows, lake.min_date, lake.max_date) == (serving.rows, serving.min_date, serving.max_date)
     assert lake.max_date.isoformat() == "2025-01-11" and lake.min_date.isoformat() == "2025-01-04"
+
+
+def test_enum_audit_keeps_newest_summary_per_date(spark, sf001):
+    root = new_run_folder(spark, "test_enum_audit")
+    dumps, snap = read_table(spark, sf001, "enum_dump_lines"), snapshot(spark, sf001)
+    lifecycle_jobs.enum_audit(spark, dumps, snap, root)
+    lifecycle_jobs.enum_audit(spark, dumps, snap, root)
+    assert spark.read.parquet(f"{root}/volte_summary").count() == 2
+    latest = spark.read.parquet(storage.current_version(spark, f"{root}/volte_summary_latest"))
+    assert latest.count() == 1
+    newest = spark.read.parquet(f"{root}/volte_summary").agg(F.max("computed_at")).first()[0]
+    assert latest.first().computed_at == newest
