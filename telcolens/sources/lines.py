@@ -53,15 +53,19 @@ def number_within_file(df: DataFrame, file_col: str, pos_col: str, out: str,
     )
 
 
-def read_text_lines(spark: SparkSession, paths) -> DataFrame:
+def read_text_lines(spark: SparkSession, paths, skip_unreadable: bool = False) -> DataFrame:
     """Raw landing files as a line table. line_no orders lines within a file (not dense).
 
+    By default an unreadable file (for example a truncated gzip) fails the job, which is what a
+    subscriber load needs; porting loads pass `skip_unreadable=True` to leave such files out.
+
     A line's position is (ordinal of its split within the file, row index inside the split), both
     taken at the scan before any shuffle, so file order survives however a file is split. Gzip files
     are read whole by one task each; that task only decompresses and tags lines, and the parsers'
     first shuffle on (file, chunk) spreads the rest.
     """
-    raw = spark.read.text(paths).select(
+    reader = spark.read.option("ignoreCorruptFiles", "true") if skip_unreadable else spark.read
+    raw = reader.text(paths).select(
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_block_start").alias("_block"),
         # row index inside the split: the low 33 bits of the monotonically increasing id

@@ -267,3 +267,20 @@ def test_raw_file_order_survives_splitting(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert got == list(range(200000))
+
+
+def test_unreadable_gzip_fails_unless_skipped(spark, tmp_path):
+    import gzip
+
+    import pytest
+
+    from telcolens.sources.lines import read_text_lines
+
+    with gzip.open(tmp_path / "MNP_good_20250110.ldif.gz", "wt") as fh:
+        fh.write(PORTING_LDIF)
+    # made-up broken file: a gzip header followed by garbage
+    (tmp_path / "MNP_bad_20250110.ldif.gz").write_bytes(b"\x1f\x8b\x08\x00" + b"not really gzip" * 10)
+    with pytest.raises(Exception):
+        read_text_lines(spark, str(tmp_path)).count()
+    lines = read_text_lines(spark, str(tmp_path), skip_unreadable=True)
+    assert lines.select("file_name").distinct().collect()[0].file_name == "MNP_good_20250110.ldif.gz"
