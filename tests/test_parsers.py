@@ -49,8 +49,8 @@ MSISDN: 201100000003
 def test_decoders(spark):
     df = spark.createDataFrame([("kQIRAAAAEA==",), ("kQIRAPE=",), ("kQ==",), ("",), ("kQ",), ("AgA=",), ("AAE=",),
                                 ("AAA=",), ("A",), ("AQIDBAUGBwgJ",)], "raw string")
-    got = {r.raw: (r.f, r.s) for r in df.select("raw", decode_forwarding(F.col("raw")).alias("f"),
-                                                   decode_schar(F.col("raw")).alias("s")).collect()}
+    got = {r.raw: (r.f, r.s) for r in df.select("raw", decode_forwarding("raw").alias("f"),
+                                                   decode_schar("raw").alias("s")).collect()}
     assert got["kQIRAAAAEA=="][0] == "201100000001"
     assert got["kQIRAPE="][0] == "2011001f"
     assert got["kQ=="][0] is None and got[""][0] is None and got["kQ"][0] is None
@@ -63,7 +63,7 @@ def test_hex_forwarding_example(spark):
     # bytes 29 02 11 11 32 74 78 -> drop first byte, swap digits of each byte
     df = spark.createDataFrame([(bytes.fromhex("29021111327478"),)], "b binary").select(
         F.base64("b").alias("raw"))
-    assert df.select(decode_forwarding(F.col("raw"))).first()[0] == "201111234787"
+    assert df.select(decode_forwarding("raw")).first()[0] == "201111234787"
 
 
 def _merged(spark, crlf=False, name="UDC_Details_31_202501100600.ldif"):
