@@ -1,6 +1,8 @@
 """Subscriber segment rules as column predicates over snapshot rows.
 
-Every predicate is NULL-safe (returns false rather than NULL) so it can feed count_if or bool_or.
+Each rule is written once as SQL text built from the code lists in `config`, so a report that
+combines many segments costs one expression parse per rule. Every predicate is NULL-safe
+(returns false rather than NULL) so it can feed count_if or bool_or.
 """
 
 from __future__ import annotations
@@ -9,110 +11,127 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from telcolens import config as C
-from telcolens.functions.text import empty, flag, is_set
+
+
+def _in(values) -> str:
+    return ", ".join(f"'{v}'" for v in values)
+
+
+def _empty(c: str) -> str:
+    return f"({c} IS NULL OR {c} = '')"
+
+
+def _set(c: str) -> str:
+    return f"({c} IS NOT NULL AND {c} != '')"
+
+
+def _flag(sql: str) -> str:
+    return f"coalesce({sql}, false)"
+
+
+VOLTE = _flag(f"TICK = '{C.VOLTE_TICK}'")
+VOWIFI = _flag("EpsAccessRestriction = '0'")
+FIVE_G = _flag("length(EpsProfileId) >= 3 AND (startswith(EpsProfileId, '3') OR startswith(EpsProfileId, '5')) "
+               "AND EpsProfileId = PDPCP")
+LOCAL = _flag(f"startswith(VLRADD, '{C.LOCAL_VLR_PREFIX}')")
+ROAMING = f"({_set('VLRADD')} AND NOT {LOCAL})"
+FIXED_FVNO = _flag(f"{_empty('VLRADD')} AND {_empty('TICK')} AND {_empty('PDPCP')} "
+                   "AND length(MSISDN) BETWEEN 9 AND 11 AND contains(MSISDN, '611')")
+CS_TICK = _flag(f"TICK IN ({_in(C.CS_TICKS)})")
+HEALTHY_APN = _flag(f"EpsIndMappingContextId IN ({_in(C.HEALTHY_APNS)})")
+HEALTHY_VOLTE_ROW = f"({VOLTE} AND {_set('EpsProfileId')} AND {HEALTHY_APN} AND {_set('IMPI')})"
+DATA_SIM = f"({_empty('TICK')} AND ({_set('PDPCP')} OR {_set('EpsIndDefContextId')}))"
 
 
 def volte() -> Column:
-    return flag(F.col("TICK") == C.VOLTE_TICK)
+    return F.expr(VOLTE)
 
 
 def vowifi() -> Column:
-    return flag(F.col("EpsAccessRestriction") == "0")
+    return F.expr(VOWIFI)
 
 
 def five_g() -> Column:
-    p = F.col("EpsProfileId")
-    return flag((F.length(p) >= 3) & (p.startswith("3") | p.startswith("5")) & (p == F.col("PDPCP")))
+    return F.expr(FIVE_G)
 
 
 def local() -> Column:
-    return flag(F.col("VLRADD").startswith(C.LOCAL_VLR_PREFIX))
+    return F.expr(LOCAL)
 
 
 def roaming() -> Column:
-    return is_set("VLRADD") & ~local()
+    return F.expr(ROAMING)
 
 
 def fixed_fvno() -> Column:
-    m = F.col("MSISDN")
-    return flag(
-        empty("VLRADD") & empty("TICK") & empty("PDPCP")
-        & F.length(m).between(9, 11) & m.contains("611")
-    )
+    return F.expr(FIXED_FVNO)
 
 
 def cs_tick() -> Column:
-    return flag(F.col("TICK").isin(*C.CS_TICKS))
+    return F.expr(CS_TICK)
 
 
 def cs_4g() -> Column:
     """Circuit-switched TICK with an LTE profile (trend definition, 5G not excluded)."""
-    return cs_tick() & is_set("EpsProfileId")
+    return F.expr(f"({CS_TICK} AND {_set('EpsProfileId')})")
 
 
 def cs_2g3g() -> Column:
-    return cs_tick() & empty("EpsProfileId")
+    return F.expr(f"({CS_TICK} AND {_empty('EpsProfileId')})")
 
 
 def healthy_apn() -> Column:
-    return flag(F.col("EpsIndMappingContextId").isin(*C.HEALTHY_APNS))
+    return F.expr(HEALTHY_APN)
 
 
 def healthy_volte_row() -> Column:
     """VoLTE row whose directory side is healthy: profile, APN mapping and IMS identity present."""
-    return volte() & is_set("EpsProfileId") & healthy_apn() & is_set("IMPI")
+    return F.expr(HEALTHY_VOLTE_ROW)
+
+
+def unhealthy_volte_row() -> Column:
+    return F.expr(f"({VOLTE} AND NOT {HEALTHY_VOLTE_ROW})")
 
 
 def cs_service_class() -> Column:
     """Circuit-switched service label, first match; NULL when the row has none."""
-    expr = None
+    branches = []
     for tick, must_be_empty, label in C.CS_SERVICE_CLASSES:
-        cond = F.col("TICK") == tick
-        if must_be_empty:
-            cond = cond & empty(must_be_empty)
-        expr = F.when(cond, label) if expr is None else expr.when(cond, label)
-    return expr
+        cond = f"TICK = '{tick}'" + (f" AND {_empty(must_be_empty)}" if must_be_empty else "")
+        branches.append(f"WHEN {cond} THEN '{label}'")
+    return F.expr(f"CASE {' '.join(branches)} END")
 
 
 def network_class() -> Column:
-    return (
-        F.when(five_g(), "5G")
-        .when(volte(), "4G VoLTE")
-        .when(cs_tick() & empty("EpsProfileId"), "2G/3G")
-        .when(cs_tick(), "4G")
-    )
+    return F.expr(f"CASE WHEN {FIVE_G} THEN '5G' WHEN {VOLTE} THEN '4G VoLTE' "
+                  f"WHEN {CS_TICK} AND {_empty('EpsProfileId')} THEN '2G/3G' WHEN {CS_TICK} THEN '4G' END")
 
 
 def vowifi_access_class() -> Column:
-    r, p = F.col("EpsAccessRestriction"), F.col("PDPCP")
-    return (
-        F.when((r == "0") & p.isin(*C.VOWIFI_4G_PDPCP), "4G + WiFi")
-        .when((r == "0") & p.isin(*C.VOWIFI_5G_PDPCP), "5G + WiFi")
-        .when(r == "32", "Data Only (No VoWiFi)")
-        .when(r == "63", "All Data Barred")
-    )
+    return F.expr(
+        f"CASE WHEN EpsAccessRestriction = '0' AND PDPCP IN ({_in(C.VOWIFI_4G_PDPCP)}) THEN '4G + WiFi' "
+        f"WHEN EpsAccessRestriction = '0' AND PDPCP IN ({_in(C.VOWIFI_5G_PDPCP)}) THEN '5G + WiFi' "
+        "WHEN EpsAccessRestriction = '32' THEN 'Data Only (No VoWiFi)' "
+        "WHEN EpsAccessRestriction = '63' THEN 'All Data Barred' END")
 
 
 def schar_class() -> Column:
-    s = F.col("SCHAR")
-    expr = None
-    for code, label in C.SCHAR_CLASSES:
-        expr = F.when(s == code, label) if expr is None else expr.when(s == code, label)
-    return expr.when(is_set(s), "Other")
+    branches = " ".join(f"WHEN SCHAR = '{code}' THEN '{label}'" for code, label in C.SCHAR_CLASSES)
+    return F.expr(f"CASE {branches} WHEN {_set('SCHAR')} THEN 'Other' END")
 
 
 def data_sim() -> Column:
-    return empty("TICK") & (is_set("PDPCP") | is_set("EpsIndDefContextId"))
+    return F.expr(DATA_SIM)
 
 
 def data_sim_2g3g() -> Column:
-    return data_sim() & empty("EpsProfileId")
+    return F.expr(f"({DATA_SIM} AND {_empty('EpsProfileId')})")
 
 
 def data_sim_5g() -> Column:
-    return data_sim() & flag(F.col("EpsProfileId").isin(*C.DATA_SIM_5G_PROFILES))
+    return F.expr(f"({DATA_SIM} AND {_flag(f'EpsProfileId IN ({_in(C.DATA_SIM_5G_PROFILES)})')})")
 
 
 def corporate() -> Column:
-    d = F.col("EpsIndDefContextId")
-    return is_set(d) & flag(~d.endswith("37") & ~d.endswith("00"))
+    not_excluded = _flag("NOT endswith(EpsIndDefContextId, '37') AND NOT endswith(EpsIndDefContextId, '00')")
+    return F.expr(f"({_set('EpsIndDefContextId')} AND {not_excluded})")

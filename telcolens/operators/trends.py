@@ -21,7 +21,7 @@ def _trend_flags():
     return {
         "volte": S.volte(), "vowifi": S.vowifi(), "five_g": S.five_g(),
         "cs_4g": S.cs_4g(), "cs_2g3g": S.cs_2g3g(),
-        "healthy": S.healthy_volte_row(), "unhealthy": S.volte() & ~S.healthy_volte_row(),
+        "healthy": S.healthy_volte_row(), "unhealthy": S.unhealthy_volte_row(),
     }
 
 
