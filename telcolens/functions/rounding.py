@@ -13,8 +13,17 @@ from pyspark.sql import functions as F
 from telcolens.functions.text import col
 
 
+def round_half_up_sql(n: str, d: str, digits: int = 1) -> str:
+    """SQL of 100 * n / d rounded half up to `digits` decimals; NULL when d is 0 or NULL."""
+    scale = 10 ** digits
+    return (f"CASE WHEN {d} != 0 THEN CAST(floor(try_divide(CAST({n} AS BIGINT) * {2 * 100 * scale} + {d}, "
+            f"CAST({d} AS BIGINT) * 2)) AS DOUBLE) / {float(scale)} END")
+
+
 def round_half_up(n, d, digits: int = 1) -> Column:
     """100 * n / d rounded half up to `digits` decimals; NULL when d is 0 or NULL."""
+    if isinstance(n, str) and isinstance(d, str):
+        return F.expr(round_half_up_sql(f"`{n}`", f"`{d}`", digits))
     n, d = col(n).cast("long"), col(d).cast("long")
     scale = 10 ** digits
     num = n * F.lit(2 * 100 * scale) + d

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from telcolens import config as C
 from telcolens.functions import segments as S
-from telcolens.functions.rounding import pct1
+from telcolens.functions.rounding import pct1, round_half_up_sql
 from telcolens.functions.rows import metric_rows
 from telcolens.functions.text import empty
 from telcolens.operators import roaming as R
@@ -100,12 +100,10 @@ def kpi_summary(snap: DataFrame) -> DataFrame:
         ("Data SIMs", "5G Data SIMs", "data_5g", "data_sims"),
         ("Data SIMs", "Corporate Data", "corporate", "total"),
     ]
-    rows = F.array(*[
-        F.struct(F.lit(cat).alias("category"), F.lit(metric).alias("metric"),
-                 F.col(n).cast("long").alias("subscribers"), pct1(n, d).alias("pct"))
-        for cat, metric, n, d in lines
-    ])
-    return c.select(DATE, F.inline(rows))
+    # one stack() expression yields the twelve lines of a date
+    args = ", ".join(f"'{cat}', '{metric}', CAST(`{n}` AS BIGINT), {round_half_up_sql(f'`{n}`', f'`{d}`')}"
+                     for cat, metric, n, d in lines)
+    return c.select(DATE, F.expr(f"stack({len(lines)}, {args}) AS (category, metric, subscribers, pct)"))
 
 
 def class_distribution(snap: DataFrame, class_expr: Column, name: str, with_pct: bool = True) -> DataFrame:
