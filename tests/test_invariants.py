@@ -118,3 +118,18 @@ def test_enum_audit_keeps_newest_summary_per_date(spark, sf001):
     assert latest.count() == 1
     newest = spark.read.parquet(f"{root}/volte_summary").agg(F.max("computed_at")).first()[0]
     assert latest.first().computed_at == newest
+
+
+def test_sample_ported_is_reproducible_and_qualifying(spark, sf001):
+    import pytest
+
+    p = porting_table(spark, sf001)
+    a = sorted(map(tuple, porting.sample_ported(p, "HOME", "out", n=20, seed=3).collect()))
+    b = sorted(map(tuple, porting.sample_ported(p, "HOME", "out", n=20, seed=3).collect()))
+    c = sorted(map(tuple, porting.sample_ported(p, "HOME", "out", n=20, seed=4).collect()))
+    assert a == b and len(a) == 20 and a != c
+    assert all(r[2] == "2011" and r[3] in ("QPI", "QPE", "QPQ") for r in a)
+    qualifying = p.where((F.col("Prefix") == "2015") & (F.col("NPREFIX") == "QPM")).count()
+    assert porting.sample_ported(p, "WE", "out", n=100, seed=1).count() == min(100, qualifying)
+    with pytest.raises(ValueError):
+        porting.sample_ported(p, "HOME", "out", n=4)
