@@ -133,3 +133,22 @@ def test_sample_ported_is_reproducible_and_qualifying(spark, sf001):
     assert porting.sample_ported(p, "WE", "out", n=100, seed=1).count() == min(100, qualifying)
     with pytest.raises(ValueError):
         porting.sample_ported(p, "HOME", "out", n=4)
+
+
+def test_approximate_counts_within_five_percent(spark, sf001, odd):
+    from telcolens.operators import subscribers, trends
+    for folder in (sf001, odd):
+        snap = snapshot(spark, folder)
+        exact = {r.CDRtime: r for r in trends.daily_trends(snap).collect()}
+        approx = {r.CDRtime: r for r in trends.daily_trends(snap, approximate=True).collect()}
+        assert exact.keys() == approx.keys()
+        for d, e in exact.items():
+            for col in trends.TREND_ORDER + ["total"]:
+                x, y = e[col], approx[d][col]
+                assert (x == 0) == (y == 0) and abs(y - x) <= 0.05 * x
+        ex = {(r.CDRtime, r.country): r.subscribers for r in subscribers.top_roaming_countries(snap).collect()}
+        ap = {(r.CDRtime, r.country): r.subscribers
+              for r in subscribers.top_roaming_countries(snap, approximate=True).collect()}
+        for k, v in ap.items():
+            if k in ex:
+                assert abs(v - ex[k]) <= 0.05 * ex[k]
