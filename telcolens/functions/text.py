@@ -35,9 +35,3 @@ def nz(c) -> Column:
 def strip_ws(c) -> Column:
     """Remove leading and trailing white space (space, tab, CR, LF, form feed, vertical tab)."""
     return F.regexp_replace(col(c), r"^[\s]+|[\s]+$", "")
-
-
-def blank_to_null(c) -> Column:
-    """'' becomes NULL."""
-    c = col(c)
-    return F.when(c != "", c)
