@@ -44,3 +44,14 @@ def test_scans_read_only_needed_columns(spark, sf001):
                       "EpsAccessRestriction:string,EpsProfileId:string>")
     for s in _read_schemas(spark, volte_reports.volte_health(spark, sf001)):
         assert s.count(":") <= 7
+
+
+def test_line_windows_are_bounded_by_chunks(spark, sf001):
+    from telcolens.operators import directory
+    from telcolens.sources.tables import read_table
+
+    plan = directory.merge_export_lines(read_table(spark, sf001, "export_lines"))._jdf.queryExecution() \
+        .executedPlan().toString()
+    line_windows = re.findall(r"windowspecdefinition\(file_name#\d+, (_chunk#\d+|line_no#\d+)", plan)
+    # the per-line window runs inside (file, chunk); only the per-chunk carry is ordered over a whole file
+    assert line_windows and all(w.startswith("_chunk") for w in line_windows)
