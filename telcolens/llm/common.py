@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 HELD_OUT_REMAINDER = 2
+CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession, job: str) -> str:
@@ -20,10 +21,18 @@ def shared_folder(spark: SparkSession, job: str) -> str:
 
 
 def stored(df: DataFrame, job: str) -> DataFrame:
-    """Write a table to the shared folder once and read it back, which ends its lineage."""
+    """Write a table to the shared folder once and read it back, which ends its lineage.
+
+    Shuffle files of the write go as soon as it ends, so a job of many steps needs disk for its largest step only.
+    """
     spark = df.sparkSession
     path = shared_folder(spark, job)
-    df.write.parquet(path)
+    before = spark.conf.get(CLEAN_UP)
+    spark.conf.set(CLEAN_UP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(CLEAN_UP, before)
     return spark.read.schema(df.schema).parquet(path)
 
 

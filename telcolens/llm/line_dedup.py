@@ -36,44 +36,58 @@ def word_ranks(docs: DataFrame) -> list[int]:
 def ranked_words(line: Column, ranks: Column) -> Column:
     """Distinct words of a line as numbers that sort from rare to frequent."""
     code = lambda h: F.shiftleft(F.get(ranks, F.pmod(h, F.lit(BUCKETS)).cast("int")).cast("long"), 55).bitwiseOR(F.shiftrightunsigned(h, 9))
-    return F.sort_array(F.array_distinct(F.transform(words_of(line), lambda w: let(F.xxhash64(w), code))))
+    return F.sort_array(F.array_distinct(F.transform(F.transform(words_of(line), lambda w: F.xxhash64(w)), code)))
 
 
-def line_sets(docs: DataFrame, ranks: Column) -> DataFrame:
-    """doc_id, line_no (from 0), words and a 128-bit key of the set, for every line with a word."""
+def parity_sketch(words: Column, half: int) -> Column:
+    """64 bits of a 128-bit sketch: each word flips one. Two sets differ in at least as many words as their sketches in bits."""
+    one = lambda w: F.shiftright(w, 6).bitwiseXOR(F.lit(half)).bitwiseAND(F.lit(1))
+    flip = lambda bits, w: bits.bitwiseXOR(F.call_function("shiftleft", one(w).cast("long"), w.bitwiseAND(F.lit(63)).cast("int")))
+    return F.aggregate(words, F.lit(0).cast("long"), flip)
+
+
+def lines_with_words(docs: DataFrame) -> DataFrame:
+    """doc_id, line_no (from 0) and line, for every line with a word."""
     lines = docs.where("doc_id is not null").select("doc_id", F.posexplode_outer(lines_of(F.col("text"))).alias("line_no", "line"))
-    found = lines.select("doc_id", "line_no", ranked_words(F.col("line"), ranks).alias("words"))
-    keyed = found.select("*", F.xxhash64("words").alias("key"), F.xxhash64(F.lit(1), "words").alias("key_2"))
-    return keyed.where(F.size("words") > 0)
+    return lines.where(F.col("line").rlike(r"[^\x20\x09-\x0D]"))
 
 
-def candidates(sets: DataFrame, percent: int) -> DataFrame:
+def candidates(docs: DataFrame, ranks: Column, percent: int) -> DataFrame:
     """Pairs of lines (a before b) that pass every filter, and the members of large groups with their earliest line.
 
-    Columns: a, b (place and size of a line), word, large. Copies of one set count once, at their first place. The lines of
-    a word are shuffled once for both sides of the join.
+    Columns: a, b (place, size and sketch of a line), apart (bits in which the sketches differ), word, large. Copies of one set
+    count once, at their first place. The lines of a word are shuffled once for both sides of the join.
     """
-    bit = lambda w: F.call_function("shiftleft", F.lit(1).cast("long"), w.bitwiseAND(F.lit(63)).cast("int"))
-    sketch = F.aggregate("words", F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(bit(w)))
+    sets = lines_with_words(docs).select("doc_id", "line_no", ranked_words(F.col("line"), ranks).alias("words"))
     size = F.size("words")
     prefix = F.slice("words", F.lit(1), size - F.ceil(size * percent / 100).cast("int") + 1)
-    place = F.struct("doc_id", "line_no", size.alias("n"), sketch.alias("sketch"), prefix.alias("prefix"))
-    firsts = sets.groupBy("key", "key_2").agg(F.min(place).alias("at")).select("at.*")
-    shared = firsts.select(F.struct("doc_id", "line_no", "n").alias("at"), "sketch", F.posexplode("prefix").alias("nth", "word"))
+    sketches = [parity_sketch(F.col("words"), half).alias(f"sketch_{half}") for half in (0, 1)]
+    place = F.struct("doc_id", "line_no", size.alias("n"), *sketches, prefix.alias("prefix"))
+    firsts = sets.groupBy(F.xxhash64("words").alias("key"), F.xxhash64(F.lit(1), "words").alias("key_2")).agg(F.min(place).alias("at"))
+    at = F.struct(*[f"at.{c}" for c in ("doc_id", "line_no", "n", "sketch_0", "sketch_1")])
+    shared = firsts.select(at.alias("at"), F.posexplode("at.prefix").alias("nth", "word"))
     by_word = Window.partitionBy("word")
     shared = shared.withColumn("many", F.count("*").over(by_word) > LARGE_GROUP).withColumn("first", F.min("at").over(by_word))
-    small = shared.where("not many").select("word", "at", "sketch", "nth")
-    other = small.select("word", F.col("at").alias("at_2"), F.col("sketch").alias("sketch_2"), F.col("nth").alias("nth_2"))
-    n, m = F.col("at.n"), F.col("at_2.n")
-    needed = (n + m) * percent / (100 + percent)
-    pairs = small.join(other, "word").where(
-        (F.col("at") < F.col("at_2")) & (F.least(n, m) * 100 >= F.greatest(n, m) * percent)
-        & (F.least(n - F.col("nth"), m - F.col("nth_2")) + F.least("nth", "nth_2") >= needed)
-        & (F.bit_count(F.col("sketch").bitwiseXOR(F.col("sketch_2"))) <= n + m - 2 * needed)
-    )
-    pairs = pairs.select(F.col("at").alias("a"), F.col("at_2").alias("b")).distinct()
-    members = shared.where("many").select(F.col("first").alias("a"), F.col("at").alias("b"), "word", F.lit(True).alias("large"))
-    return pairs.select("a", "b", F.lit(None).cast("long").alias("word"), F.lit(False).alias("large")).union(members)
+    small = shared.where("not many").select("word", F.col("at").alias("a"), "nth")
+    other = small.select("word", F.col("a").alias("b"), F.col("nth").alias("nth_b"))
+    n, m = F.col("a.n"), F.col("b.n")
+    last_words = F.least(n - F.col("nth"), m - F.col("nth_b")) + F.least("nth", "nth_b")
+    pairs = small.join(other, "word").where((F.col("a") < F.col("b")) & may_match(percent) & (last_words >= (n + m) * percent / (100 + percent)))
+    pairs = pairs.select("a", "b", bits_apart().alias("apart")).distinct()
+    members = shared.where("many and at > first").select(F.col("first").alias("a"), F.col("at").alias("b"), F.lit(0).alias("apart"), "word", F.lit(True).alias("large"))
+    return pairs.select("*", F.lit(None).cast("long").alias("word"), F.lit(False).alias("large")).union(members)
+
+
+def bits_apart() -> Column:
+    """Bits in which the sketches of lines a and b differ."""
+    return sum(F.bit_count(F.col(f"a.sketch_{k}").bitwiseXOR(F.col(f"b.sketch_{k}"))) for k in (0, 1))
+
+
+def may_match(percent: int) -> Column:
+    """Whether the sizes and sketches of lines a and b allow the similarity."""
+    n, m = F.col("a.n"), F.col("b.n")
+    differ = (n + m) * (100 - percent) / (100 + percent)
+    return (F.least(n, m) * 100 >= F.greatest(n, m) * percent) & (bits_apart() <= differ)
 
 
 def confirm(pairs: DataFrame, words: DataFrame, percent: int) -> DataFrame:
@@ -95,24 +109,24 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     `percent`. Lines without a word never repeat; rows without a doc_id are left out. Rows with equal doc_id count as one document.
     """
     ranks = number_table(word_ranks(docs), "int")
-    sets = line_sets(docs.select("doc_id", "text"), ranks)
-    found = stored(candidates(sets, percent), "line-pairs")
+    found = stored(candidates(docs.select("doc_id", "text"), ranks, percent), "line-pairs")
     places = found.select(F.explode(F.array("a", "b")).alias("at")).groupBy("at.doc_id").agg(F.collect_set("at.line_no").alias("wanted"))
     texts = docs.select("doc_id", "text").join(places, "doc_id")
     picked = let(lines_of(F.col("text")), lambda lines: F.transform("wanted", lambda i: F.struct(i.alias("line_no"), F.get(lines, i).alias("line"))))
     words = texts.select("doc_id", F.explode(picked).alias("at")).select("doc_id", "at.line_no", ranked_words(F.col("at.line"), ranks).alias("words"))
     words = stored(words.dropDuplicates(["doc_id", "line_no"]), "line-words")
 
-    members = found.where("large")
-    same = confirm(found.where("a < b").select("a", "b").distinct(), words, percent)
-    later = stored(same.select("b").distinct(), "later-lines")
-    unmatched = members.join(later, "b", "left_anti").select("word", "b")
-    earlier = members.select("word", F.col("b").alias("a"))
-    likely = F.least("a.n", "b.n") * 100 >= F.greatest("a.n", "b.n") * percent
-    rest = unmatched.join(earlier, "word").where((F.col("a") < F.col("b")) & likely).select("a", "b").distinct()
+    nearest = found.groupBy("b").agg(F.min(F.struct("apart", "a")).alias("near")).select("near.a", "b")
+    later = stored(confirm(nearest, words, percent).select("b"), "later-lines")
+    others = found.join(later, "b", "left_anti")
+    members = found.where("large").select("word", F.col("b").alias("a"))
+    within = others.where("large").select("word", "b").join(members, "word").where((F.col("a") < F.col("b")) & may_match(percent))
+    rest = others.where("not large").select("a", "b").union(within.select("a", "b")).distinct()
     later = later.union(confirm(rest, words, percent).select("b")).distinct()
 
-    keys = sets.select("doc_id", "line_no", "key", "key_2")
+    hashes = F.sort_array(F.array_distinct(F.transform(words_of(F.col("line")), lambda w: F.xxhash64(w))))
+    keys = lines_with_words(docs).select("doc_id", "line_no", hashes.alias("words"))
+    keys = stored(keys.select("doc_id", "line_no", F.xxhash64("words").alias("key"), F.xxhash64(F.lit(1), "words").alias("key_2")), "line-keys")
     groups = keys.groupBy("key", "key_2").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("copies"))
     gone = later.select(F.struct("b.doc_id", "b.line_no").alias("first"), F.lit(True).alias("gone"))
     groups = groups.join(gone, "first", "left").where("copies > 1 or gone")
