@@ -68,14 +68,15 @@ def candidates(docs: DataFrame, ranks: Column, percent: int) -> DataFrame:
     shared = firsts.select(at.alias("at"), F.posexplode("at.prefix").alias("nth", "word"))
     by_word = Window.partitionBy("word")
     shared = shared.withColumn("many", F.count("*").over(by_word) > LARGE_GROUP).withColumn("first", F.min("at").over(by_word))
-    small = shared.where("not many").select("word", F.col("at").alias("a"), "nth")
+    small = shared.where("not many").select("word", F.col("at").alias("a"), "nth")  # `nth` stays in every branch, so all read one shuffle
     other = small.select("word", F.col("a").alias("b"), F.col("nth").alias("nth_b"))
     n, m = F.col("a.n"), F.col("b.n")
     last_words = F.least(n - F.col("nth"), m - F.col("nth_b")) + F.least("nth", "nth_b")
     pairs = small.join(other, "word").where((F.col("a") < F.col("b")) & may_match(percent) & (last_words >= (n + m) * percent / (100 + percent)))
     pairs = pairs.select("a", "b", bits_apart().alias("apart")).distinct()
-    members = shared.where("many and at > first").select(F.col("first").alias("a"), F.col("at").alias("b"), F.lit(0).alias("apart"), "word", F.lit(True).alias("large"))
-    return pairs.select("*", F.lit(None).cast("long").alias("word"), F.lit(False).alias("large")).union(members)
+    members = shared.where("many and at > first").select(F.col("first").alias("a"), F.col("at").alias("b"), F.lit(0).alias("apart"), "word", F.lit(True).alias("large"), "nth")
+    none = F.lit(None)
+    return pairs.select("*", none.cast("long").alias("word"), F.lit(False).alias("large"), none.cast("int").alias("nth")).union(members)
 
 
 def bits_apart() -> Column:
