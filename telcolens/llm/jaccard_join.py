@@ -22,6 +22,7 @@ from telcolens.llm.words import WHITE_SPACE, find_words, hash_windows, hash_word
 
 BUCKETS = 1 << 16
 ROWS_AT_ONCE = 500
+SKETCH_BITS = 512
 
 
 def ngram_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -54,12 +55,15 @@ def bucket_classes(docs: DataFrame, width: int) -> np.ndarray:
 
 
 def with_sets(docs: DataFrame, width: int, threshold: int, classes: np.ndarray) -> DataFrame:
-    """doc_id, n_shingles, set_key (a digest of the set) and rare: the n-grams of which two similar sets share one."""
+    """doc_id, n_shingles, set_key (a digest of the set), rare (the n-grams of which two similar sets share one) and sketch.
+
+    Each n-gram flips one bit of the sketch, so two sets differ in at least as many n-grams as their sketches in bits.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(classes)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, keys, rare = [], [], []
+            sizes, keys, rare, sketches = [], [], [], []
             for found in ngram_sets(batch["text"], width):
                 n = len(found)
                 first = n - -(-threshold * n // 100) + 1 if n else 0
@@ -67,14 +71,17 @@ def with_sets(docs: DataFrame, width: int, threshold: int, classes: np.ndarray)
                 rare.append(np.partition(ranked, first - 1)[:first].view(np.int64) if n else ranked.view(np.int64))
                 sizes.append(n)
                 keys.append(hashlib.blake2b(found, digest_size=16).digest())
+                flips = np.bincount((found % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1
+                sketches.append(np.packbits(flips.astype(np.uint8)).tobytes())
             offsets = np.concatenate(([0], np.cumsum([len(r) for r in rare]))).astype(np.int32)
             values = np.concatenate([np.zeros(0, np.int64), *rare])
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.ListArray.from_arrays(offsets, values)],
-                names=["doc_id", "n_shingles", "set_key", "rare"],
+                [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.ListArray.from_arrays(offsets, values), pa.array(sketches, pa.binary())],
+                names=["doc_id", "n_shingles", "set_key", "rare", "sketch"],
             )
 
-    return docs.select("doc_id", "text").mapInArrow(describe, "doc_id long, n_shingles long, set_key binary, rare array<long>")
+    schema = "doc_id long, n_shingles long, set_key binary, rare array<long>, sketch binary"
+    return docs.select("doc_id", "text").mapInArrow(describe, schema)
 
 
 def may_link(a: str, b: str, threshold: int):
@@ -82,8 +89,29 @@ def may_link(a: str, b: str, threshold: int):
     return F.least(a, b) * 100 >= F.greatest(a, b) * threshold
 
 
-def confirm(pairs: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
-    """Pairs (a, b) whose full overlap reaches the threshold. `sets`: node, grams (sorted hashes as bytes)."""
+def plausible(pairs: DataFrame, nodes: DataFrame, threshold: int) -> DataFrame:
+    """Distinct pairs (a, b) whose set sizes and sketches allow the threshold. `nodes`: node, n, sketch."""
+
+    def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x, y = (np.frombuffer(b"".join(batch[c].to_pylist()), np.uint64).reshape(len(batch), -1) for c in ("sketch", "sketch_b"))
+            apart = np.bitwise_count(x ^ y).sum(axis=1, dtype=np.int64)
+            total = batch["n"].to_numpy() + batch["n_b"].to_numpy()
+            yield batch.select(["a", "b"]).filter(pa.array(apart * (100 + threshold) <= total * (100 - threshold)))
+
+    left = nodes.select(F.col("node").alias("a"), "n", "sketch")
+    right = nodes.select(F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("sketch").alias("sketch_b"))
+    sized = pairs.select("a", "b").distinct().join(left, "a").join(right, "b").where(may_link("n", "n_b", threshold))
+    return sized.mapInArrow(close, "a long, b long")
+
+
+def confirm(pairs: DataFrame, docs: DataFrame, width: int, threshold: int) -> DataFrame:
+    """Pairs (a, b) of documents whose full overlap reaches the threshold, counted on their whole texts."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            grams = [found.tobytes() for found in ngram_sets(batch["text"], width)]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(grams, pa.binary())], names=["node", "grams"])
 
     def overlap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -93,11 +121,14 @@ def confirm(pairs: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
                 both = np.sort(np.concatenate([x, y]))
                 common = int(np.count_nonzero(both[1:] == both[:-1]))
                 keep.append(100 * common >= threshold * (len(both) - common))
-            yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], names=["a", "b"]).filter(pa.array(keep, pa.bool_()))
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
+    pairs = stored(pairs, "ngram-pairs")
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    sets = stored(docs.select("doc_id", "text").join(ids, "doc_id").mapInArrow(pack, "node long, grams binary"), "ngram-sets")
     left = sets.select(F.col("node").alias("a"), F.col("grams").alias("left"))
     right = sets.select(F.col("node").alias("b"), F.col("grams").alias("right"))
-    return pairs.select("a", "b").join(left, "a").join(right, "b").mapInArrow(overlap, "a long, b long")
+    return stored(pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(overlap, "a long, b long"), "ngram-links")
 
 
 def similar_documents(docs: DataFrame, width: int = 4, threshold: int = 85) -> DataFrame:
@@ -113,44 +144,29 @@ def similar_documents(docs: DataFrame, width: int = 4, threshold: int = 85) -> D
     rows = stored(with_sets(docs, width, threshold, bucket_classes(docs, width)), "ngrams")
     groups = rows.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"))
     groups = stored(groups.where("node is not null"), "ngram-groups")
-    nodes = rows.join(groups.select(F.col("node").alias("doc_id"), "set_key"), ["doc_id", "set_key"])
-    incidence = nodes.select(F.col("doc_id").alias("node"), F.col("n_shingles").alias("n"), F.explode("rare").alias("gram"))
+    owners = groups.select(F.col("node").alias("doc_id"), "set_key")
+    nodes = rows.join(owners, ["doc_id", "set_key"]).select(F.col("doc_id").alias("node"), F.col("n_shingles").alias("n"), "sketch", "rare")
+    nodes = stored(nodes, "ngram-nodes")
+    incidence = nodes.select("node", "n", F.explode("rare").alias("gram"))
 
-    centers = incidence.groupBy("gram").agg(F.min(F.struct("node", "n")).alias("first"), F.max("node").alias("last"))
-    centers = centers.where("last > first.node").select("gram", F.col("first.node").alias("center"), F.col("first.n").alias("center_n"))
+    centers = incidence.groupBy("gram").agg(F.min("node").alias("center"), F.max("node").alias("last")).where("last > center").drop("last")
     common = stored(salted_join(incidence, centers, "gram", "node"), "ngram-columns")
-
-    texts = docs.select("doc_id", "text").join(common.select(F.col("node").alias("doc_id")).distinct(), "doc_id")
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            grams = [found.tobytes() for found in ngram_sets(batch["text"], width)]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(grams, pa.binary())], names=["node", "grams"])
-
-    sets = stored(texts.mapInArrow(pack, "node long, grams binary"), "ngram-sets")
-
-    near_center = common.where((F.col("node") > F.col("center")) & may_link("n", "center_n", threshold))
-    links = stored(confirm(near_center.select(F.col("center").alias("a"), F.col("node").alias("b")).distinct(), sets, threshold), "ngram-links")
+    to_center = common.where("node > center").select(F.col("center").alias("a"), F.col("node").alias("b"))
+    links = confirm(plausible(to_center, nodes, threshold), docs, width, threshold)
     found = connected_components(links)
 
     placed = common.select("gram", "node", "n").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    open_grams = placed.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    open_grams = placed.groupBy("gram").agg(F.count("*").alias("members"), F.min("component").alias("low"), F.max("component").alias("high"))
+    open_grams = open_grams.where("members > 2 and low < high")  # of two members, one is the center
     left = stored(salted_join(placed, open_grams.select("gram"), "gram", "node"), "ngram-open")
-    other = left.select("gram", *[F.col(c).alias(f"{c}_2") for c in ("node", "n", "component")])
-    pairs = (
-        left.join(other, "gram")
-        .where((F.col("node") < F.col("node_2")) & (F.col("component") != F.col("component_2")) & may_link("n", "n_2", threshold))
-        .groupBy(F.col("node").alias("a"), F.col("node_2").alias("b"))
-        .agg(F.count("*").alias("shared"), F.max("n").alias("n"), F.max("n_2").alias("n_2"))
-    )
-    unseen = F.greatest(F.floor(F.col("n") * threshold / 100), F.floor(F.col("n_2") * threshold / 100))
-    needed = (F.col("n") + F.col("n_2")) * threshold / (100 + threshold)
-    more = confirm(pairs.where(F.col("shared") + unseen + 1 >= needed), sets, threshold)
-    found = connected_components(links.union(more))
+    other = left.select("gram", *[F.col(c).alias(f"{c}_b") for c in ("node", "n", "component")])
+    apart = (F.col("node") < F.col("node_b")) & (F.col("component") != F.col("component_b")) & may_link("n", "n_b", threshold)
+    pairs = left.join(other, "gram").where(apart).select(F.col("node").alias("a"), F.col("node_b").alias("b"))
+    found = connected_components(links.union(confirm(plausible(pairs, nodes, threshold), docs, width, threshold)))
 
     classes = groups.join(found, "node", "left").withColumn("component_id", F.coalesce("component", "node"))
     classes = classes.where("copies > 1 or component_id <> node").select("set_key", "component_id")
-    result = salted_join(rows.drop("rare"), classes, "set_key", "doc_id", "left")
+    result = salted_join(rows.drop("rare", "sketch"), classes, "set_key", "doc_id", "left")
     own = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
     return result.select("doc_id", "n_shingles", own.alias("component_id"))
 
