@@ -65,10 +65,10 @@ def candidates(docs: DataFrame, ranks: Column, percent: int) -> DataFrame:
     place = F.struct("doc_id", "line_no", size.alias("n"), *sketches, prefix.alias("prefix"))
     firsts = sets.groupBy(F.xxhash64("words").alias("key"), F.xxhash64(F.lit(1), "words").alias("key_2")).agg(F.min(place).alias("at"))
     at = F.struct(*[f"at.{c}" for c in ("doc_id", "line_no", "n", "sketch_0", "sketch_1")])
-    shared = firsts.select(at.alias("at"), F.posexplode("at.prefix").alias("nth", "word"))
-    by_word = Window.partitionBy("word")
+    shared = firsts.select(at.alias("at"), F.posexplode("at.prefix").alias("nth", "word")).where("word is not null")
+    by_word = Window.partitionBy("word")  # every branch below reads the same columns and rows of it, so all share one shuffle
     shared = shared.withColumn("many", F.count("*").over(by_word) > LARGE_GROUP).withColumn("first", F.min("at").over(by_word))
-    small = shared.where("not many").select("word", F.col("at").alias("a"), "nth")  # `nth` stays in every branch, so all read one shuffle
+    small = shared.where("not many").select("word", F.col("at").alias("a"), "nth")
     other = small.select("word", F.col("a").alias("b"), F.col("nth").alias("nth_b"))
     n, m = F.col("a.n"), F.col("b.n")
     last_words = F.least(n - F.col("nth"), m - F.col("nth_b")) + F.least("nth", "nth_b")
@@ -91,16 +91,31 @@ def may_match(percent: int) -> Column:
     return (F.least(n, m) * 100 >= F.greatest(n, m) * percent) & (bits_apart() <= differ)
 
 
+def wide_sketch(words: Column) -> Column:
+    """A parity sketch of 16 times 64 bits, for lines that passed the short one."""
+    def part(k: Column) -> Column:
+        own = F.filter(words, lambda w: F.shiftright(w, 6).bitwiseAND(F.lit(15)) == k)
+        return F.aggregate(own, F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), w.bitwiseAND(F.lit(63)).cast("int"))))
+
+    return F.transform(F.sequence(F.lit(0), F.lit(15)), part)
+
+
 def confirm(pairs: DataFrame, words: DataFrame, percent: int) -> DataFrame:
-    """Pairs whose word sets reach the similarity. `words`: doc_id, line_no, words of the lines concerned."""
-    keyed = words.select(F.struct("doc_id", "line_no").alias("place"), "words")
+    """Pairs whose word sets reach the similarity. `words`: place (doc_id, line_no), words and wide sketch of the lines concerned.
+
+    Wide sketches are compared first, so few word lists are shuffled in vain.
+    """
     place = lambda side: F.struct(F.col(f"{side}.doc_id").alias("doc_id"), F.col(f"{side}.line_no").alias("line_no"))
-    both = (
-        pairs.select("a", "b", place("a").alias("place")).join(keyed, "place").select("a", "b", F.col("words").alias("left"), place("b").alias("place"))
-        .join(keyed, "place")
-    )
-    common = F.size(F.array_intersect("left", "words"))
-    return both.where(common * 100 >= (F.size("left") + F.size("words") - common) * percent).select("a", "b")
+
+    def with_both(rows: DataFrame, column: str) -> DataFrame:
+        own = words.select("place", F.col(column).alias("right"))
+        left = rows.select("a", "b", place("a").alias("place")).join(own, "place").select("a", "b", F.col("right").alias("left"), place("b").alias("place"))
+        return left.join(own, "place")
+
+    bits = F.aggregate(F.zip_with("left", "right", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n)
+    near = with_both(pairs, "sketch").where(bits * (100 + percent) <= (F.col("a.n") + F.col("b.n")) * (100 - percent))
+    common = F.size(F.array_intersect("left", "right"))
+    return with_both(near, "words").where(common * 100 >= (F.size("left") + F.size("right") - common) * percent).select("a", "b")
 
 
 def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -115,7 +130,8 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     texts = docs.select("doc_id", "text").join(places, "doc_id")
     picked = let(lines_of(F.col("text")), lambda lines: F.transform("wanted", lambda i: F.struct(i.alias("line_no"), F.get(lines, i).alias("line"))))
     words = texts.select("doc_id", F.explode(picked).alias("at")).select("doc_id", "at.line_no", ranked_words(F.col("at.line"), ranks).alias("words"))
-    words = stored(words.dropDuplicates(["doc_id", "line_no"]), "line-words")
+    words = words.dropDuplicates(["doc_id", "line_no"]).select(F.struct("doc_id", "line_no").alias("place"), "words")
+    words = stored(words.withColumn("sketch", wide_sketch(F.col("words"))), "line-words")
 
     nearest = found.groupBy("b").agg(F.min(F.struct("apart", "a")).alias("near")).select("near.a", "b")
     later = stored(confirm(nearest, words, percent).select("b"), "later-lines")
