@@ -35,6 +35,12 @@ def ngram_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
             yield found[np.concatenate(([True], found[1:] != found[:-1]))] if len(found) else found
 
 
+def sketch_of(grams: np.ndarray, bits: int) -> bytes:
+    """A parity sketch: each n-gram flips one bit, so two sets differ in at least as many n-grams as their sketches in bits."""
+    flips = np.bincount((grams % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(flips.astype(np.uint8)).tobytes()
+
+
 def bucket_classes(docs: DataFrame, width: int) -> np.ndarray:
     """How frequent the n-grams of each hash bucket are, from all documents, as a rank from 0 to 255."""
 
@@ -57,7 +63,7 @@ def bucket_classes(docs: DataFrame, width: int) -> np.ndarray:
 def with_sets(docs: DataFrame, width: int, threshold: int, classes: np.ndarray) -> DataFrame:
     """doc_id, n_shingles, set_key (a digest of the set), rare (the n-grams of which two similar sets share one) and sketch.
 
-    Each n-gram flips one bit of the sketch, so two sets differ in at least as many n-grams as their sketches in bits.
+    The sketch is a short one of SKETCH_BITS and one that grows with the set by powers of two.
     """
     shared = docs.sparkSession.sparkContext.broadcast(classes)
 
@@ -71,8 +77,7 @@ def with_sets(docs: DataFrame, width: int, threshold: int, classes: np.ndarray)
                 rare.append(np.partition(ranked, first - 1)[:first].view(np.int64) if n else ranked.view(np.int64))
                 sizes.append(n)
                 keys.append(hashlib.blake2b(found, digest_size=16).digest())
-                flips = np.bincount((found % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1
-                sketches.append(np.packbits(flips.astype(np.uint8)).tobytes())
+                sketches.append(sketch_of(found, SKETCH_BITS) + sketch_of(found, SKETCH_BITS << max(0, (n // SKETCH_BITS).bit_length())))
             offsets = np.concatenate(([0], np.cumsum([len(r) for r in rare]))).astype(np.int32)
             values = np.concatenate([np.zeros(0, np.int64), *rare])
             yield pa.RecordBatch.from_arrays(
@@ -89,15 +94,26 @@ def may_link(a: str, b: str, threshold: int):
     return F.least(a, b) * 100 >= F.greatest(a, b) * threshold
 
 
+def bits_apart(x: bytes, y: bytes) -> int:
+    """Bits in which two sketches differ, the longer one folded to the length of the other."""
+    long, short = (np.frombuffer(s, np.uint64) for s in sorted((x, y), key=len, reverse=True))
+    return int(np.bitwise_count(np.bitwise_xor.reduce(long.reshape(-1, len(short)), axis=0) ^ short).sum())
+
+
 def plausible(pairs: DataFrame, nodes: DataFrame, threshold: int) -> DataFrame:
     """Distinct pairs (a, b) whose set sizes and sketches allow the threshold. `nodes`: node, n, sketch."""
 
+    short = SKETCH_BITS // 8
+
     def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            x, y = (np.frombuffer(b"".join(batch[c].to_pylist()), np.uint64).reshape(len(batch), -1) for c in ("sketch", "sketch_b"))
-            apart = np.bitwise_count(x ^ y).sum(axis=1, dtype=np.int64)
-            total = batch["n"].to_numpy() + batch["n_b"].to_numpy()
-            yield batch.select(["a", "b"]).filter(pa.array(apart * (100 + threshold) <= total * (100 - threshold)))
+            most = (batch["n"].to_numpy() + batch["n_b"].to_numpy()) * (100 - threshold) // (100 + threshold)
+            sketches = [batch[c].to_pylist() for c in ("sketch", "sketch_b")]
+            x, y = (np.frombuffer(b"".join([s[:short] for s in own]), np.uint64).reshape(-1, short // 8) for own in sketches)
+            keep = np.bitwise_count(x ^ y).sum(axis=1, dtype=np.int64) <= most
+            for i in np.flatnonzero(keep):
+                keep[i] = bits_apart(*(own[i][short:] for own in sketches)) <= most[i]
+            yield batch.select(["a", "b"]).filter(pa.array(keep))
 
     left = nodes.select(F.col("node").alias("a"), "n", "sketch")
     right = nodes.select(F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("sketch").alias("sketch_b"))
