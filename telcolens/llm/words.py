@@ -65,10 +65,12 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def find_words(texts: pa.Array, separators: np.ndarray, lower: bool = True) -> Words:
-    """Words of each text; `lower` folds A-Z only."""
+    """Words of each text; `lower` folds A-Z first, and only those."""
     data, offsets = text_bytes(texts)
     if not len(data):
         return Words(data, np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(len(offsets), np.int64))
+    if lower:
+        data = LOWER[data]
     inside = ~separators[data]
     first = np.zeros(len(data) + 1, bool)
     first[offsets] = True  # a text's end ends a word
@@ -76,7 +78,7 @@ def find_words(texts: pa.Array, separators: np.ndarray, lower: bool = True) -> W
     begins[1:] &= ~inside[:-1] | first[1:-1]
     ends[:-1] &= ~inside[1:] | first[1:-1]
     starts = np.flatnonzero(begins)
-    return Words(LOWER[data] if lower else data, starts, np.flatnonzero(ends) + 1, np.searchsorted(starts, offsets))
+    return Words(data, starts, np.flatnonzero(ends) + 1, np.searchsorted(starts, offsets))
 
 
 def hash_words(words: Words) -> np.ndarray:
