@@ -137,26 +137,31 @@ def find_notices(docs: DataFrame, model: LicenseModel, least_share: float = 0.6)
     n-grams of one of that family's notices. Null, empty and blank texts have no notices.
     """
     weighted = number_table((np.abs(model.weights).max(axis=1) > 0).astype(int), "int")
-    known = F.filter(gram_bins(F.col("paragraph_text")), lambda b: F.get(weighted, b) == 1)
-    lines = docs.select("doc_id", F.posexplode_outer(F.split("text", "\n")).alias("paragraph", "paragraph_text"))
-    hits = lines.select("doc_id", "paragraph", known.alias("bins")).where(F.size("bins") > 0)
-
-    def logit(k: int) -> Column:
-        table = number_table(model.weights[:, k])
-        return F.aggregate("bins", F.lit(float(model.bias[k])), lambda total, b: total + F.get(table, b))
-
-    def share(bins: list[int]) -> Column:
-        own = F.array(*[F.lit(b) for b in bins])
-        return F.size(F.array_intersect("bins", own)) / len(bins)
-
-    scored = hits.withColumn("logits", F.array(*[logit(k) for k in range(len(model.classes))]))
-    top = scored.withColumn("best", F.array_position("logits", F.array_max("logits")).cast("int") - 1)
-    top = top.where(F.col("best") < len(model.classes) - 1)
-    total = F.aggregate("logits", F.lit(0.0), lambda acc, x: acc + F.exp(x - F.array_max("logits")))
-    shares = F.array(*[F.greatest(F.lit(0.0), *[share(b) for b in model.templates[f]]) for f in model.classes[:-1]])
+    tables = [number_table(model.weights[:, k]) for k in range(len(model.classes))]
     families = F.array(*[F.lit(f) for f in model.classes[:-1]])
-    found = top.select(
-        "doc_id", "paragraph", F.get(families, F.col("best")).alias("family"), (1 / total).alias("probability"),
-        F.get(shares, F.col("best")).alias("template_share"),
-    )
-    return found.where(F.col("template_share") >= least_share)
+
+    def logits(bins: Column) -> Column:
+        own = lambda k: F.aggregate(bins, F.lit(float(model.bias[k])), lambda total, b: total + F.get(tables[k], b))
+        return F.array(*[own(k) for k in range(len(model.classes))])
+
+    def share(bins: Column, notice: list[int]) -> Column:
+        return F.size(F.array_intersect(bins, F.array(*[F.lit(b) for b in notice]))) / len(notice)
+
+    def verdict(bins: Column) -> Column:
+        """The likeliest family with its probability and template share; null for unknown."""
+        shares = lambda: F.array(*[F.greatest(F.lit(0.0), *[share(bins, b) for b in model.templates[f]]) for f in model.classes[:-1]])
+
+        def choose(values: Column) -> Column:
+            top = F.array_max(values)
+            best = F.array_position(values, top).cast("int") - 1
+            total = F.aggregate(values, F.lit(0.0), lambda acc, x: acc + F.exp(x - top))
+            found = F.struct(F.get(families, best).alias("family"), (1 / total).alias("probability"), F.get(shares(), best).alias("template_share"))
+            return F.when(best < len(model.classes) - 1, found)
+
+        return let(logits(bins), choose)
+
+    known = F.filter(gram_bins(F.col("line")), lambda b: F.get(weighted, b) == 1)
+    lines = docs.select("doc_id", F.posexplode_outer(F.split("text", "\n")).alias("paragraph", "line"))
+    # The verdict comes out of a generator, so that filters on it do not compute it again.
+    found = lines.select("doc_id", "paragraph", F.explode_outer(F.array(let(known, verdict))).alias("found"))
+    return found.where(F.col("found.template_share") >= least_share).select("doc_id", "paragraph", "found.*")
