@@ -61,8 +61,16 @@ def serving_rows(lake: DataFrame) -> DataFrame:
 
 
 def refresh_serving(spark: SparkSession, lake: DataFrame, serving_path: str, dates) -> None:
-    """Replace the given dates of the serving table (partitioned by CDRtime) with the lake's rows."""
-    rows = serving_rows(lake.where(F.col("CDRtime").isin([date.fromisoformat(d) for d in dates])))
+    """Replace the given dates of the serving table (partitioned by CDRtime) with the lake's rows.
+
+    A date that the lake no longer has ends up empty.
+    """
+    wanted = [date.fromisoformat(d) for d in dates]
+    chosen = lake.where(F.col("CDRtime").isin(wanted))
+    emptied = set(wanted) - {r[0] for r in chosen.select("CDRtime").distinct().collect()}
+    rows = serving_rows(chosen)
+    if emptied:
+        storage.clear_dates(spark, serving_path, rows.schema, emptied, partition_cols=("CDRtime",))
     rows = rows.repartitionByRange("CDRtime", "MSISDN", "mscid")
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("CDRtime").parquet(
         serving_path)
@@ -75,7 +83,7 @@ def load_porting_gaps(spark: SparkSession, lines: DataFrame, porting_lake: DataF
         "processing_time", F.current_timestamp())
     details.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("Date").parquet(
         details_path)
-    stored = spark.read.parquet(details_path)
+    stored = spark.read.schema(details.schema).parquet(details_path)  # without any pending date there are no files yet
     porting.porting_counts(stored).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
         .partitionBy("Date").parquet(counts_path)
     return stored
@@ -91,7 +99,7 @@ def enum_audit(spark: SparkSession, dump_lines: DataFrame, snap: DataFrame, root
     stored = spark.read.parquet(f"{root}/enum_records")
     storage.publish(stored.groupBy("process_date", "source_file").count(), f"{root}/enum_load_log")
     status = enum.enum_reconciliation(stored)
-    storage.publish(status, f"{root}/enum_status", partition_by=["process_date"])
+    storage.publish(status, f"{root}/enum_status", partition_by=["process_date"], cluster_by=["msisdn"])
     status = spark.read.parquet(f"{root}/enum_status")
     storage.publish(enum.enum_summary(status), f"{root}/enum_summary")
     newest = status.agg(F.max("process_date")).first()[0]
@@ -248,15 +256,16 @@ def write_daily_reports(spark: SparkSession, snap: DataFrame, report_log_path: s
     kept_log = log.join(due.select("report_date"), "report_date", "left_anti").unionByName(
         logged.select(*log.columns))
     storage.publish(kept_log, f"{reports_root}/_report_log")
+    storage.publish(spark.read.parquet(f"{reports_root}/_report_log"), report_log_path)  # what the next run reads
     cutoff = F.date_sub(F.to_date(F.lit(as_of)), C.RETENTION_DAYS["report_log"])
     expired = [r[0] for r in spark.read.parquet(f"{reports_root}/_report_log").where(
         F.col("report_date") < cutoff).select("report_date").distinct().collect()]
     for section in REPORT_SECTIONS:
         path = f"{reports_root}/{section}"
-        present = {r[0] for r in spark.read.parquet(path).select("report_date").distinct().collect()}
+        schema = rows.drop("section").schema
+        present = {r[0] for r in spark.read.schema(schema).parquet(path).select("report_date").distinct().collect()}
         old = [d for d in expired if d in present]
         if old:
-            schema = spark.read.parquet(path).schema
             storage.clear_dates(spark, path, schema, old, partition_cols=("report_date",))
     return due
 
@@ -283,6 +292,12 @@ def run_daily(spark: SparkSession, lines: DataFrame, root: str, run_date: str =
         storage.clear_dates(spark, lake, schemas.SUBSCRIBER_LAKE, expired)
         serving = f"{root}/serving"
         storage.clear_dates(spark, serving, spark.read.parquet(serving).schema, expired, partition_cols=("CDRtime",))
+    for table in ("porting_details", "porting_counts"):
+        stored = spark.read.parquet(f"{root}/{table}")
+        plan = catalog.retention_plan({"porting_records": (stored, "Date")}, as_of)
+        old = [r["date"] for r in plan.where(~F.col("kept")).collect()]
+        if old:
+            storage.clear_dates(spark, f"{root}/{table}", stored.schema, old, partition_cols=("Date",))
     return catalog.sync_check(read_lake(spark, lake), spark.read.parquet(f"{root}/serving"))
 
 

@@ -97,21 +97,22 @@ def filter_gt_issues(spark: SparkSession, folder: str, kind: str = "issues") ->
 
 
 def reserve_codes(spark: SparkSession, lists: DataFrame, requests: DataFrame, root: str) -> DataFrame:
-    """Grant reservations: write the rewritten lists as a new version and append the granted log rows."""
-    log = G.reservation_log(lists, requests)
-    log.write.mode("append").parquet(f"{root}/reservation_log")
-    stored_log = spark.read.parquet(f"{root}/reservation_log")
-    storage.write_version(G.reserved_lists(lists, stored_log), f"{root}/audit_lists")
-    return stored_log
+    """Grant reservations: write the rewritten lists and the log with the granted rows as new versions; return the log."""
+    granted = spark.read.parquet(storage.write_version(G.reservation_log(lists, requests), f"{root}/granted"))
+    log = granted
+    if storage.has_version(spark, f"{root}/reservation_log"):
+        log = spark.read.parquet(storage.current_version(spark, f"{root}/reservation_log")).unionByName(granted)
+    storage.write_version(G.reserved_lists(lists, granted), f"{root}/audit_lists")
+    return spark.read.parquet(storage.write_version(log, f"{root}/reservation_log"))
 
 
 def release_codes(spark: SparkSession, requests: DataFrame, root: str) -> DataFrame:
     """Apply undo requests to the current lists; write the restored lists and the remaining log as new versions."""
     lists = spark.read.parquet(storage.current_version(spark, f"{root}/audit_lists"))
-    log = spark.read.parquet(f"{root}/reservation_log")
+    log = spark.read.parquet(storage.current_version(spark, f"{root}/reservation_log"))
     restored, remaining = G.undo_reservations(lists, log, requests)
     storage.write_version(restored, f"{root}/audit_lists")
-    storage.write_version(remaining, f"{root}/reservation_log_after_undo")
+    storage.write_version(remaining, f"{root}/reservation_log")
     return spark.read.parquet(storage.current_version(spark, f"{root}/audit_lists"))
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 import uuid
 from datetime import date as _date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -113,6 +114,16 @@ def write_version(df: DataFrame, table_root: str, partition_by=None, options=Non
     return version
 
 
+def has_version(spark: SparkSession, table_root: str) -> bool:
+    """Whether a versioned table was ever written."""
+    try:
+        return not spark.read.parquet(f"{table_root}/current").isEmpty()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+
+
 def current_version(spark: SparkSession, table_root: str) -> str:
     """Path of the table version the pointer table names."""
     return spark.read.parquet(f"{table_root}/current").first()["path"]
@@ -135,6 +146,7 @@ def compact_for_lookup(df: DataFrame, table_root: str, date_col: str = "CDRtime"
     tasks; the trailing keys let range boundaries split a number held by a large share of rows, so a
     hot number never lands in a single file or task.
     """
-    laid_out = df.repartitionByRange(F.col(date_col), F.col("MSISDN"), F.col("IMSI"), F.col("mscid")) \
-        .sortWithinPartitions(date_col, "MSISDN", "IMSI")
+    # The order starts with the partition columns: a partitioned write sorts by them, and would drop any other order.
+    order = [*partition_by, date_col, "MSISDN", "IMSI"]
+    laid_out = df.repartitionByRange(*order, "mscid").sortWithinPartitions(*order)
     return write_version(laid_out, table_root, partition_by=list(partition_by), options=LOOKUP_INDEX_OPTIONS)

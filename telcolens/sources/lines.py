@@ -9,9 +9,17 @@ small per-chunk carry (one row per chunk) that is scanned per file.
 
 from __future__ import annotations
 
+import logging
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from telcolens import schemas
+
+logger = logging.getLogger(__name__)
+
 # Lines per chunk: a chunk is the largest group any single task has to sort.
 DEFAULT_CHUNK = 1 << 16
 
@@ -53,19 +61,36 @@ def number_within_file(df: DataFrame, file_col: str, pos_col: str, out: str,
     )
 
 
+def _readable(spark: SparkSession, paths) -> list[str]:
+    """Files under `paths` that can be read to their end; the others are logged."""
+    files = [r["path"] for r in spark.read.format("binaryFile").load(paths).select("path").collect()]
+    found = []
+    for path in files:
+        try:
+            spark.read.text(path).select(F.max(F.length("value"))).collect()
+            found.append(path)
+        except (Py4JJavaError, PySparkException) as error:
+            logger.warning("left out unreadable file %s: %s", path, str(error).splitlines()[0])
+    return found
+
+
 def read_text_lines(spark: SparkSession, paths, skip_unreadable: bool = False) -> DataFrame:
-    """Raw landing files as a line table. line_no orders lines within a file (not dense).
+    """Raw landing files as a line table. line_no orders lines within a file, from 1 (not dense).
 
     By default an unreadable file (for example a truncated gzip) fails the job, which is what a
-    subscriber load needs; porting loads pass `skip_unreadable=True` to leave such files out.
+    subscriber load needs; porting loads pass `skip_unreadable=True` to log such files and leave them
+    out whole.
 
     A line's position is (ordinal of its split within the file, row index inside the split), both
     taken at the scan before any shuffle, so file order survives however a file is split. Gzip files
     are read whole by one task each; that task only decompresses and tags lines, and the parsers'
     first shuffle on (file, chunk) spreads the rest.
     """
-    reader = spark.read.option("ignoreCorruptFiles", "true") if skip_unreadable else spark.read
-    raw = reader.text(paths).select(
+    if skip_unreadable:
+        paths = _readable(spark, paths)
+        if not paths:
+            return spark.createDataFrame([], schemas.LINES)
+    raw = spark.read.text(paths).select(
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_block_start").alias("_block"),
         # row index inside the split: the low 33 bits of the monotonically increasing id
@@ -76,6 +101,6 @@ def read_text_lines(spark: SparkSession, paths, skip_unreadable: bool = False) -
         "_split", F.dense_rank().over(Window.partitionBy("_path").orderBy("_block")) - 1)
     return raw.join(splits, ["_path", "_block"]).select(
         F.regexp_extract("_path", r"([^/]*)$", 1).alias("file_name"),
-        (F.col("_split").cast("long") * F.lit(1 << 33) + F.col("_row")).alias("line_no"),
+        (F.col("_split").cast("long") * F.lit(1 << 33) + F.col("_row") + 1).alias("line_no"),
         "line",
     )

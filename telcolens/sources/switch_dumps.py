@@ -29,11 +29,12 @@ def _hex_to_long(h: Column) -> Column:
 
 def extract_mml_groups(lines: DataFrame) -> DataFrame:
     """GT groups: source_file, gtgnm, opc (hex as number), last definition in the file wins."""
-    pat = r"""(?i)ADD SCCPGTG.*GTGNM="([^"]*)".*OPC="H'([0-9A-F]+)\""""
-    m = mml_lines(lines).where(F.col("line").rlike(pat)).select(
+    name, code = r"""(?i)GTGNM="([^"]*)\"""", r"""(?i)OPC="H'([0-9A-F]+)\""""
+    found = F.col("line").rlike("(?i)ADD SCCPGTG") & F.col("line").rlike(name) & F.col("line").rlike(code)
+    m = mml_lines(lines).where(found).select(
         "file_name", "line_no",
-        F.regexp_replace(F.regexp_extract("line", pat, 1), r"^\s+|\s+$", "").alias("gtgnm"),
-        _hex_to_long(F.regexp_extract("line", pat, 2)).alias("opc"),
+        F.regexp_replace(F.regexp_extract("line", name, 1), r"^\s+|\s+$", "").alias("gtgnm"),
+        _hex_to_long(F.regexp_extract("line", code, 1)).alias("opc"),
     )
     return m.groupBy(F.col("file_name").alias("source_file"), "gtgnm").agg(F.max_by("opc", "line_no").alias("opc"))
 
