@@ -2,7 +2,7 @@
 
 A line is the set of its words. Words are ordered from rare to frequent, and two lines can only reach the similarity if they
 share a word among the first few of each (prefix filter). Sizes (length filter), the positions of that word (positional
-filter) and a 64-bit parity sketch rule out most pairs within the join; the rest are compared word by word.
+filter) and a parity sketch, longer for long lines, rule out most pairs within the join; the rest are compared word by word.
 """
 
 from __future__ import annotations
@@ -18,6 +18,8 @@ from telcolens.llm.components import salted_join
 from telcolens.llm.expressions import let, words_of
 
 BUCKETS = 16_384
+LONG_LINE = 200  # distinct words from which a line carries a longer sketch
+LONG_PARTS = 8
 LARGE_GROUP = 1_000  # lines that share a prefix word; beyond this they are first compared with the earliest one only
 
 
@@ -62,9 +64,10 @@ def candidates(docs: DataFrame, ranks: Column, percent: int) -> DataFrame:
     size = F.size("words")
     prefix = F.slice("words", F.lit(1), size - F.ceil(size * percent / 100).cast("int") + 1)
     sketches = [parity_sketch(F.col("words"), half).alias(f"sketch_{half}") for half in (0, 1)]
-    place = F.struct("doc_id", "line_no", size.alias("n"), *sketches, prefix.alias("prefix"))
+    long = F.when(size >= LONG_LINE, wide_sketch(F.col("words"), LONG_PARTS)).alias("long_sketch")
+    place = F.struct("doc_id", "line_no", size.alias("n"), *sketches, long, prefix.alias("prefix"))
     firsts = sets.groupBy(F.xxhash64("words").alias("key"), F.xxhash64(F.lit(1), "words").alias("key_2")).agg(F.min(place).alias("at"))
-    at = F.struct(*[f"at.{c}" for c in ("doc_id", "line_no", "n", "sketch_0", "sketch_1")])
+    at = F.struct(*[f"at.{c}" for c in ("doc_id", "line_no", "n", "sketch_0", "sketch_1", "long_sketch")])
     shared = firsts.select(at.alias("at"), F.posexplode("at.prefix").alias("nth", "word")).where("word is not null")
     by_word = Window.partitionBy("word")  # every branch below reads the same columns and rows of it, so all share one shuffle
     shared = shared.withColumn("many", F.count("*").over(by_word) > LARGE_GROUP).withColumn("first", F.min("at").over(by_word))
@@ -88,16 +91,17 @@ def may_match(percent: int) -> Column:
     """Whether the sizes and sketches of lines a and b allow the similarity."""
     n, m = F.col("a.n"), F.col("b.n")
     differ = (n + m) * (100 - percent) / (100 + percent)
-    return (F.least(n, m) * 100 >= F.greatest(n, m) * percent) & (bits_apart() <= differ)
+    long = sum(F.bit_count(F.get("a.long_sketch", F.lit(k)).bitwiseXOR(F.get("b.long_sketch", F.lit(k)))) for k in range(LONG_PARTS))
+    return (F.least(n, m) * 100 >= F.greatest(n, m) * percent) & (bits_apart() <= differ) & F.coalesce(long <= differ, F.lit(True))
 
 
-def wide_sketch(words: Column) -> Column:
-    """A parity sketch of 16 times 64 bits, for lines that passed the short one."""
+def wide_sketch(words: Column, parts: int = 16) -> Column:
+    """A parity sketch of `parts` (a power of two) times 64 bits, for lines whose short one says too little."""
     def part(k: Column) -> Column:
-        own = F.filter(words, lambda w: F.shiftright(w, 6).bitwiseAND(F.lit(15)) == k)
+        own = F.filter(words, lambda w: F.shiftright(w, 6).bitwiseAND(F.lit(parts - 1)) == k)
         return F.aggregate(own, F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), w.bitwiseAND(F.lit(63)).cast("int"))))
 
-    return F.transform(F.sequence(F.lit(0), F.lit(15)), part)
+    return F.transform(F.sequence(F.lit(0), F.lit(parts - 1)), part)
 
 
 def confirm(pairs: DataFrame, words: DataFrame, percent: int) -> DataFrame:
