@@ -1,5 +1,6 @@
 """Line dedup, n-gram join, benchmark passages, and components against plain sequential versions."""
 
+import random
 import re
 from itertools import combinations
 
@@ -80,3 +81,16 @@ def test_benchmark_passages(spark, odd_docs, no_docs):
     cut = {r.doc_id: r.text for r in decontaminate.remove_passages(odd_docs, bench, whole_documents=False).collect()}
     assert cut[7] == "" and cut[10] == odd_docs.where("doc_id = 10").first().text and len(cut[1].split()) == 48
     assert decontaminate.mark_passages(no_docs, bench).count() == 0
+
+
+def test_long_lines_match_all_pairs(spark):
+    """Made-up lines of over 200 words from a small vocabulary: near copies beside unlike ones."""
+    chance = random.Random(3)
+    lines = []
+    for _ in range(12):
+        line = [f"w{i}" for i in chance.sample(range(1000), chance.choice((190, 230, 320)))]
+        lines += [line, [*line[:-12], *(f"x{i}" for i in range(12))], [*line[: len(line) * 3 // 4], *(f"y{i}" for i in range(40))]]
+    rows = [(i, " ".join(line)) for i, line in enumerate(lines)]
+    want = {b for a, b in combinations(range(len(lines)), 2) if 100 * len({*lines[a]} & {*lines[b]}) >= 80 * len({*lines[a]} | {*lines[b]})}
+    found = line_dedup.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id for r in found.collect()} == want and len(want) >= 12
