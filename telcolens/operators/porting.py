@@ -116,8 +116,12 @@ def porting_period_summary(porting: DataFrame, start: str = "2024-12-11", end: s
         values, ("ported_in", "ported_out", "net", "avg_in", "avg_out", "avg_net")))
 
 
-def porting_trend(porting: DataFrame, start: str = "2024-12-11", end: str = C.DEFAULT_AS_OF) -> DataFrame:
-    """Per competitor, direction and date present in range: count and change from the previous listed date."""
+def porting_trend(porting: DataFrame, start: str = "2024-12-11", end: str = C.DEFAULT_AS_OF,
+                  with_home: bool = False) -> DataFrame:
+    """Per competitor, direction and date present in range: count and change from the previous listed date.
+
+    `with_home` adds the home operator, whose counts are the sums over the competitors.
+    """
     names = [n for n, _, _ in C.COMPETITORS]
     per_day = (
         porting.where(F.col("Date").between(F.to_date(F.lit(start)), F.to_date(F.lit(end))))
@@ -126,6 +130,10 @@ def porting_trend(porting: DataFrame, start: str = "2024-12-11", end: str = C.DE
     rows = per_day.select("Date", explode_rows([
         {"operator": F.lit(n), "direction": F.lit(d), "count": F.col(f"{n}_{d}").cast("long")}
         for n in names for d in ("in", "out")
+    ] + [
+        {"operator": F.lit(C.HOME_NAME), "direction": F.lit(d),
+         "count": sum((F.col(f"{n}_{d}") for n in names), F.lit(0)).cast("long")}
+        for d in ("in", "out") if with_home
     ]))
     w = Window.partitionBy("operator", "direction").orderBy("Date")
     return rows.select(

@@ -132,6 +132,29 @@ def network_distribution(snap: DataFrame) -> DataFrame:
     return class_distribution(snap, S.network_class(), "network")
 
 
+def network_migration(snap: DataFrame) -> DataFrame:
+    """Numbers per network class on a snapshot date and on the one before it, for every date but the first.
+
+    A number has its best class of the date: 'Other' if no row has one, 'Absent' if it has no row. Each number's row of a
+    date counts as the later side of that date and as the earlier side of the next, so no date is joined with another.
+    """
+    classes = F.array(*[F.lit(c) for c in ("5G", "4G VoLTE", "4G", "2G/3G", "Other")])
+    place = F.array_position(classes, F.coalesce(S.network_class(), F.lit("Other"))).cast("int")
+    best = _subscriber_rows(snap).where(F.col(DATE).isNotNull()).groupBy(DATE, "MSISDN").agg(F.min(place).alias("place"))
+    in_order = Window.orderBy(DATE)
+    dates = snap.select(DATE).where(F.col(DATE).isNotNull()).distinct().select(
+        DATE, F.lag(DATE).over(in_order).alias("before"), F.lead(DATE).over(in_order).alias("after"))
+    own, none = F.element_at(classes, F.col("place")), F.lit(None).cast("string")
+    later = F.struct(F.col(DATE).alias(DATE), F.col("before").alias("previous_date"), none.alias("old"), own.alias("new"))
+    earlier = F.struct(F.col("after").alias(DATE), F.col(DATE).alias("previous_date"), own.alias("old"), none.alias("new"))
+    sides = best.join(dates, DATE).select("MSISDN", F.explode(F.array(later, earlier)).alias("side")).select("MSISDN", "side.*")
+    moves = sides.where(F.col(DATE).isNotNull() & F.col("previous_date").isNotNull()).groupBy(
+        DATE, "previous_date", "MSISDN").agg(
+        F.coalesce(F.max("old"), F.lit("Absent")).alias("from_network"),
+        F.coalesce(F.max("new"), F.lit("Absent")).alias("to_network"))
+    return moves.groupBy(DATE, "previous_date", "from_network", "to_network").agg(F.count(F.lit(1)).alias("subscribers"))
+
+
 def vowifi_distribution(snap: DataFrame) -> DataFrame:
     """Numbers per VoWiFi access class per date, with shares."""
     return class_distribution(snap, S.vowifi_access_class(), "access")

@@ -43,6 +43,11 @@ def porting_trend(spark: SparkSession, folder: str) -> DataFrame:
     return P.porting_trend(porting(spark, folder))
 
 
+def porting_home_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily porting counts of the home operator and of each competitor, with changes."""
+    return P.porting_trend(porting(spark, folder), with_home=True)
+
+
 def porting_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Whole-lake porting totals as metric rows."""
     return P.porting_totals(porting(spark, folder))

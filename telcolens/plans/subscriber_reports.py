@@ -25,6 +25,11 @@ def network_distribution(spark: SparkSession, folder: str) -> DataFrame:
     return subscribers.network_distribution(snapshot(spark, folder))
 
 
+def network_migration(spark: SparkSession, folder: str) -> DataFrame:
+    """Numbers that stay in, join, leave or change their network class between snapshots."""
+    return subscribers.network_migration(snapshot(spark, folder))
+
+
 def vowifi_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """Daily VoWiFi access mix with shares."""
     return subscribers.vowifi_distribution(snapshot(spark, folder))
