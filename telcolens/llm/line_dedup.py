@@ -137,12 +137,13 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     words = words.dropDuplicates(["doc_id", "line_no"]).select(F.struct("doc_id", "line_no").alias("place"), "words")
     words = stored(words.withColumn("sketch", wide_sketch(F.col("words"))), "line-words")
 
-    nearest = found.groupBy("b").agg(F.min(F.struct("apart", "a")).alias("near")).select("near.a", "b")
+    possible = found.where(may_match(percent))
+    nearest = possible.groupBy("b").agg(F.min(F.struct("apart", "a")).alias("near")).select("near.a", "b")
     later = stored(confirm(nearest, words, percent).select("b"), "later-lines")
     others = found.join(later, "b", "left_anti")
     members = found.where("large").select("word", F.col("b").alias("a"))
     within = others.where("large").select("word", "b").join(members, "word").where((F.col("a") < F.col("b")) & may_match(percent))
-    rest = others.where("not large").select("a", "b").union(within.select("a", "b")).distinct()
+    rest = possible.join(later, "b", "left_anti").select("a", "b").union(within.select("a", "b")).distinct()
     later = later.union(confirm(rest, words, percent).select("b")).distinct()
 
     hashes = F.sort_array(F.array_distinct(F.transform(words_of(F.col("line")), lambda w: F.xxhash64(w))))

@@ -69,6 +69,17 @@ def test_large_groups_lose_no_match(spark, monkeypatch):
     assert {r.doc_id for r in found.collect()} == {1, 2, 3, 4, 5}
 
 
+def test_lines_of_two_large_groups(spark, monkeypatch):
+    """The copy in document 3 shares `apple` with document 1 and the other rare words with document 2, its only match."""
+    monkeypatch.setattr(line_dedup, "LARGE_GROUP", 2)
+    often = [f"often{i}" for i in range(7)]
+    lines = [["apple", *often[:4]], ["birch", "cedar", *often], ["apple", "birch", "cedar", *often]]
+    lines += [[rare, often[i]] for rare in ("apple", "birch", "cedar") for i in range(3)] + [[w] * 20 for w in often]
+    rows = [(i, " ".join(words)) for i, words in enumerate(lines, 1)]
+    found = line_dedup.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.lines for r in found.collect()} == {3: [0]}
+
+
 def test_benchmark_passages(spark, odd_docs, no_docs):
     long = odd_docs.where("doc_id = 1").first().text
     items = [(7, " ".join(long.split()[20:32]).upper()), (8, "ONE, two!"), (9, None), (10, " . "), (11, "never there")]
