@@ -54,31 +54,32 @@ MENTIONS = (
     "The license fee rose in the second version of the contract.", "This work is under the free public road.",
 )
 UNKNOWN = "unknown"
-BINS = 8_192
 WORDS = "[^\\p{L}\\p{N}]+"
+REACH = 40  # words; a third more than the longest notice above, for words put in between
 
 
-def gram_bins(text: Column) -> Column:
-    """Distinct bins of a text's words and word pairs, in lower case."""
-    def bins(words: Column) -> Column:
-        pairs = F.transform(F.slice(words, F.lit(2), F.greatest(F.size(words) - 1, F.lit(0))), lambda w, i: F.xxhash64(F.get(words, i), w))
-        codes = F.concat(F.transform(words, lambda w: F.xxhash64(w)), pairs)
-        return F.array_distinct(F.transform(codes, lambda h: F.pmod(h, F.lit(BINS)).cast("int")))
+def word_codes(text: Column) -> Column:
+    """Hashes of a text's words in lower case, in their order."""
+    return F.transform(F.array_remove(F.split(F.lower(text), WORDS), ""), lambda w: F.xxhash64(w))
 
-    return let(F.filter(F.split(F.lower(text), WORDS), lambda w: w != ""), bins)
 
+def grams(codes: Column) -> Column:
+    """Hashes of single words and of word pairs."""
+    pairs = lambda words: F.transform(F.slice(words, F.lit(2), F.greatest(F.size(words) - 1, F.lit(0))), lambda w, i: F.xxhash64(F.get(words, i), w))
+    return let(codes, lambda words: F.concat(words, pairs(words)))
 
-def bins_of_texts(spark, texts: list[str]) -> list[list[int]]:
-    """The bins of a few texts, by the same expression that scores documents."""
+
+def grams_of_texts(spark, texts: list[str]) -> list[list[int]]:
+    """The distinct n-grams of a few texts, by the same expression that scores documents."""
     rows = spark.range(1).select(F.posexplode(F.split(F.lit("\n".join(texts)), "\n")).alias("i", "text"))
-    return [r["bins"] for r in rows.select("i", gram_bins(F.col("text")).alias("bins")).orderBy("i").collect()]
+    return [r["grams"] for r in rows.select("i", F.array_distinct(grams(word_codes(F.col("text")))).alias("grams")).orderBy("i").collect()]
 
 
 class LicenseModel:
-    """Classes (families, then unknown), weights (bins x classes), biases, and each notice's bins by family."""
+    """Classes (families, then unknown), n-grams of the notices, their weights (n-grams x classes), biases, and each notice's n-grams by family."""
 
-    def __init__(self, classes: list[str], weights: np.ndarray, bias: np.ndarray, templates: dict[str, list[list[int]]]):
-        self.classes, self.weights, self.bias, self.templates = classes, weights, bias, templates
+    def __init__(self, classes: list[str], known: list[int], weights: np.ndarray, bias: np.ndarray, templates: dict[str, list[list[int]]]):
+        self.classes, self.known, self.weights, self.bias, self.templates = classes, known, weights, bias, templates
 
 
 def fit(docs: DataFrame, documents: int = 500, false_share: float = 0.001, steps: int = 300) -> LicenseModel:
@@ -90,7 +91,11 @@ def fit(docs: DataFrame, documents: int = 500, false_share: float = 0.001, steps
     chance = random.Random(5)
     plain = at_most(docs.select("doc_id", "text").where("text is not null"), "doc_id", documents).select(F.explode(F.split("text", "\n")).alias("text"))
     plain = plain.where(~F.col("text").rlike("(?i)licen[sc]e|copyright|permission") & (F.length("text") > 20))
-    other = [r["bins"] for r in plain.select(gram_bins(F.col("text")).alias("bins")).limit(4_000).collect()]
+    templates = {f: grams_of_texts(docs.sparkSession, list(NOTICES[f])) for f in NOTICES}
+    columns = sorted({g for found in templates.values() for notice in found for g in notice})
+    place = {g: i for i, g in enumerate(columns)}
+    known = F.array_intersect(grams(word_codes(F.col("text"))), number_table(columns, "bigint"))
+    other = [r["known"] for r in plain.select(known.alias("known")).limit(4_000).collect()]
     classes = [*NOTICES, UNKNOWN]
     texts, labels = [], []
     for k, family in enumerate(NOTICES):
@@ -98,19 +103,16 @@ def fit(docs: DataFrame, documents: int = 500, false_share: float = 0.001, steps
             for share in (0, *[0.12] * 24):
                 texts.append(" ".join(w for w in notice.split() if chance.random() >= share))
                 labels.append(k)
-    varied = bins_of_texts(docs.sparkSession, [*texts, *MENTIONS])
+    varied = grams_of_texts(docs.sparkSession, [*texts, *MENTIONS])
     cut = len(other) // 2
     padded = [[*b, *chance.choice(other)] if other and i % 3 == 1 else b for i, b in enumerate(varied[: len(texts)])]
     rows = [*padded, *varied[len(texts) :] * 10, *other[:cut]]
     labels += [len(NOTICES)] * (len(rows) - len(labels))
-    templates = {f: bins_of_texts(docs.sparkSession, list(NOTICES[f])) for f in NOTICES}
-    columns = sorted({b for found in templates.values() for bins in found for b in bins})
-    place = {b: i for i, b in enumerate(columns)}
 
     def matrix(sets: list[list[int]]) -> np.ndarray:
         out = np.zeros((len(sets), len(columns)))
-        for i, bins in enumerate(sets):
-            out[i, [place[b] for b in bins if b in place]] = 1
+        for i, found in enumerate(sets):
+            out[i, [place[g] for g in found if g in place]] = 1
         return out
 
     x, y = matrix(rows), np.eye(len(classes))[labels]
@@ -125,43 +127,78 @@ def fit(docs: DataFrame, documents: int = 500, false_share: float = 0.001, steps
     if other[cut:]:
         logits = matrix(other[cut:]) @ w + bias
         bias[-1] += max(0.0, float(np.quantile(logits[:, :-1].max(axis=1) - logits[:, -1], 1 - false_share)))
-    weights = np.zeros((BINS, len(classes)))
-    weights[columns] = w
-    return LicenseModel(classes, weights, bias, templates)
+    return LicenseModel(classes, columns, w, bias, templates)
 
 
 def find_notices(docs: DataFrame, model: LicenseModel, least_share: float = 0.6) -> DataFrame:
     """Licence notices of all documents: doc_id, paragraph (line number from 0), family, probability, template_share.
 
-    A paragraph is a line. It counts if a family is likelier than unknown and the paragraph has at least `least_share` of the
-    n-grams of one of that family's notices. Null, empty and blank texts have no notices.
+    A line holds a notice if a family is likelier than unknown and the line has at least `least_share` of the n-grams of one
+    of that family's notices. Long lines are read in overlapping parts, so that words scattered
+    over them do not add up. Lines without a notice of their own are also read together with the words that follow them; a notice
+    wrapped over several lines is reported once, at the line it starts in. Null, empty and blank texts have no notices.
     """
-    weighted = number_table((np.abs(model.weights).max(axis=1) > 0).astype(int), "int")
+    known = number_table(model.known, "bigint")
     tables = [number_table(model.weights[:, k]) for k in range(len(model.classes))]
     families = F.array(*[F.lit(f) for f in model.classes[:-1]])
+    notices = {f: [number_table(g, "bigint") for g in model.templates[f]] for f in model.classes[:-1]}
 
-    def logits(bins: Column) -> Column:
-        own = lambda k: F.aggregate(bins, F.lit(float(model.bias[k])), lambda total, b: total + F.get(tables[k], b))
-        return F.array(*[own(k) for k in range(len(model.classes))])
-
-    def share(bins: Column, notice: list[int]) -> Column:
-        return F.size(F.array_intersect(bins, F.array(*[F.lit(b) for b in notice]))) / len(notice)
+    def best_share(found: Column, family: str) -> Column:
+        return F.greatest(F.lit(0.0), *[F.size(F.array_intersect(found, own)) / F.size(own) for own in notices[family]])
 
-    def verdict(bins: Column) -> Column:
-        """The likeliest family with its probability and template share; null for unknown."""
-        shares = lambda: F.array(*[F.greatest(F.lit(0.0), *[share(bins, b) for b in model.templates[f]]) for f in model.classes[:-1]])
+    def verdict(found: Column) -> Column:
+        """The likeliest family of some known n-grams with its probability and template share; null for unknown or a low share."""
+        places = F.transform(found, lambda g: F.array_position(known, g).cast("int") - 1)
+        own = lambda at, k: F.aggregate(at, F.lit(float(model.bias[k])), lambda total, i: total + F.get(tables[k], i))
 
         def choose(values: Column) -> Column:
             top = F.array_max(values)
             best = F.array_position(values, top).cast("int") - 1
             total = F.aggregate(values, F.lit(0.0), lambda acc, x: acc + F.exp(x - top))
-            found = F.struct(F.get(families, best).alias("family"), (1 / total).alias("probability"), F.get(shares(), best).alias("template_share"))
-            return F.when(best < len(model.classes) - 1, found)
-
-        return let(logits(bins), choose)
-
-    known = F.filter(gram_bins(F.col("line")), lambda b: F.get(weighted, b) == 1)
-    lines = docs.select("doc_id", F.posexplode_outer(F.split("text", "\n")).alias("paragraph", "line"))
-    # The verdict comes out of a generator, so that filters on it do not compute it again.
-    found = lines.select("doc_id", "paragraph", F.explode_outer(F.array(let(known, verdict))).alias("found"))
-    return found.where(F.col("found.template_share") >= least_share).select("doc_id", "paragraph", "found.*")
+            share = F.get(F.array(*[best_share(found, f) for f in notices]), best)
+            return F.when(best < len(notices), F.struct(share.alias("template_share"), (1 / total).alias("probability"), F.get(families, best).alias("family")))
+
+        likeliest = let(let(places, lambda at: F.array(*[own(at, k) for k in range(len(model.classes))])), choose)
+        possible = F.greatest(*[best_share(found, f) for f in notices]) >= least_share
+        return F.when(possible, let(likeliest, lambda v: F.when(v.template_share >= least_share, v)))
+
+    def judged(words: Column) -> Column:
+        return let(F.array_intersect(grams(words), known), verdict)
+
+    def of_line(words: Column) -> Column:
+        """The best verdict of each family on a line, from parts that overlap by the length of a notice."""
+        starts = F.sequence(F.lit(0), F.greatest(F.size(words) - REACH - 1, F.lit(0)), F.lit(REACH))
+        found = F.array_compact(F.transform(starts, lambda at: judged(F.slice(words, at + 1, F.lit(2 * REACH)))))
+        best = lambda all_found: F.transform(F.array_distinct(F.transform(all_found, lambda v: v.family)), lambda f: F.array_max(F.filter(all_found, lambda v: v.family == f)))
+        return let(found, best)
+
+    def across(lines: Column) -> Column:
+        """The verdict on the end of each line with the words after it; null where these are no notice."""
+        heads = F.transform(lines, lambda x: F.slice(x.words, F.lit(1), F.lit(REACH)))
+
+        def joined(starts: Column) -> Column:
+            end = lambda words: F.slice(words, F.greatest(F.size(words) - REACH, F.lit(0)) + 1, F.lit(REACH))
+            after = lambda i: F.slice(F.flatten(F.slice(starts, i + 2, F.lit(REACH))), F.lit(1), F.lit(REACH))
+            return F.transform(lines, lambda x, i: F.struct(x.paragraph.alias("paragraph"), judged(F.concat(end(x.words), after(i))).alias("found")))
+
+        return let(heads, joined)
+
+    def starts_here(rows: Column) -> Column:
+        """Of neighbouring lines that see the same notice, the last one that sees most of it."""
+        share = lambda x, near: F.when(near.found.family == x.found.family, near.found.template_share)
+        best = lambda x, i: F.coalesce(x.found.template_share > share(x, F.get(rows, i + 1)), F.lit(True)) & F.coalesce(
+            x.found.template_share >= share(x, F.get(rows, i - 1)), F.lit(True)
+        )
+        return F.filter(rows, lambda x, i: x.found.isNotNull() & best(x, i))
+
+    # A notice in any part of a text has its n-grams in the whole text, so most texts need no closer look.
+    whole = let(F.array_intersect(grams(word_codes(F.col("text"))), known), lambda found: F.greatest(*[best_share(found, f) for f in notices]))
+    lines = F.transform(F.split("text", "\n"), lambda line, i: F.struct(i.alias("paragraph"), word_codes(line).alias("words")))
+    # Each step comes out of a generator, so that later steps do not compute it again.
+    once = lambda rows, value, name: rows.select("doc_id", F.explode(F.array(value)).alias(name))
+    read = once(docs.where(whole >= least_share), F.filter(lines, lambda x: F.size(x.words) > 0), "lines")
+    read = once(read, F.transform("lines", lambda x: F.struct(x.paragraph.alias("paragraph"), x.words.alias("words"), of_line(x.words).alias("found"))), "lines")
+    single = F.flatten(F.transform("lines", lambda x: F.transform(x.found, lambda v: F.struct(x.paragraph.alias("paragraph"), v.alias("found")))))
+    wrapped = let(let(F.filter("lines", lambda x: F.size(x.found) == 0), across), starts_here)
+    found = read.select("doc_id", F.explode(F.concat(single, wrapped)).alias("at"))
+    return found.select("doc_id", "at.paragraph", *[f"at.found.{c}" for c in ("family", "probability", "template_share")])

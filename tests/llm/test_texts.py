@@ -117,3 +117,33 @@ def test_license_notices(data, spark, odd_docs, no_docs):
     found = license_scan.find_notices(spark.createDataFrame(rows, "doc_id long, text string"), model)
     assert {(r.doc_id, r.paragraph, r.family) for r in found.collect()} == {(1, 1, "MIT"), (4, 0, "CC-BY-NC")}
     assert license_scan.find_notices(odd_docs, model).count() == license_scan.find_notices(no_docs, model).count() == 0
+
+
+def test_license_notices_over_several_lines(data, spark):
+    """Usual licence headers as they are wrapped in source files, and one at the end of a long made-up line."""
+    mit = """MIT License
+
+Copyright (c) 2020 Some Name
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:"""
+    bsd = """Copyright (c) 2020, Some Name
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer."""
+    gpl = """/*
+ * This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation, either version 3 of the License, or
+ * (at your option) any later version.
+ */"""
+    rows = [(1, mit), (2, bsd), (3, gpl), (4, f"{prose(1, 300)} {' '.join(mit.split()[7:60])}")]
+    found = license_scan.find_notices(spark.createDataFrame(rows, "doc_id long, text string"), license_scan.fit(data[0]))
+    assert sorted((r.doc_id, r.paragraph, r.family) for r in found.collect()) == [(1, 4, "MIT"), (2, 2, "BSD"), (3, 1, "GPL"), (4, 0, "MIT")]
