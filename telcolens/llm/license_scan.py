@@ -134,8 +134,8 @@ def find_notices(docs: DataFrame, model: LicenseModel, least_share: float = 0.6)
     """Licence notices of all documents: doc_id, paragraph (line number from 0), family, probability, template_share.
 
     A line holds a notice if a family is likelier than unknown and the line has at least `least_share` of the n-grams of one
-    of that family's notices. Long lines are read in overlapping parts, so that words scattered
-    over them do not add up. Lines without a notice of their own are also read together with the words that follow them; a notice
+    of that family's notices. Long lines are read in overlapping parts, and the n-grams must stand close together, so scattered
+    words do not add up. Lines without a notice of their own are also read together with the words that follow them; a notice
     wrapped over several lines is reported once, at the line it starts in. Null, empty and blank texts have no notices.
     """
     known = number_table(model.known, "bigint")
@@ -162,8 +162,19 @@ def find_notices(docs: DataFrame, model: LicenseModel, least_share: float = 0.6)
         possible = F.greatest(*[best_share(found, f) for f in notices]) >= least_share
         return F.when(possible, let(likeliest, lambda v: F.when(v.template_share >= least_share, v)))
 
+    def dense_share(words: Column, notice: list[int]) -> Column:
+        """Largest share of a notice within any run of words half as long again as the notice."""
+        span, own = len(notice) * 3 // 4, number_table(notice, "bigint")  # n words have about 2n n-grams
+        starts = F.sequence(F.lit(0), F.greatest(F.size(words) - span, F.lit(0)))
+        return F.array_max(F.transform(starts, lambda at: F.size(F.array_intersect(grams(F.slice(words, at + 1, F.lit(span))), own)))) / len(notice)
+
     def judged(words: Column) -> Column:
-        return let(F.array_intersect(grams(words), known), verdict)
+        """The verdict on some words, with the share that stands close together."""
+        def dense(all_words: Column, v: Column) -> Column:
+            share = F.coalesce(*[F.when(v.family == f, F.greatest(F.lit(0.0), *[dense_share(all_words, g) for g in model.templates[f]])) for f in notices])
+            return let(share, lambda x: F.when(x >= least_share, F.struct(x.alias("template_share"), v.probability.alias("probability"), v.family.alias("family"))))
+
+        return let(words, lambda w: let(let(F.array_intersect(grams(w), known), verdict), lambda v: F.when(v.isNotNull(), dense(w, v))))
 
     def of_line(words: Column) -> Column:
         """The best verdict of each family on a line, from parts that overlap by the length of a notice."""

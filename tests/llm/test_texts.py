@@ -147,3 +147,11 @@ modification, are permitted provided that the following conditions are met:
     rows = [(1, mit), (2, bsd), (3, gpl), (4, f"{prose(1, 300)} {' '.join(mit.split()[7:60])}")]
     found = license_scan.find_notices(spark.createDataFrame(rows, "doc_id long, text string"), license_scan.fit(data[0]))
     assert sorted((r.doc_id, r.paragraph, r.family) for r in found.collect()) == [(1, 4, "MIT"), (2, 2, "BSD"), (3, 1, "GPL"), (4, 0, "MIT")]
+
+
+def test_scattered_words_are_no_license_notice(data, spark):
+    """A long made-up line with every word of the known notices, far apart."""
+    notices = " ".join(n for family in license_scan.NOTICES.values() for n in family).split()
+    scattered = " ".join(f"{w} {prose(i, 12)}" for i, w in enumerate(notices))
+    docs = spark.createDataFrame([(1, scattered)], "doc_id long, text string")
+    assert license_scan.find_notices(docs, license_scan.fit(data[0])).count() == 0
