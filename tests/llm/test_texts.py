@@ -85,6 +85,11 @@ def test_base_counts(odd_docs, no_docs, spark):
     assert target_likeness.judge(no_docs, target_likeness.fit_ratios(no_docs, no_docs)).count() == 0
 
 
+def test_every_trusted_document_counts(spark):
+    docs = spark.range(25_000).select(F.col("id").alias("doc_id"), F.lit("one two").alias("text"))
+    assert set(target_likeness.fit_ratios(docs, docs)) == {0.0}  # all are trusted, so no n-gram tells them apart
+
+
 @pytest.fixture(scope="module")
 def data(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
