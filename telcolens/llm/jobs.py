@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telcolens.llm import (
-    decontaminate, jaccard_join, language_id, license_scan, line_dedup, piece_bpe, quality_gam, sharding, target_likeness, warc,
+    decontaminate, jaccard_join, language_id, license_scan, line_dedup, mixing, piece_bpe, quality_gam, sharding, target_likeness, warc,
 )
 from telcolens.llm.common import is_held_out
 
@@ -91,3 +91,8 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents")
     found = language_id.identify(docs.select("doc_id", "text"), language_id.fit(docs))
     return found.select("doc_id", is_held_out("doc_id").alias("held_out"), "lang_pred", "score")
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that a mix of all sources takes from every document."""
+    return mixing.mix(table(spark, folder, "documents")).select("doc_id", "size", "source_size", "target", "taken")
