@@ -76,19 +76,28 @@ def refresh_serving(spark: SparkSession, lake: DataFrame, serving_path: str, dat
         serving_path)
 
 
-def load_porting_gaps(spark: SparkSession, lines: DataFrame, porting_lake: DataFrame, details_path: str,
-                      counts_path: str, run_date: str = C.DEFAULT_RUN_DATE) -> DataFrame:
-    """Load every pending porting date: detail rows and per-date counts, each partitioned by Date."""
-    details = porting_load.pending_porting_details(lines, porting_lake, run_date).withColumn(
-        "processing_time", F.current_timestamp())
+def store_porting(spark: SparkSession, details: DataFrame, dates, details_path: str, counts_path: str) -> DataFrame:
+    """Store new detail rows and count those dates, each table partitioned by Date; other dates are neither read nor written.
+
+    Returns the whole detail table.
+    """
+    details = details.withColumn("processing_time", F.current_timestamp())
     details.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("Date").parquet(
         details_path)
     stored = spark.read.schema(details.schema).parquet(details_path)  # without any pending date there are no files yet
-    porting.porting_counts(stored).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy("Date").parquet(counts_path)
+    porting.porting_counts(stored.where(F.col("Date").isin(list(dates)))).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic").partitionBy("Date").parquet(counts_path)
     return stored
 
 
+def load_porting_gaps(spark: SparkSession, lines: DataFrame, porting_lake: DataFrame, details_path: str,
+                      counts_path: str, run_date: str = C.DEFAULT_RUN_DATE) -> DataFrame:
+    """Load every pending porting date: detail rows and per-date counts."""
+    pending = [r["file_date"] for r in porting_load.pending_porting_dates(lines, porting_lake, run_date).collect()]
+    details = porting_load.pending_porting_details(lines, porting_lake, run_date)
+    return store_porting(spark, details, pending, details_path, counts_path)
+
+
 def enum_audit(spark: SparkSession, dump_lines: DataFrame, snap: DataFrame, root: str) -> DataFrame:
     """ENUM audit run: replace the ENUM lake with this run, store status, counts and the VoLTE summary."""
     if dump_lines.join(enum_tsv.chosen_dumps(dump_lines).select("file_name"), "file_name", "left_semi").isEmpty():
@@ -270,21 +279,11 @@ def write_daily_reports(spark: SparkSession, snap: DataFrame, report_log_path: s
     return due
 
 
-def run_daily(spark: SparkSession, lines: DataFrame, root: str, run_date: str = C.DEFAULT_RUN_DATE,
-              as_of: str | None = None) -> DataFrame:
-    """The daily job over one landing run: load subscribers and porting, refresh the serving table,
-    write due reports, expire old dates and return the lake/serving sync check.
-
-    `root` holds the maintained tables: subscriber_lake, serving, porting_details, porting_counts,
-    reports/ and report_log.
-    """
-    as_of = as_of or run_date
+def finish_day(spark: SparkSession, root: str, dates: list[str], as_of: str) -> None:
+    """What follows a load: refresh the loaded dates in the serving table, write due reports, expire old dates."""
     lake = f"{root}/subscriber_lake"
-    load_subscriber_day(spark, lines, lake, run_date)
-    porting_lake = spark.read.parquet(f"{root}/porting_details")
-    load_porting_gaps(spark, lines, porting_lake, f"{root}/porting_details", f"{root}/porting_counts", run_date)
     lake_df = read_lake(spark, lake)
-    refresh_serving(spark, lake_df, f"{root}/serving", [run_date])
+    refresh_serving(spark, lake_df, f"{root}/serving", dates)
     write_daily_reports(spark, lake_df, f"{root}/report_log", f"{root}/reports", as_of)
     expired = [r["date"] for r in catalog.retention_plan(
         {"subscriber_snapshot": (lake_df, "CDRtime")}, as_of).where(~F.col("kept")).collect()]
@@ -293,11 +292,27 @@ def run_daily(spark: SparkSession, lines: DataFrame, root: str, run_date: str =
         serving = f"{root}/serving"
         storage.clear_dates(spark, serving, spark.read.parquet(serving).schema, expired, partition_cols=("CDRtime",))
     for table in ("porting_details", "porting_counts"):
-        stored = spark.read.parquet(f"{root}/{table}")
+        stored = storage.read_if_there(spark, f"{root}/{table}", "Date date")
         plan = catalog.retention_plan({"porting_records": (stored, "Date")}, as_of)
         old = [r["date"] for r in plan.where(~F.col("kept")).collect()]
         if old:
             storage.clear_dates(spark, f"{root}/{table}", stored.schema, old, partition_cols=("Date",))
+
+
+def run_daily(spark: SparkSession, lines: DataFrame, root: str, run_date: str = C.DEFAULT_RUN_DATE,
+              as_of: str | None = None) -> DataFrame:
+    """The daily job over one landing run: load subscribers and porting, refresh the serving table,
+    write due reports, expire old dates and return the lake/serving sync check.
+
+    `root` holds the maintained tables: subscriber_lake, serving, porting_details, porting_counts,
+    reports/ and report_log.
+    """
+    as_of = as_of or run_date
+    lake = f"{root}/subscriber_lake"
+    load_subscriber_day(spark, lines, lake, run_date)
+    porting_lake = spark.read.parquet(f"{root}/porting_details")
+    load_porting_gaps(spark, lines, porting_lake, f"{root}/porting_details", f"{root}/porting_counts", run_date)
+    finish_day(spark, root, [run_date], as_of)
     return catalog.sync_check(read_lake(spark, lake), spark.read.parquet(f"{root}/serving"))
 
 

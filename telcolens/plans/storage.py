@@ -114,14 +114,19 @@ def write_version(df: DataFrame, table_root: str, partition_by=None, options=Non
     return version
 
 
-def has_version(spark: SparkSession, table_root: str) -> bool:
-    """Whether a versioned table was ever written."""
+def read_if_there(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A stored table, or an empty one of the given schema if it was never written."""
     try:
-        return not spark.read.parquet(f"{table_root}/current").isEmpty()
+        return spark.read.parquet(path)
     except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise
-        return False
+        return spark.createDataFrame([], schema)
+
+
+def has_version(spark: SparkSession, table_root: str) -> bool:
+    """Whether a versioned table was ever written."""
+    return not read_if_there(spark, f"{table_root}/current", "path string").isEmpty()
 
 
 def current_version(spark: SparkSession, table_root: str) -> str:

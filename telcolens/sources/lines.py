@@ -11,12 +11,11 @@ from __future__ import annotations
 
 import logging
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from telcolens import schemas
+from telcolens.sources.landing import files_in, unsound_files
 
 logger = logging.getLogger(__name__)
 
@@ -62,16 +61,12 @@ def number_within_file(df: DataFrame, file_col: str, pos_col: str, out: str,
 
 
 def _readable(spark: SparkSession, paths) -> list[str]:
-    """Files under `paths` that can be read to their end; the others are logged."""
-    files = [r["path"] for r in spark.read.format("binaryFile").load(paths).select("path").collect()]
-    found = []
-    for path in files:
-        try:
-            spark.read.text(path).select(F.max(F.length("value"))).collect()
-            found.append(path)
-        except (Py4JJavaError, PySparkException) as error:
-            logger.warning("left out unreadable file %s: %s", path, str(error).splitlines()[0])
-    return found
+    """Files under `paths` without damaged compressed ones, which are logged. Any other fault still fails the job."""
+    files = files_in(spark, paths)
+    broken = {r["path"] for r in unsound_files(files).collect()}
+    for path in sorted(broken):
+        logger.warning("left out unreadable file %s", path)
+    return [r["path"] for r in files.select("path").collect() if r["path"] not in broken]
 
 
 def read_text_lines(spark: SparkSession, paths, skip_unreadable: bool = False) -> DataFrame:

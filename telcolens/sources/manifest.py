@@ -23,21 +23,25 @@ def is_porting_name(name: Column) -> Column:
     return u.startswith("MNP_") | u.startswith("MNP.")
 
 
-def export_manifest(lines: DataFrame, run_date: str = C.DEFAULT_RUN_DATE) -> DataFrame:
-    """One row per LDIF file (.ldif / .ldif.gz) of the line table."""
-    ldif = lines.where(F.col("file_name").endswith(".ldif") | F.col("file_name").endswith(".ldif.gz"))
-    sized = ldif.groupBy("file_name").agg(F.sum(F.octet_length("line") + 1).cast("long").alias("bytes"))
-    name = base_name(F.col("file_name"))
+def export_columns(files: DataFrame, path: str, run_date: Column) -> DataFrame:
+    """The LDIF files (.ldif / .ldif.gz) of a table with `bytes`, with kind, file_date and usable: whether the run of `run_date` loads them."""
+    name = base_name(F.col(path))
     porting = is_porting_name(name)
     dated = first_date_in_name(name)
-    d = F.to_date(F.lit(run_date))
-    file_date = F.when(porting, dated).otherwise(F.coalesce(dated, d))
     usable = F.when(
         porting,
         F.upper(name).startswith("MNP_") & dated.isNotNull() & (F.col("bytes") >= 100),
-    ).otherwise(name.contains(run_date.replace("-", "")))
-    return sized.select(
-        F.col("file_name").alias("path"),
-        F.when(porting, "porting").otherwise("subscriber").alias("kind"),
-        file_date.alias("file_date"), "bytes", F.coalesce(usable, F.lit(False)).alias("usable"),
-    )
+    ).otherwise(name.contains(F.date_format(run_date, "yyyyMMdd")))
+    return files.where(F.col(path).endswith(".ldif") | F.col(path).endswith(".ldif.gz")).withColumns({
+        "kind": F.when(porting, "porting").otherwise("subscriber"),
+        "file_date": F.when(porting, dated).otherwise(F.coalesce(dated, run_date)),
+        "usable": F.coalesce(usable, F.lit(False)),
+    })
+
+
+def export_manifest(lines: DataFrame, run_date: str = C.DEFAULT_RUN_DATE) -> DataFrame:
+    """One row per LDIF file of the line table."""
+    ldif = lines.where(F.col("file_name").endswith(".ldif") | F.col("file_name").endswith(".ldif.gz"))
+    sized = ldif.groupBy("file_name").agg(F.sum(F.octet_length("line") + 1).cast("long").alias("bytes"))
+    return export_columns(sized, "file_name", F.to_date(F.lit(run_date))).select(
+        F.col("file_name").alias("path"), "kind", "file_date", "bytes", "usable")
