@@ -20,24 +20,18 @@ WITH g AS (
     WHERE starts_with(file_name, 'mml_') AND regexp_matches(line, '(?i)ADD SCCPGTG.*GTGNM="([^"]*)".*OPC="H''([0-9A-F]+)"')
     GROUP BY 1, 2
 ),
-p AS (
-    SELECT file_name, line_no, line,
-        CASE WHEN contains(line, 'END') THEN 'END'
-             WHEN contains(line, '<c7gsp;') THEN 'gsp' WHEN contains(line, '<c7gcp:gtrc=all;') THEN 'gcp'
-             WHEN contains(line, '<c7spp:sp=all;') THEN 'spp' END AS boundary
-    FROM switch_dump_lines WHERE starts_with(file_name, 'printout_')
-), b AS (
-    SELECT *,
-        last_value(CASE WHEN boundary IS NOT NULL THEN boundary END IGNORE NULLS)
-            OVER (PARTITION BY file_name ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS last_kind,
-        last_value(CASE WHEN boundary IS NOT NULL THEN line_no END IGNORE NULLS)
-            OVER (PARTITION BY file_name ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS section,
-        max(CASE WHEN boundary = 'END' THEN line_no END) OVER (PARTITION BY file_name) AS last_end
-    FROM p
+files AS (
+    SELECT file_name, string_agg(line, chr(10) ORDER BY line_no) AS text
+    FROM switch_dump_lines WHERE starts_with(file_name, 'printout_') GROUP BY file_name
+), found AS (
+    SELECT file_name, 'gsp' AS kind, regexp_extract_all(text, '(?s)<c7gsp;(.*?)END', 1) AS bodies FROM files
+    UNION ALL SELECT file_name, 'gcp', regexp_extract_all(text, '(?s)<c7gcp:gtrc=all;(.*?)END', 1) FROM files
+    UNION ALL SELECT file_name, 'spp', regexp_extract_all(text, '(?s)<c7spp:sp=all;(.*?)END', 1) FROM files
+), texts AS (
+    SELECT file_name, kind, generate_subscripts(bodies, 1) AS section, string_split(unnest(bodies), chr(10)) AS body FROM found
 ), s AS (
-    SELECT file_name, line_no, section, last_kind AS kind, line,
-        regexp_split_to_array(regexp_replace(line, '^\s+|\s+$', '', 'g'), '\s+') AS t
-    FROM b WHERE boundary IS NULL AND last_kind IS NOT NULL AND last_kind <> 'END' AND last_end > line_no
+    SELECT *, regexp_split_to_array(regexp_replace(line, '^\s+|\s+$', '', 'g'), '\s+') AS t FROM (
+        SELECT file_name, kind, section, section * 10000000 + generate_subscripts(body, 1) AS line_no, unnest(body) AS line FROM texts)
 ),
 gtl AS (
     SELECT file_name, line_no, t[4] AS gt, t[5] AS gtrc FROM s

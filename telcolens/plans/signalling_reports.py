@@ -23,7 +23,7 @@ def _dumps(spark: SparkSession, folder: str) -> DataFrame:
 
 def _reconcile(spark: SparkSession, folder: str) -> DataFrame:
     lines = _dumps(spark, folder)
-    return G.reconcile_gt(_lists(spark, folder), D.resolve_mml_gt_rows(lines), D.resolve_printout_gt_rows(lines))
+    return G.reconcile_gt(_lists(spark, folder), D.resolve_mml_gt_rows(lines), _printout(spark, folder))
 
 
 def split_audit_grid(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,6 +61,13 @@ def resolve_mml_gt(spark: SparkSession, folder: str) -> DataFrame:
     return D.resolve_mml_gt(_dumps(spark, folder))
 
 
+def _printout(spark: SparkSession, folder: str) -> DataFrame:
+    """Resolved printout GTs. The printouts are parsed once and stored, since three kinds of rows are joined."""
+    path = f"{new_run_folder(spark, 'printouts')}/entries"
+    publish(D.printout_entries(_dumps(spark, folder)), path)
+    return D.resolve_entries(spark.read.parquet(path))
+
+
 def extract_printout_gt(spark: SparkSession, folder: str) -> DataFrame:
     """Global title to routing case pairs from the exchange printouts."""
     return D.extract_printout_gt(_dumps(spark, folder))
@@ -78,7 +85,7 @@ def extract_printout_nodes(spark: SparkSession, folder: str) -> DataFrame:
 
 def resolve_printout_gt(spark: SparkSession, folder: str) -> DataFrame:
     """Printout global titles resolved to point codes and node names."""
-    return D.resolve_printout_gt(_dumps(spark, folder))
+    return _printout(spark, folder).select("gt", "gtrc", "pc", "node", F.col("file_name").alias("source"))
 
 
 def reconcile_gt(spark: SparkSession, folder: str) -> DataFrame:
@@ -135,36 +142,32 @@ def assemble_audit_grid(spark: SparkSession, folder: str) -> DataFrame:
     return G.assemble_audit_grid(_lists(spark, folder))
 
 
-def _sources(spark: SparkSession, folder: str) -> dict:
-    lines = _dumps(spark, folder)
-    return {
-        "audit": (_lists(spark, folder), None),
-        "mml": (D.resolve_mml_gt(lines), F.col("source_file")),
-        "printout": (D.resolve_printout_gt(lines), F.col("source")),
+def publish_sources(spark: SparkSession, lists: DataFrame, lines: DataFrame, root: str, user: str) -> DataFrame:
+    """Replace the three parsed sources stored under `root`, and return who stored what: one metadata row per source.
+
+    audit, mml and printout keep file name and line number, so global titles can be reconciled from the stored tables.
+    """
+    publish(D.printout_entries(lines), f"{root}/printout_entries")
+    parsed = {
+        "audit": (lists, None), "mml": (D.resolve_mml_gt_rows(lines), F.col("file_name")),
+        "printout": (D.resolve_entries(spark.read.parquet(f"{root}/printout_entries")), F.col("file_name")),
     }
+    for name, (df, _) in parsed.items():
+        publish(df, f"{root}/{name}")
+    publish(G.source_metadata({n: (spark.read.parquet(f"{root}/{n}"), c) for n, (_, c) in parsed.items()}, user), f"{root}/metadata")
+    return spark.read.parquet(f"{root}/metadata")
 
 
 def publish_audit_source(spark: SparkSession, folder: str, user: str = "auditor") -> DataFrame:
-    """Store the three parsed sources in a fresh folder and return their metadata rows."""
-    root = new_run_folder(spark, "signalling_sources")
-    sources = _sources(spark, folder)
-    for name, (df, _) in sources.items():
-        publish(df, f"{root}/{name}")
-    stored = {n: (spark.read.parquet(f"{root}/{n}"), c) for n, (_, c) in sources.items()}
-    meta = G.source_metadata(stored, user)
-    publish(meta, f"{root}/_metadata_table")
-    return spark.read.parquet(f"{root}/_metadata_table")
+    """Store the three parsed sources of a data folder and return their metadata rows."""
+    return publish_sources(spark, _lists(spark, folder), _dumps(spark, folder), new_run_folder(spark, "signalling_sources"), user)
 
 
 def signalling_audit_run(spark: SparkSession, folder: str, user: str = "auditor") -> DataFrame:
     """Parse and publish the sources, then reconcile global titles from the published tables."""
     root = new_run_folder(spark, "signalling_audit")
-    lines = _dumps(spark, folder)
-    publish(_lists(spark, folder), f"{root}/audit")
-    publish(D.resolve_mml_gt_rows(lines), f"{root}/mml")
-    publish(D.resolve_printout_gt_rows(lines), f"{root}/printout")
-    recon = G.reconcile_gt(spark.read.parquet(f"{root}/audit"), spark.read.parquet(f"{root}/mml"),
-                           spark.read.parquet(f"{root}/printout"))
+    publish_sources(spark, _lists(spark, folder), _dumps(spark, folder), root, user)
+    recon = G.reconcile_gt(*(spark.read.parquet(f"{root}/{name}") for name in ("audit", "mml", "printout")))
     publish(recon, f"{root}/reconciliation")
     return spark.read.parquet(f"{root}/reconciliation").orderBy("gt")
 

@@ -1,8 +1,8 @@
 """Switch MML dumps and exchange printouts as line tables (file_name, line_no, line).
 
 MML commands are one per line, so they parse with regular expressions row by row. Printout
-sections (from a '<c7...' command line to the next 'END') and the layout state inside them are
-carried between lines with `lines.last_marker`, so no file is ever grouped into one task.
+sections (from a '<c7...' command to the next 'END') are followed across bounded chunks of a file, so
+no file is ever grouped into one task.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from telcolens.sources.lines import last_marker
+from telcolens.sources.lines import DEFAULT_CHUNK
 
 PC = r"\d+-\d+"
 
@@ -92,117 +92,132 @@ def resolve_mml_gt(lines: DataFrame) -> DataFrame:
 
 # Printout sections by their opening command.
 SECTION_KINDS = (("<c7gsp;", "gsp"), ("<c7gcp:gtrc=all;", "gcp"), ("<c7spp:sp=all;", "spp"))
+SECTION_END = "END"
+PARTS_PER_LINE = 1 << 20  # room for the parts of one line in a position
 
 
-def printout_sections(lines: DataFrame) -> DataFrame:
-    """Lines inside terminated printout sections: file_name, line_no, section (opening line_no), kind, line.
+def printout_sections(lines: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame:
+    """Text inside closed printout sections: file_name, place, section, kind, line.
 
-    A section runs from its opening command line to the next line containing 'END' (even inside a
-    word); a section never closed is dropped. Opening and closing lines carry no data rows. One pass
-    finds, for every line, the last boundary at or before it (an opening command or an END): the line
-    is inside a section exactly when that boundary is an opening and an END follows later in the file.
-    """
-    p = printout_lines(lines)
-    kind = None
-    for marker, name in SECTION_KINDS:
-        cond = F.col("line").contains(marker)
-        kind = F.when(cond, name) if kind is None else kind.when(cond, name)
-    ends = F.col("line").contains("END")
-    boundary = F.when(ends, F.lit("END")).otherwise(kind)
-    s = last_marker(p.withColumn("_boundary", boundary), "file_name", "line_no", F.col("_boundary").isNotNull(),
-                    "_last", value=F.col("_boundary"))
-    last_end = p.where(ends).groupBy("file_name").agg(F.max("line_no").alias("_last_end"))
-    s = s.join(last_end, "file_name", "left")
-    inside = (
-        F.col("_boundary").isNull() & F.col("_last").isNotNull() & (F.col("_last.value") != "END")
-        & F.col("_last_end").isNotNull() & (F.col("_last_end") > F.col("line_no"))
-    )
-    return s.where(inside).select("file_name", "line_no", F.col("_last.pos").alias("section"),
-                                  F.col("_last.value").alias("kind"), "line")
+    A section runs from its opening command to the next END, even inside a word or in the middle of a line; one that is never closed
+    is dropped. Each kind of section is tracked by itself, so another command within a section doesn't end it, and a line can lie in sections
+    of several kinds. `place` orders the text within its file, `section` is the place of the opening command.
 
-
-def section_lines(lines: DataFrame, kind: str, sections: DataFrame | None = None) -> DataFrame:
-    """Section lines of one kind; pass precomputed `printout_sections` to share one pass between readers."""
-    return (sections if sections is not None else printout_sections(lines)).where(F.col("kind") == kind)
+    Lines are cut at every END. Between two ENDs each kind has one section at most, from its first command on. Windows over
+    bounded chunks of a file find these commands, and one row per chunk carries open sections into the next one.
+    """
+    parts = printout_lines(lines).select(
+        "file_name", F.floor(F.col("line_no") / chunk).alias("_chunk"), "line_no", F.posexplode(F.split("line", SECTION_END)).alias("_part", "line"))
+    parts = parts.select("file_name", "_chunk", (F.col("line_no") * PARTS_PER_LINE + F.col("_part")).alias("place"), "line", (F.col("_part") > 0).alias("_cut"))
+    kinds = [kind for _, kind in SECTION_KINDS]
+    upto = Window.partitionBy("file_name", "_chunk").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    since_end = Window.partitionBy("file_name", "_chunk", "_end").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    parts = parts.withColumn("_end", F.max(F.when(F.col("_cut"), F.col("place"))).over(upto)).select(
+        "*", *[F.min(F.when(F.col("line").contains(command), F.col("place"))).over(since_end).alias(kind) for command, kind in SECTION_KINDS])
+
+    chunks = parts.groupBy("file_name", "_chunk").agg(F.max("_end").alias("_end"), *[F.max_by(k, "place").alias(k) for k in kinds])
+    in_order = Window.partitionBy("file_name").orderBy("_chunk")
+    chunks = chunks.withColumn("_last_end", F.max("_end").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+    same_gap = Window.partitionBy("file_name", "_last_end").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, 0)
+    chunks = chunks.select("file_name", "_chunk", F.max("_end").over(Window.partitionBy("file_name")).alias("_file_end"), *[F.min(k).over(same_gap).alias(k) for k in kinds])
+    carried = chunks.select("file_name", "_chunk", "_file_end", *[F.lag(k).over(in_order).alias(f"_open_{k}") for k in kinds])
+
+    def text_in(command: str, kind: str) -> Column:
+        opened = F.when(F.col("_end").isNotNull(), F.col(kind)).otherwise(F.coalesce(F.col(f"_open_{kind}"), F.col(kind)))
+        after = F.expr(f"substr(line, locate('{command}', line) + {len(command)})")
+        text = F.when(F.col("place") == opened, after).otherwise(F.col("line"))
+        return F.when(opened.isNotNull(), F.struct(opened.alias("section"), F.lit(kind).alias("kind"), text.alias("line")))
+
+    inside = parts.join(carried, ["file_name", "_chunk"]).where(F.col("place") < F.col("_file_end"))
+    found = inside.select("file_name", "place", F.explode(F.array(*[text_in(*names) for names in SECTION_KINDS])).alias("_in"))
+    return found.where("_in is not null").select("file_name", "place", "_in.*")
 
 
 def _tokens(line: Column) -> Column:
     return F.split(F.regexp_replace(line, r"^\s+|\s+$", ""), r"\s+")
 
 
-def extract_printout_gt_rows(lines: DataFrame, sections: DataFrame | None = None) -> DataFrame:
-    s = section_lines(lines, "gsp", sections).withColumn("_t", _tokens(F.col("line")))
-    t = F.col("_t")
-    ok = (F.size(t) >= 5)
-    for i in range(5):
-        ok = ok & F.get(t, i).rlike(r"^\d+$")
-    ok = ok & F.get(t, 3).rlike(r"^201179\d{6,}$")
-    return s.where(ok).select("file_name", "line_no", F.get(t, 3).alias("gt"), F.get(t, 4).alias("gtrc"))
+def printout_entries(lines: DataFrame) -> DataFrame:
+    """What all printout sections say, from one pass: file_name, place, kind, name, value.
 
+    gsp rows give a GT and its routing case, gcp rows a routing case and a point code, spp rows a point code and its node.
+    """
+    s = printout_sections(lines).withColumn("_t", _tokens(F.col("line")))
+    t, stripped = F.col("_t"), F.regexp_replace("line", r"^\s+|\s+$", "")
+    is_int = [F.coalesce(F.get(t, i).rlike(r"^\d+$"), F.lit(False)) for i in range(5)]
 
-def extract_printout_gt(lines: DataFrame) -> DataFrame:
-    """GT -> routing case per printout file; the last line wins."""
-    r = extract_printout_gt_rows(lines)
-    return r.groupBy(F.col("file_name").alias("source_file"), "gt").agg(F.max_by("gtrc", "line_no").alias("gtrc"))
-
+    def entry(name: Column, value: Column) -> Column:
+        return F.struct(name.alias("name"), value.alias("value"))
 
-def extract_printout_routes(lines: DataFrame, sections: DataFrame | None = None) -> DataFrame:
-    """Distinct (file, routing case, pc) from c7gcp sections in both table layouts.
+    is_gt = is_int[0] & is_int[1] & is_int[2] & is_int[4] & F.get(t, 3).rlike(r"^201179\d{6,}$")
 
-    Layout and the inherited routing case are carried forward inside each section (a window per
-    section: one printout command's output).
-    """
-    s = section_lines(lines, "gcp", sections).withColumn("_t", _tokens(F.col("line")))
-    t = F.col("_t")
-    stripped = F.regexp_replace("line", r"^\s+", "")
+    # routing cases: the table's layout and the case of continuation lines hold on within a section
     header = stripped.startswith("GTRC") & (stripped.contains("PSP") | stripped.contains("PRIO"))
-    w = Window.partitionBy("file_name", "section").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
-    layout = F.coalesce(
-        F.last(F.when(header, F.when(stripped.contains("PSP"), F.lit(1)).otherwise(F.lit(2))), True).over(w), F.lit(1))
-    is_int = [F.get(t, i).rlike(r"^\d+$") for i in range(4)]
+    w = Window.partitionBy("file_name", "kind", "section").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    layout = F.coalesce(F.last(F.when(header, F.when(stripped.contains("PSP"), 1).otherwise(2)), True).over(w), F.lit(1))
+    s = s.withColumn("_layout", layout)
     four = (F.size(t) == 4) & is_int[0] & is_int[1] & is_int[2] & F.get(t, 3).rlike("^" + PC)
     three = (F.size(t) == 3) & is_int[0] & is_int[1] & F.get(t, 2).rlike("^" + PC)
-    s = s.select("file_name", "_t", header.alias("_hdr"), layout.alias("_layout"),
-                 F.last(F.when(four & (layout == 2), F.get(t, 0)), True).over(w).alias("_case"),
-                 four.alias("_four"), three.alias("_three")).where(~F.col("_hdr"))
-    layout1 = s.where((F.col("_layout") == 1) & (F.size(t) >= 4) & is_int[0]).select(
-        "file_name", F.get(t, 0).alias("gtrc"),
-        F.explode(F.filter(t, lambda x: x.rlike("^" + PC))).alias("pc"))
-    layout2 = s.where((F.col("_layout") == 2) & (F.col("_four") | F.col("_three"))).select(
-        "file_name", F.when(F.col("_four"), F.get(t, 0)).otherwise(F.col("_case")).alias("gtrc"),
-        F.when(F.col("_four"), F.get(t, 3)).otherwise(F.get(t, 2)).alias("pc"))
-    return (
-        layout1.unionByName(layout2).where(F.col("gtrc").isNotNull())
-        .select(F.col("file_name").alias("source_file"), "gtrc", "pc").distinct()
+    s = s.withColumn("_case", F.last(F.when(four & (F.col("_layout") == 2), F.get(t, 0)), True).over(w))
+    first_layout = F.transform(F.filter(t, lambda x: x.rlike("^" + PC)), lambda x: entry(F.get(t, 0), x))
+    routes = (
+        F.when((F.col("_layout") == 1) & (F.size(t) >= 4) & is_int[0], first_layout)
+        .when((F.col("_layout") == 2) & four, F.array(entry(F.get(t, 0), F.get(t, 3))))
+        .when((F.col("_layout") == 2) & three & F.col("_case").isNotNull(), F.array(entry(F.col("_case"), F.get(t, 2))))
+    )
+
+    node = r"^(\d+-\d+)\s+(?:OWNSP\s+)?(\S+)$"
+    no_node = stripped.startswith("CCITT") | stripped.startswith("SP") | stripped.startswith("OPERATING")
+    found = (
+        F.when((F.col("kind") == "gsp") & is_gt, F.array(entry(F.get(t, 3), F.get(t, 4))))
+        .when((F.col("kind") == "gcp") & ~header, routes)
+        .when((F.col("kind") == "spp") & ~no_node & stripped.rlike(node), F.array(entry(F.regexp_extract(stripped, node, 1), F.regexp_extract(stripped, node, 2))))
     )
+    return s.select("file_name", "place", "kind", F.explode(found).alias("_e")).select("file_name", "place", "kind", "_e.*")
+
+
+def _last_values(entries: DataFrame, kind: str, name: str, value: str) -> DataFrame:
+    """The last value of each name per file, with its place."""
+    rows = entries.where(F.col("kind") == kind).groupBy("file_name", F.col("name").alias(name))
+    return rows.agg(F.max_by("value", "place").alias(value), F.max("place").alias("place"))
+
 
+def _routes(entries: DataFrame) -> DataFrame:
+    return entries.where("kind = 'gcp'").select("file_name", F.col("name").alias("gtrc"), F.col("value").alias("pc")).distinct()
 
-def extract_printout_nodes(lines: DataFrame, sections: DataFrame | None = None) -> DataFrame:
+
+def extract_printout_gt(lines: DataFrame) -> DataFrame:
+    """GT -> routing case per printout file; the last line wins."""
+    return _last_values(printout_entries(lines), "gsp", "gt", "gtrc").select(F.col("file_name").alias("source_file"), "gt", "gtrc")
+
+
+def extract_printout_routes(lines: DataFrame) -> DataFrame:
+    """Distinct (file, routing case, pc) from c7gcp sections in both table layouts."""
+    return _routes(printout_entries(lines)).select(F.col("file_name").alias("source_file"), "gtrc", "pc")
+
+
+def extract_printout_nodes(lines: DataFrame) -> DataFrame:
     """pc -> node name per printout file from c7spp sections; the last line wins."""
-    s = section_lines(lines, "spp", sections)
-    stripped = F.regexp_replace("line", r"^\s+|\s+$", "")
-    skip = stripped.startswith("CCITT") | stripped.startswith("SP") | stripped.startswith("OPERATING") | (
-        stripped == "OWNSP")
-    pat = r"^(\d+-\d+)\s+(?:OWNSP\s+)?(\S+)$"
-    rows = s.where(~skip & stripped.rlike(pat)).select(
-        "file_name", "line_no", F.regexp_extract(stripped, pat, 1).alias("pc"),
-        F.regexp_extract(stripped, pat, 2).alias("node"))
-    return rows.groupBy(F.col("file_name").alias("source_file"), "pc").agg(F.max_by("node", "line_no").alias("node"))
+    return _last_values(printout_entries(lines), "spp", "pc", "node").select(F.col("file_name").alias("source_file"), "pc", "node")
 
 
-def resolve_printout_gt_rows(lines: DataFrame) -> DataFrame:
-    """GT -> routing case -> each pc -> node within a file; '' for a missing pc or node (line_no kept)."""
-    sections = printout_sections(lines)
-    gts = extract_printout_gt_rows(lines, sections)
-    last = gts.groupBy("file_name", "gt").agg(F.max_by(F.struct("line_no", "gtrc"), "line_no").alias("_g")).select(
-        "file_name", "gt", "_g.line_no", "_g.gtrc")
-    routes = extract_printout_routes(lines, sections).withColumnRenamed("source_file", "file_name")
-    nodes = extract_printout_nodes(lines, sections).withColumnRenamed("source_file", "file_name")
-    j = last.join(routes, ["file_name", "gtrc"], "left").join(nodes, ["file_name", "pc"], "left")
-    return j.select("file_name", "line_no", "gt", "gtrc", F.coalesce("pc", F.lit("")).alias("pc"),
+def resolve_entries(entries: DataFrame) -> DataFrame:
+    """GT -> routing case -> each pc -> node within a file; '' for a missing pc or node. line_no orders a file's rows.
+
+    Give it a stored table of `printout_entries`, which it reads once for each kind.
+    """
+    last = _last_values(entries, "gsp", "gt", "gtrc")
+    nodes = _last_values(entries, "spp", "pc", "node").drop("place")
+    j = last.join(_routes(entries), ["file_name", "gtrc"], "left").join(nodes, ["file_name", "pc"], "left")
+    return j.select("file_name", F.col("place").alias("line_no"), "gt", "gtrc", F.coalesce("pc", F.lit("")).alias("pc"),
                     F.coalesce("node", F.lit("")).alias("node"))
 
 
+def resolve_printout_gt_rows(lines: DataFrame) -> DataFrame:
+    """resolve_entries of a line table."""
+    return resolve_entries(printout_entries(lines))
+
+
 def resolve_printout_gt(lines: DataFrame) -> DataFrame:
     return resolve_printout_gt_rows(lines).select("gt", "gtrc", "pc", "node", F.col("file_name").alias("source"))
 

@@ -3,6 +3,7 @@
 import base64
 import os
 import re
+from itertools import chain
 
 import pyarrow.parquet as pq
 import pytest
@@ -184,20 +185,9 @@ def test_enum_tsv_matches(spark, sf001):
     assert sorted(got) == sorted(want)
 
 
-def py_sections(lines, marker):
-    text_lines = []
-    inside, buf = False, []
-    for line in lines:
-        if not inside:
-            if marker in line:
-                inside, buf = True, []
-            continue
-        if "END" in line:
-            text_lines.extend(buf)
-            inside = False
-            continue
-        buf.append(line)
-    return text_lines
+def py_sections(lines, command):
+    """The lines of each closed section, found in the whole text."""
+    return [body.split("\n") for body in re.findall(re.escape(command) + "(.*?)END", "\n".join(lines), re.DOTALL)]
 
 
 def test_printout_tables_match(spark, sf001):
@@ -206,11 +196,11 @@ def test_printout_tables_match(spark, sf001):
     for name, lines in files.items():
         if not name.startswith("printout_"):
             continue
-        for line in py_sections(lines, "<c7gsp;"):
+        for line in chain(*py_sections(lines, "<c7gsp;")):
             t = line.split()
             if len(t) >= 5 and all(x.isdigit() for x in t[:5]) and re.fullmatch(r"201179\d{6,}", t[3]):
                 want_gt[(name, t[3])] = t[4]
-        for line in py_sections(lines, "<c7spp:sp=all;"):
+        for line in chain(*py_sections(lines, "<c7spp:sp=all;")):
             s = line.strip()
             if s.startswith(("CCITT", "SP", "OPERATING")) or s == "OWNSP":
                 continue
@@ -306,19 +296,7 @@ def test_printout_routes_match(spark, sf001):
     for name, lines in files.items():
         if not name.startswith("printout_"):
             continue
-        # split into terminated sections first, as the printout is read
-        inside, buf, sections = False, [], []
-        for line in lines:
-            if not inside:
-                if "<c7gcp:gtrc=all;" in line:
-                    inside, buf = True, []
-                continue
-            if "END" in line:
-                sections.append(buf)
-                inside = False
-                continue
-            buf.append(line)
-        for sec in sections:
+        for sec in py_sections(lines, "<c7gcp:gtrc=all;"):
             layout, case = 1, None
             for line in sec:
                 s = line.lstrip()
