@@ -14,13 +14,16 @@ from pyspark.sql import functions as F
 
 from telcolens import config as C
 from telcolens import schemas
-from telcolens.operators import catalog, directory, enum, porting, porting_load, profiles, reports, volte
+from telcolens.operators import catalog, directory, enum, history, porting, porting_load, profiles, reports, volte
 from telcolens.plans import storage
 from telcolens.session import new_run_folder
 from telcolens.sources import enum_tsv
 from telcolens.sources.tables import read_lake, read_table, snapshot
 
 LAKE_PARTITIONS = ["year", "month", "day"]
+ENUM_STATUS_COLUMNS = (
+    "process_date date, msisdn string, sipw_pattern string, kipw_pattern string, yipw_pattern string, "
+    "in_sipw boolean, in_kipw boolean, in_yipw boolean, status string, missing_from string")
 
 
 # ---------------------------------------------------------------- library jobs with explicit paths
@@ -98,29 +101,67 @@ def load_porting_gaps(spark: SparkSession, lines: DataFrame, porting_lake: DataF
     return store_porting(spark, details, pending, details_path, counts_path)
 
 
-def enum_audit(spark: SparkSession, dump_lines: DataFrame, snap: DataFrame, root: str) -> DataFrame:
-    """ENUM audit run: replace the ENUM lake with this run, store status, counts and the VoLTE summary."""
+def stage_enum_run(spark: SparkSession, dump_lines: DataFrame, root: str) -> DataFrame:
+    """Parse a new ENUM run beside the stored one, store what it changes, and return its reconciliation.
+
+    The changes (`enum_changes`) are held against the newest date of `enum_status`, which must not have been replaced yet.
+    """
     if dump_lines.join(enum_tsv.chosen_dumps(dump_lines).select("file_name"), "file_name", "left_semi").isEmpty():
         raise RuntimeError("no ENUM node dump found")
     records = enum_tsv.read_enum_tsv(dump_lines).select(
         "process_date", *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("msisdn", "naptrTxt", "source_file")])
-    storage.publish(records, f"{root}/enum_records")
+    storage.publish(records, f"{root}/enum_incoming")
+    status = enum.enum_reconciliation(spark.read.parquet(f"{root}/enum_incoming"))
+    stored = storage.read_if_there(spark, f"{root}/enum_status", ENUM_STATUS_COLUMNS)
+    storage.publish(enum.run_changes(enum.latest_status(stored), enum.latest_status(status)), f"{root}/enum_changes")
+    return status
+
+
+def enum_audit(spark: SparkSession, dump_lines: DataFrame, snap: DataFrame, root: str) -> DataFrame:
+    """ENUM audit run: store what this run changes, replace the ENUM lake with it, store status, counts and the VoLTE summary."""
+    status = stage_enum_run(spark, dump_lines, root)
+    storage.publish(spark.read.parquet(f"{root}/enum_incoming"), f"{root}/enum_records")
     stored = spark.read.parquet(f"{root}/enum_records")
     storage.publish(stored.groupBy("process_date", "source_file").count(), f"{root}/enum_load_log")
-    status = enum.enum_reconciliation(stored)
     storage.publish(status, f"{root}/enum_status", partition_by=["process_date"], cluster_by=["msisdn"])
     status = spark.read.parquet(f"{root}/enum_status")
     storage.publish(enum.enum_summary(status), f"{root}/enum_summary")
     newest = status.agg(F.max("process_date")).first()[0]
     if newest is not None:
         summary = volte.volte_summary(snap, status.where(F.col("process_date") == F.lit(newest)), str(newest))
-        summary.write.mode("append").parquet(f"{root}/volte_summary")
-        # the stored summary keeps one row per date: the newest computed_at
-        latest = volte.latest_summary_per_date(spark.read.parquet(f"{root}/volte_summary"))
-        storage.write_version(latest, f"{root}/volte_summary_latest")
+        store_volte_summary(spark, summary, f"{root}/volte_summary")
     return status
 
 
+def store_volte_summary(spark: SparkSession, summary: DataFrame, path: str) -> DataFrame:
+    """Put a newly computed VoLTE summary into the stored history and return it: one row per ENUM date.
+
+    The new row replaces its date; of other dates computed more than once, the newest row stays. No date is dropped for its age.
+    """
+    if storage.has_version(spark, path):
+        older = spark.read.parquet(storage.current_version(spark, path)).join(summary.select("process_date"), "process_date", "left_anti")
+        summary = volte.latest_summary_per_date(older).select(*summary.columns).unionByName(summary)
+    return spark.read.parquet(storage.write_version(summary, path))
+
+
+def update_profile_history(spark: SparkSession, snap: DataFrame, root: str) -> DataFrame:
+    """Extend the stored history of profiles by the lake's snapshots, and return it with `is_current`.
+
+    Run it after each load and before old dates expire. The known snapshot dates are stored first: a run broken off after
+    that finds the new dates in the lake again.
+    """
+    periods, known = f"{root}/profile_history", f"{root}/profile_history_dates"
+
+    def stored(path: str, schema: str) -> DataFrame:
+        return spark.read.parquet(storage.current_version(spark, path)) if storage.has_version(spark, path) else spark.createDataFrame([], schema)
+
+    text = ", ".join(f"{c} string" for c in ("mscid", *history.PROFILE))
+    new, dates = history.extend_history(stored(periods, f"{text}, valid_from date, valid_to date"), stored(known, "date date"), snap)
+    dates = spark.read.parquet(storage.write_version(dates, known))
+    new = spark.read.parquet(storage.write_version(new, periods))
+    return new.withColumn("is_current", F.col("valid_to") == dates.agg(F.max("date")).scalar())
+
+
 # ---------------------------------------------------------------- jobs over a data folder
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -168,6 +209,30 @@ def enum_audit_run(spark: SparkSession, folder: str) -> DataFrame:
         "status", "missing_from")
 
 
+def enum_run_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """What the new node dumps change against the stored ENUM run."""
+    root = new_run_folder(spark, "enum_run_changes")
+    storage.publish(enum.enum_reconciliation(enum.refresh_enum(read_table(spark, folder, "enum_records"))), f"{root}/enum_status")
+    stage_enum_run(spark, read_table(spark, folder, "enum_dump_lines"), root)
+    return spark.read.parquet(f"{root}/enum_changes")
+
+
+def volte_summary_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored VoLTE summaries after the current ENUM run, one per ENUM date."""
+    path = f"{new_run_folder(spark, 'volte_summary_history')}/volte_summary"
+    storage.write_version(read_table(spark, folder, "volte_summaries"), path)
+    status = enum.latest_status(enum.enum_reconciliation(enum.refresh_enum(read_table(spark, folder, "enum_records"))))
+    newest = status.agg(F.max("process_date")).first()[0]
+    if newest is None:
+        return volte.latest_summary_per_date(read_table(spark, folder, "volte_summaries"))
+    return store_volte_summary(spark, volte.volte_summary(snapshot(spark, folder), status, str(newest)), path)
+
+
+def profile_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every directory entry's profiles as periods without change."""
+    return update_profile_history(spark, snapshot(spark, folder), new_run_folder(spark, "profile_history"))
+
+
 def materialize_subscribers(spark: SparkSession, folder: str) -> DataFrame:
     """Serving table for every loaded date, written partitioned by date and read back."""
     root = new_run_folder(spark, "materialize_subscribers")
@@ -285,6 +350,7 @@ def finish_day(spark: SparkSession, root: str, dates: list[str], as_of: str) ->
     lake_df = read_lake(spark, lake)
     refresh_serving(spark, lake_df, f"{root}/serving", dates)
     write_daily_reports(spark, lake_df, f"{root}/report_log", f"{root}/reports", as_of)
+    update_profile_history(spark, lake_df, root)
     expired = [r["date"] for r in catalog.retention_plan(
         {"subscriber_snapshot": (lake_df, "CDRtime")}, as_of).where(~F.col("kept")).collect()]
     if expired:
