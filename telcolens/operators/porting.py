@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from telcolens import config as C
-from telcolens.functions.rows import explode_rows, metric_rows
+from telcolens.functions.rows import explode_rows, metric_rows, repeat_rows
 from telcolens.functions.text import nz
 
 OPERATOR_NAMES = {prefix: name for name, prefix, _ in C.COMPETITORS} | {C.HOME_PREFIX: C.HOME_NAME}
@@ -175,7 +175,8 @@ def sample_ported(porting: DataFrame, operator: str, direction: str, n: int = 20
     """n (5 to 100) uniformly random qualifying rows; the same seed gives the same rows.
 
     Each row gets a seeded 64-bit hash of all its values and the n smallest are kept: a
-    distributed top-n, reproducible for a given table.
+    distributed top-n, reproducible for a given table. Repeated rows are numbered first, and the number
+    is hashed too, so each copy is drawn by itself.
     """
     if not 5 <= n <= 100:
         raise ValueError("n must be between 5 and 100")
@@ -198,13 +199,12 @@ def sample_ported(porting: DataFrame, operator: str, direction: str, n: int = 20
         counterpart = F.lit(operator)
     else:
         raise ValueError(f"unknown operator {operator!r}")
-    key = F.xxhash64(F.lit(seed), *[F.col(c) for c in porting.columns])
+    key = F.xxhash64(F.lit(seed), *porting.columns, "_copy")
+    copies = repeat_rows(porting.where(cond).groupBy(*porting.columns).agg(F.count(F.lit(1)).alias("_n")), "_n", "_copy")
     return (
-        porting.where(cond)
-        .select("Date", "MSISDN", "Prefix", "NPREFIX", counterpart.alias("counterpart"), key.alias("_k"),
-                F.monotonically_increasing_id().alias("_id"))
-        .orderBy("_k", "Date", "MSISDN", "_id").limit(n)
-        .drop("_k", "_id")
+        copies.select("Date", "MSISDN", "Prefix", "NPREFIX", counterpart.alias("counterpart"), key.alias("_k"))
+        .orderBy("_k", "Date", "MSISDN").limit(n)
+        .drop("_k")
     )
 
 

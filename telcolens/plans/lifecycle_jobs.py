@@ -8,6 +8,7 @@ was stored, read back from storage.
 from __future__ import annotations
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from telcolens.operators import catalog, directory, enum, history, porting, port
 from telcolens.plans import storage
 from telcolens.session import new_run_folder
 from telcolens.sources import enum_tsv
-from telcolens.sources.tables import read_lake, read_table, snapshot
+from telcolens.sources.tables import of_dates, read_lake, read_table, snapshot
 
 LAKE_PARTITIONS = ["year", "month", "day"]
 ENUM_STATUS_COLUMNS = (
@@ -34,16 +35,24 @@ def lake_rows(df: DataFrame) -> DataFrame:
 
 
 def load_subscriber_day(spark: SparkSession, lines: DataFrame, lake_path: str,
-                        run_date: str = C.DEFAULT_RUN_DATE) -> DataFrame:
+                        run_date: str = C.DEFAULT_RUN_DATE, log_path: str | None = None) -> DataFrame:
     """Parse the run date's usable subscriber files and replace that date in the lake (idempotent).
 
-    Returns rows and subscribers per loaded file, read back from the lake.
+    Returns rows and subscribers per loaded file, read back from the lake. With `log_path` they are stored there
+    too, partitioned by run_date; a repeated load replaces its entries.
     """
     rows = lake_rows(directory.daily_subscriber_rows(lines, run_date))
-    storage.replace_dates(spark, rows, lake_path, [date.fromisoformat(run_date)])
-    loaded = read_lake(spark, lake_path).where(F.col("CDRtime") == F.to_date(F.lit(run_date)))
-    return loaded.groupBy("source_file").agg(
-        F.count(F.lit(1)).alias("rows"), F.count_distinct("MSISDN").alias("subscribers"))
+    day = date.fromisoformat(run_date)
+    storage.replace_dates(spark, rows, lake_path, [day])
+    counts = of_dates(read_lake(spark, lake_path), [day]).groupBy("source_file", "MSISDN").agg(F.count(F.lit(1)).alias("_n")).groupBy(
+        "source_file").agg(F.sum("_n").alias("rows"), F.count("MSISDN").alias("subscribers"))
+    if log_path is None:
+        return counts
+    entries = counts.select(
+        F.col("source_file").alias("path"), F.lit("subscriber").alias("kind"), F.lit("loaded").alias("status"), "rows", "subscribers", F.lit(day).alias("run_date"))
+    entries.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_date").parquet(log_path)
+    logged = spark.read.parquet(log_path).where(F.col("run_date") == F.lit(day))
+    return logged.select(F.col("path").alias("source_file"), "rows", "subscribers")
 
 
 def reload_dates(spark: SparkSession, lines: DataFrame, lake_path: str, dates) -> None:
@@ -63,13 +72,21 @@ def serving_rows(lake: DataFrame) -> DataFrame:
     ).select(*schemas.SERVING_COLUMNS)
 
 
-def refresh_serving(spark: SparkSession, lake: DataFrame, serving_path: str, dates) -> None:
+def refresh_serving(spark: SparkSession, lake: DataFrame, serving_path: str, dates, check_path: str | None = None) -> None:
     """Replace the given dates of the serving table (partitioned by CDRtime) with the lake's rows.
 
-    A date that the lake no longer has ends up empty.
+    A date that the lake no longer has ends up empty. With `check_path`, rows and subscribers of these dates in both tables are
+    stored there as they were before and after (stage, table_name, rows, subscribers, min_date, max_date).
     """
     wanted = [date.fromisoformat(d) for d in dates]
-    chosen = lake.where(F.col("CDRtime").isin(wanted))
+    chosen = of_dates(lake, wanted)
+
+    def compare(stage: str) -> None:
+        served = storage.read_if_there(spark, serving_path, "MSISDN string, CDRtime date").where(F.col("CDRtime").isin(wanted))
+        catalog.sync_check(chosen, served).write.mode("overwrite").parquet(f"{check_path}/stage={stage}")
+
+    if check_path:
+        compare("before")
     emptied = set(wanted) - {r[0] for r in chosen.select("CDRtime").distinct().collect()}
     rows = serving_rows(chosen)
     if emptied:
@@ -77,6 +94,8 @@ def refresh_serving(spark: SparkSession, lake: DataFrame, serving_path: str, dat
     rows = rows.repartitionByRange("CDRtime", "MSISDN", "mscid")
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("CDRtime").parquet(
         serving_path)
+    if check_path:
+        compare("after")
 
 
 def store_porting(spark: SparkSession, details: DataFrame, dates, details_path: str, counts_path: str) -> DataFrame:
@@ -177,20 +196,23 @@ def _seed_lake(spark: SparkSession, folder: str, root: str) -> str:
 
 
 def daily_subscriber_load(spark: SparkSession, folder: str, run_date: str = C.DEFAULT_RUN_DATE) -> DataFrame:
-    """Load the next run's subscriber files into a copy of the lake; return the loaded date."""
+    """Load the next run's subscriber files into lake and serving table; return the loaded date.
+
+    Only this date is written, whatever else a lake holds.
+    """
     root = new_run_folder(spark, "daily_subscriber_load")
-    lake = _seed_lake(spark, folder, root)
-    load_subscriber_day(spark, _lines(spark, folder), lake, run_date)
-    refresh_serving(spark, read_lake(spark, lake), f"{root}/serving", [run_date])
-    return read_lake(spark, lake).where(F.col("CDRtime") == F.to_date(F.lit(run_date)))
+    lake = f"{root}/subscriber_lake"
+    load_subscriber_day(spark, _lines(spark, folder), lake, run_date, f"{root}/load_log")
+    refresh_serving(spark, read_lake(spark, lake), f"{root}/serving", [run_date], f"{root}/sync_check")
+    return of_dates(read_lake(spark, lake), [date.fromisoformat(run_date)])
 
 
 def reload_snapshot_dates(spark: SparkSession, folder: str, dates=(C.DEFAULT_RUN_DATE,)) -> DataFrame:
-    """Reload chosen dates into a copy of the lake; return the whole lake afterwards."""
-    root = new_run_folder(spark, "reload_snapshot_dates")
-    lake = _seed_lake(spark, folder, root)
+    """Reload chosen dates beside the folder's lake; return the whole lake with these dates replaced."""
+    lake = f"{new_run_folder(spark, 'reload_snapshot_dates')}/subscriber_lake"
     reload_dates(spark, _lines(spark, folder), lake, list(dates))
-    return read_lake(spark, lake)
+    others = lake_rows(snapshot(spark, folder)).where(~F.col("CDRtime").isin([date.fromisoformat(d) for d in dates]))
+    return others.unionByName(read_lake(spark, lake))
 
 
 def daily_porting_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -238,7 +260,7 @@ def materialize_subscribers(spark: SparkSession, folder: str) -> DataFrame:
     root = new_run_folder(spark, "materialize_subscribers")
     lake = snapshot(spark, folder)
     dates = [r[0].isoformat() for r in lake.select("CDRtime").distinct().collect()]
-    refresh_serving(spark, lake, f"{root}/serving", dates)
+    refresh_serving(spark, lake, f"{root}/serving", dates, f"{root}/sync_check")
     return spark.read.parquet(f"{root}/serving").select(*schemas.SERVING_COLUMNS)
 
 
@@ -268,7 +290,7 @@ def partition_stats(spark: SparkSession, folder: str, newest: int = 10) -> DataF
 
 
 def apply_retention(spark: SparkSession, folder: str, as_of: str = C.DEFAULT_AS_OF) -> DataFrame:
-    """Which dates each table keeps; the subscriber lake copy in the run folder is trimmed accordingly."""
+    """Which dates each table keeps, after expiring the others from copies of the folder's tables."""
     plan = catalog.retention_plan({
         "subscriber_snapshot": (snapshot(spark, folder), "CDRtime"),
         "porting_records": (read_table(spark, folder, "porting_records"), "Date"),
@@ -276,13 +298,9 @@ def apply_retention(spark: SparkSession, folder: str, as_of: str = C.DEFAULT_AS_
     }, as_of)
     root = new_run_folder(spark, "apply_retention")
     storage.publish(plan, f"{root}/plan")
-    plan = spark.read.parquet(f"{root}/plan")
-    lake = _seed_lake(spark, folder, root)
-    expired = [r["date"] for r in plan.where(
-        (F.col("table_name") == "subscriber_snapshot") & ~F.col("kept")).select("date").collect()]
-    if expired:
-        storage.clear_dates(spark, lake, schemas.SUBSCRIBER_LAKE, expired)
-    return plan
+    seed_tables(spark, folder, root)
+    expire_tables(spark, root, as_of)
+    return spark.read.parquet(f"{root}/plan")
 
 
 def reports_due(spark: SparkSession, folder: str, as_of: str = C.DEFAULT_AS_OF) -> DataFrame:
@@ -291,8 +309,13 @@ def reports_due(spark: SparkSession, folder: str, as_of: str = C.DEFAULT_AS_OF)
 
 
 def daily_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Report rows per snapshot date: KPI summary and six distributions with shares."""
-    return reports.daily_report(snapshot(spark, folder))
+    """Write the report tables of every snapshot date and return their rows: KPI summary and six distributions with shares."""
+    root = new_run_folder(spark, "daily_report")
+    rows = reports.daily_report(snapshot(spark, folder))
+    write_report_tables(rows, root)
+    schema = rows.drop("section").schema
+    stored = [spark.read.schema(schema).parquet(f"{root}/{s}").withColumn("section", F.lit(s)) for s in REPORT_SECTIONS]
+    return reduce(DataFrame.unionByName, stored).select(*rows.columns)
 
 
 def export_result_csv(spark: SparkSession, folder: str) -> DataFrame:
@@ -309,6 +332,14 @@ def export_result_csv(spark: SparkSession, folder: str) -> DataFrame:
 REPORT_SECTIONS = ("kpi", "cs_service", "network", "vowifi", "call_features", "roaming_country", "roaming_operator")
 
 
+def write_report_tables(rows: DataFrame, reports_root: str) -> None:
+    """Store report rows as one table per section, partitioned by report_date; dates with rows are replaced."""
+    for section in REPORT_SECTIONS:
+        rows.where(F.col("section") == section).drop("section").write.mode("overwrite") \
+            .option("partitionOverwriteMode", "dynamic").partitionBy("report_date").parquet(
+                f"{reports_root}/{section}")
+
+
 def write_daily_reports(spark: SparkSession, snap: DataFrame, report_log_path: str, reports_root: str,
                         as_of: str = C.DEFAULT_AS_OF) -> DataFrame:
     """Write the report tables for the dates that are due, log them, and expire reports past retention.
@@ -320,11 +351,8 @@ def write_daily_reports(spark: SparkSession, snap: DataFrame, report_log_path: s
     due = reports.reports_due(snap, log, as_of)
     storage.publish(due, f"{reports_root}/_due")
     due = spark.read.parquet(f"{reports_root}/_due")
-    rows = reports.daily_report(snap).join(due.select("report_date"), "report_date", "left_semi")
-    for section in REPORT_SECTIONS:
-        rows.where(F.col("section") == section).drop("section").write.mode("overwrite") \
-            .option("partitionOverwriteMode", "dynamic").partitionBy("report_date").parquet(
-                f"{reports_root}/{section}")
+    rows = reports.daily_report(snap.where(F.col("CDRtime").isin([r["report_date"] for r in due.collect()])))
+    write_report_tables(rows, reports_root)
     logged = due.select("report_date", F.current_timestamp().alias("generated_at"),
                         F.concat(F.lit("daily_report_"), F.date_format("report_date", "yyyyMMdd")).alias("file_name"))
     kept_log = log.join(due.select("report_date"), "report_date", "left_anti").unionByName(
@@ -348,21 +376,30 @@ def finish_day(spark: SparkSession, root: str, dates: list[str], as_of: str) ->
     """What follows a load: refresh the loaded dates in the serving table, write due reports, expire old dates."""
     lake = f"{root}/subscriber_lake"
     lake_df = read_lake(spark, lake)
-    refresh_serving(spark, lake_df, f"{root}/serving", dates)
+    refresh_serving(spark, lake_df, f"{root}/serving", dates, f"{root}/sync_check")
     write_daily_reports(spark, lake_df, f"{root}/report_log", f"{root}/reports", as_of)
     update_profile_history(spark, lake_df, root)
-    expired = [r["date"] for r in catalog.retention_plan(
-        {"subscriber_snapshot": (lake_df, "CDRtime")}, as_of).where(~F.col("kept")).collect()]
-    if expired:
-        storage.clear_dates(spark, lake, schemas.SUBSCRIBER_LAKE, expired)
-        serving = f"{root}/serving"
-        storage.clear_dates(spark, serving, spark.read.parquet(serving).schema, expired, partition_cols=("CDRtime",))
+    expire_tables(spark, root, as_of)
+
+
+def expire_tables(spark: SparkSession, root: str, as_of: str) -> None:
+    """Empty the dates past retention in the subscriber lake and its serving table, the porting tables, and the report log."""
+    lake, serving = f"{root}/subscriber_lake", f"{root}/serving"
+
+    def expired(table: DataFrame, name: str, date_col: str) -> list:
+        return [r["date"] for r in catalog.retention_plan({name: (table, date_col)}, as_of).where("not kept").collect()]
+
+    if old := expired(read_lake(spark, lake), "subscriber_snapshot", "CDRtime"):
+        storage.clear_dates(spark, lake, schemas.SUBSCRIBER_LAKE, old)
+        storage.clear_dates(spark, serving, spark.read.parquet(serving).schema, old, partition_cols=("CDRtime",))
     for table in ("porting_details", "porting_counts"):
         stored = storage.read_if_there(spark, f"{root}/{table}", "Date date")
-        plan = catalog.retention_plan({"porting_records": (stored, "Date")}, as_of)
-        old = [r["date"] for r in plan.where(~F.col("kept")).collect()]
-        if old:
+        if old := expired(stored, "porting_records", "Date"):
             storage.clear_dates(spark, f"{root}/{table}", stored.schema, old, partition_cols=("Date",))
+    log = spark.read.parquet(f"{root}/report_log")
+    if old := expired(log, "report_log", "report_date"):
+        storage.publish(log.where(~F.col("report_date").isin(old)), f"{root}/report_log_kept")
+        storage.publish(spark.read.parquet(f"{root}/report_log_kept"), f"{root}/report_log")
 
 
 def run_daily(spark: SparkSession, lines: DataFrame, root: str, run_date: str = C.DEFAULT_RUN_DATE,
@@ -375,7 +412,7 @@ def run_daily(spark: SparkSession, lines: DataFrame, root: str, run_date: str =
     """
     as_of = as_of or run_date
     lake = f"{root}/subscriber_lake"
-    load_subscriber_day(spark, lines, lake, run_date)
+    load_subscriber_day(spark, lines, lake, run_date, f"{root}/load_log")
     porting_lake = spark.read.parquet(f"{root}/porting_details")
     load_porting_gaps(spark, lines, porting_lake, f"{root}/porting_details", f"{root}/porting_counts", run_date)
     finish_day(spark, root, [run_date], as_of)
@@ -385,10 +422,15 @@ def run_daily(spark: SparkSession, lines: DataFrame, root: str, run_date: str =
 def daily_run(spark: SparkSession, folder: str, run_date: str = C.DEFAULT_RUN_DATE) -> DataFrame:
     """The daily job against copies of the folder's lakes and report log in a fresh run folder."""
     root = new_run_folder(spark, "daily_run")
+    seed_tables(spark, folder, root)
+    return run_daily(spark, _lines(spark, folder), root, run_date)
+
+
+def seed_tables(spark: SparkSession, folder: str, root: str) -> None:
+    """Copy a folder's subscriber lake, porting lake and report log into the tables that the daily job maintains under `root`."""
     _seed_lake(spark, folder, root)
     refresh_serving(spark, snapshot(spark, folder), f"{root}/serving",
                     [r[0].isoformat() for r in snapshot(spark, folder).select("CDRtime").distinct().collect()])
     storage.publish(read_table(spark, folder, "porting_records"), f"{root}/porting_details", partition_by=["Date"],
                     cluster_by=["MSISDN"])
     storage.publish(read_table(spark, folder, "report_log"), f"{root}/report_log")
-    return run_daily(spark, _lines(spark, folder), root, run_date)

@@ -138,8 +138,8 @@ def undo_reservations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def assemble_audit_grid(spark: SparkSession, folder: str) -> DataFrame:
-    """The side-by-side audit sheet rebuilt from its lists, with status classes."""
-    return G.assemble_audit_grid(_lists(spark, folder))
+    """The side-by-side audit sheet rebuilt from its lists, with status classes, also stored as CSV."""
+    return storage.save_result(G.assemble_audit_grid(_lists(spark, folder)), new_run_folder(spark, "audit_sheet"), ["row"])
 
 
 def publish_sources(spark: SparkSession, lists: DataFrame, lines: DataFrame, root: str, user: str) -> DataFrame:

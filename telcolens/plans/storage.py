@@ -31,6 +31,15 @@ def publish(df: DataFrame, path: str, partition_by=None, cluster_by=None) -> Non
     w.parquet(path)
 
 
+def save_result(df: DataFrame, path: str, order: list[str]) -> DataFrame:
+    """Store a report's rows under `path`, with a headed CSV copy beside them, and return the stored rows in order."""
+    spark = df.sparkSession
+    publish(df, f"{path}/rows")
+    stored = spark.read.schema(df.schema).parquet(f"{path}/rows").orderBy(*order)
+    stored.write.mode("overwrite").option("header", True).csv(f"{path}/csv")
+    return stored
+
+
 def _ddl(schema: StructType, skip=()) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields if f.name not in skip)
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from telcolens.operators import catalog, profiles, roaming, subscribers, trends
+from telcolens.plans.storage import save_result
+from telcolens.session import new_run_folder
 from telcolens.sources import tables
 from telcolens.sources.keys import read_key_list
 from telcolens.sources.tables import porting, read_table, snapshot
@@ -148,8 +150,9 @@ def search_summary(spark: SparkSession, folder: str,
 
 
 def bulk_lookup(spark: SparkSession, folder: str) -> DataFrame:
-    """Profiles of the listed numbers on the report day with row counts."""
-    return profiles.bulk_lookup(snapshot(spark, folder), read_key_list(read_table(spark, folder, "lookup_keys")))
+    """Profiles of the listed numbers on the report day with row counts, also stored as CSV."""
+    found = profiles.bulk_lookup(snapshot(spark, folder), read_key_list(read_table(spark, folder, "lookup_keys")))
+    return save_result(found, new_run_folder(spark, "bulk_lookup"), found.columns[:-1])
 
 
 def snapshot_catalog(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from telcolens import config as C
 from telcolens.operators import enum, volte
-from telcolens.plans.storage import publish
+from telcolens.plans.storage import publish, save_result
 from telcolens.session import new_run_folder
 from telcolens.sources.tables import enum_lake, snapshot
 
@@ -62,8 +62,9 @@ def volte_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def volte_issues(spark: SparkSession, folder: str) -> DataFrame:
-    """Failing VoLTE subscribers of the report day."""
-    return volte.volte_issues(snapshot(spark, folder), _latest_status(spark, folder), C.DEFAULT_AS_OF)
+    """Failing VoLTE subscribers of the report day, also stored as CSV."""
+    issues = volte.volte_issues(snapshot(spark, folder), _latest_status(spark, folder), C.DEFAULT_AS_OF)
+    return save_result(issues, new_run_folder(spark, "volte_issues"), ["MSISDN"])
 
 
 def drift_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,8 +73,9 @@ def drift_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drift_details(spark: SparkSession, folder: str) -> DataFrame:
-    """The ENUM-directory drift rows."""
-    return volte.drift_details(_latest_status(spark, folder), snapshot(spark, folder), C.DEFAULT_AS_OF)
+    """The ENUM-directory drift rows, also stored as CSV."""
+    details = volte.drift_details(_latest_status(spark, folder), snapshot(spark, folder), C.DEFAULT_AS_OF)
+    return save_result(details, new_run_folder(spark, "drift_details"), ["msisdn", "tick"])
 
 
 def lookup_volte(spark: SparkSession, folder: str, msisdn: str = "201100000003") -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from telcolens import schemas
 
@@ -24,6 +25,14 @@ def read_lake(spark: SparkSession, path: str, schema=schemas.SUBSCRIBER_LAKE) ->
     return spark.read.schema(schema).option("mergeSchema", "false").parquet(path)
 
 
+def of_dates(lake: DataFrame, dates) -> DataFrame:
+    """Rows of a few dates of a lake partitioned by year, month and day; other partitions are not read."""
+    wanted = F.lit(False)
+    for d in dates:
+        wanted = wanted | ((F.col("year") == d.year) & (F.col("month") == d.month) & (F.col("day") == d.day))
+    return lake.where(wanted & F.col("CDRtime").isin(list(dates)))
+
+
 def snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """The subscriber lake table of a data folder."""
     return read_table(spark, folder, "subscriber_snapshot")
