@@ -148,19 +148,18 @@ def enum_audit(spark: SparkSession, dump_lines: DataFrame, snap: DataFrame, root
     newest = status.agg(F.max("process_date")).first()[0]
     if newest is not None:
         summary = volte.volte_summary(snap, status.where(F.col("process_date") == F.lit(newest)), str(newest))
-        store_volte_summary(spark, summary, f"{root}/volte_summary")
+        store_volte_summary(spark, summary, root)
     return status
 
 
-def store_volte_summary(spark: SparkSession, summary: DataFrame, path: str) -> DataFrame:
-    """Put a newly computed VoLTE summary into the stored history and return it: one row per ENUM date.
+def store_volte_summary(spark: SparkSession, summary: DataFrame, root: str) -> DataFrame:
+    """Add a newly computed VoLTE summary to all those stored in `volte_summary`, and return the history: one row per ENUM date.
 
-    The new row replaces its date; of other dates computed more than once, the newest row stays. No date is dropped for its age.
+    Of a date computed more than once the newest row counts (`volte_summary_latest`). No date is dropped for its age.
     """
-    if storage.has_version(spark, path):
-        older = spark.read.parquet(storage.current_version(spark, path)).join(summary.select("process_date"), "process_date", "left_anti")
-        summary = volte.latest_summary_per_date(older).select(*summary.columns).unionByName(summary)
-    return spark.read.parquet(storage.write_version(summary, path))
+    summary.write.mode("append").parquet(f"{root}/volte_summary")
+    latest = volte.latest_summary_per_date(spark.read.parquet(f"{root}/volte_summary"))
+    return spark.read.parquet(storage.write_version(latest, f"{root}/volte_summary_latest"))
 
 
 def update_profile_history(spark: SparkSession, snap: DataFrame, root: str) -> DataFrame:
@@ -241,13 +240,14 @@ def enum_run_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 def volte_summary_history(spark: SparkSession, folder: str) -> DataFrame:
     """The stored VoLTE summaries after the current ENUM run, one per ENUM date."""
-    path = f"{new_run_folder(spark, 'volte_summary_history')}/volte_summary"
-    storage.write_version(read_table(spark, folder, "volte_summaries"), path)
+    root = new_run_folder(spark, "volte_summary_history")
+    stored = read_table(spark, folder, "volte_summaries")
+    storage.publish(stored, f"{root}/volte_summary")
     status = enum.latest_status(enum.enum_reconciliation(enum.refresh_enum(read_table(spark, folder, "enum_records"))))
     newest = status.agg(F.max("process_date")).first()[0]
     if newest is None:
-        return volte.latest_summary_per_date(read_table(spark, folder, "volte_summaries"))
-    return store_volte_summary(spark, volte.volte_summary(snapshot(spark, folder), status, str(newest)), path)
+        return volte.latest_summary_per_date(stored)
+    return store_volte_summary(spark, volte.volte_summary(snapshot(spark, folder), status, str(newest)).select(*stored.columns), root)
 
 
 def profile_history(spark: SparkSession, folder: str) -> DataFrame:
