@@ -41,15 +41,23 @@ def is_held_out(key: str) -> Column:
     return F.coalesce(F.crc32(F.col(key).cast("string")) % 4 == HELD_OUT_REMAINDER, F.lit(False))
 
 
+def sample_limit(share: float) -> int:
+    """The 64-bit hash below which a share of all hashes lies; above 0 for any share, however small."""
+    return max(-(1 << 63) + 1, min((1 << 63) - 1, int(share * (1 << 64)) - (1 << 63)))
+
+
+def sample_hash(key: str) -> Column:
+    """A hash of a row's key over the whole 64-bit range, to compare with `sample_limit`."""
+    return F.xxhash64(key, F.lit("sample"))
+
+
 def at_most(df: DataFrame, key: str, rows: int) -> DataFrame:
     """About `rows` rows at most, chosen by a hash of the key, without gathering them in one task.
 
     The share is set a little low, so that chance rarely lifts the count above the bound.
     """
     share = min(1.0, 0.95 * rows / max(1, df.count()))
-    if share == 1.0:
-        return df
-    return df.where(F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(1_000_000)) < int(share * 1_000_000))
+    return df if share == 1.0 else df.where(sample_hash(key) < sample_limit(share))
 
 
 def number_table(values: Iterable[float], kind: str = "double") -> Column:

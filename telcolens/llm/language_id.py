@@ -14,7 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from telcolens.llm.common import is_held_out
+from telcolens.llm.common import is_held_out, sample_hash, sample_limit
+from telcolens.llm.expressions import let, words_of
 from telcolens.llm.words import WHITE_SPACE, Words, find_words, hash_words
 
 UNKNOWN = "und"
@@ -172,8 +173,10 @@ def document_probabilities(net: Network, texts: pa.Array) -> np.ndarray:
     return totals[:, :-1] / np.maximum(totals[:, -1:], 1)
 
 
-def fit(docs: DataFrame, texts_per_language: int = 300) -> Network:
-    """Train on the texts of at most about `texts_per_language` labelled documents of each language.
+def fit(docs: DataFrame, texts_per_language: int = 300, words_per_text: int = 4_000) -> Network:
+    """Train on at most about `texts_per_language` labelled documents of each language, and `words_per_text` words of each.
+
+    A longer text gives words at equal distances from all over it.
 
     Learns only from text and lang, and only from documents outside the held-out quarter. Without any labelled document
     the network knows no language and calls every text undetermined.
@@ -182,9 +185,12 @@ def fit(docs: DataFrame, texts_per_language: int = 300) -> Network:
     counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     if not counts:
         return train_network([], [], steps=0)
-    shares = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, int(1e6 * min(1, texts_per_language / n)))])
-    rank = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1_000_000))
-    rows = labelled.where(rank < F.element_at(shares, F.col("lang"))).select("lang", F.substring("text", 1, 20_000).alias("text")).collect()
+    limits = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, sample_limit(min(1, texts_per_language / n)))])
+    chosen = labelled.where(sample_hash("doc_id") <= F.element_at(limits, F.col("lang")))
+    words = words_of(F.col("text"))
+    step = F.ceil(F.size(words) / words_per_text)
+    spread = let(F.struct(words.alias("all"), step.alias("step")), lambda s: F.filter(s["all"], lambda w, i: i % s["step"] == 0))
+    rows = chosen.select("lang", F.array_join(spread, " ").alias("text")).collect()
     return train_network([r["text"] for r in rows], [r["lang"] for r in rows])
 
 

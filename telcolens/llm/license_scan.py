@@ -82,8 +82,10 @@ class LicenseModel:
         self.classes, self.known, self.weights, self.bias, self.templates = classes, known, weights, bias, templates
 
 
-def fit(docs: DataFrame, documents: int = 500, false_share: float = 0.001, steps: int = 300) -> LicenseModel:
-    """Train on varied copies of the notices, and on paragraphs of at most about `documents` documents as unknown.
+def fit(docs: DataFrame, documents: int = 500, paragraphs: int = 4_000, false_share: float = 0.001, steps: int = 300) -> LicenseModel:
+    """Train on varied copies of the notices, and on at most `paragraphs` paragraphs of at most about `documents` documents as unknown.
+
+    The paragraphs are those with the smallest hashes, so a second run learns the same.
 
     The unknown class is calibrated on paragraphs kept out of the training: its bias rises until at most `false_share` of
     them would be taken for a notice.
@@ -95,7 +97,7 @@ def fit(docs: DataFrame, documents: int = 500, false_share: float = 0.001, steps
     columns = sorted({g for found in templates.values() for notice in found for g in notice})
     place = {g: i for i, g in enumerate(columns)}
     known = F.array_intersect(grams(word_codes(F.col("text"))), number_table(columns, "bigint"))
-    other = [r["known"] for r in plain.select(known.alias("known")).limit(4_000).collect()]
+    other = [r["known"] for r in plain.select(known.alias("known"), F.xxhash64("text").alias("draw")).orderBy("draw").limit(paragraphs).collect()]
     classes = [*NOTICES, UNKNOWN]
     texts, labels = [], []
     for k, family in enumerate(NOTICES):

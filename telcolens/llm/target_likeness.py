@@ -12,7 +12,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from telcolens.llm.common import number_table
+from telcolens.llm.common import at_most, number_table
 from telcolens.llm.expressions import let, words_of
 
 NOT_SPACE = r"[^\x20\x09-\x0D]"
@@ -55,13 +55,15 @@ def with_word_codes(docs: DataFrame) -> DataFrame:
     )
 
 
-def fit_ratios(docs: DataFrame, trusted: DataFrame) -> list[float]:
+def fit_ratios(docs: DataFrame, trusted: DataFrame, most_trusted: int = 200_000) -> list[float]:
     """Log ratio of trusted to raw frequency for each n-gram bin.
 
-    Raw counts cover every document, trusted ones every document whose id is in `trusted`. Counts are added up before the
-    shuffle, and only the fixed number of bins reaches the driver.
+    Raw counts cover every document. Trusted ones cover the documents whose id is in `trusted`, or a sample of about `most_trusted` of them
+    if there are more: their ids are then few enough to send to every task, so no text is shuffled. Counts are added up before the shuffle,
+    and only the fixed number of bins reaches the driver.
     """
-    ids = trusted.select("doc_id").where("doc_id is not null").distinct().withColumn("_trusted", F.lit(1))
+    ids = at_most(trusted.select("doc_id").where("doc_id is not null").distinct(), "doc_id", most_trusted)
+    ids = F.broadcast(ids.withColumn("_trusted", F.lit(1)))
     grams = with_word_codes(docs.select("doc_id", "text").join(ids, "doc_id", "left")).select(F.explode_outer("_grams").alias("bin"), "_trusted")
     counts = grams.where("bin is not null").groupBy("bin").agg(F.count("*").alias("raw"), F.count("_trusted").alias("trusted")).collect()
     raw, good = [1.0] * BINS, [1.0] * BINS

@@ -14,7 +14,7 @@ from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from telcolens.llm.common import shared_folder, stored
@@ -51,30 +51,34 @@ def record_bytes(page_id: int | None, url: str | None, payload: bytes, refers_to
     return zlib.compress(head.encode() + block + b"\r\n\r\n", wbits=31)
 
 
+def html_digest() -> Column:
+    return F.sha1(F.coalesce("html", F.lit(""))).alias("digest")
+
+
 def first_copies(pages: DataFrame) -> DataFrame:
-    """page_id and refers_to of every page whose payload equals that of a page with a smaller id.
+    """page_id, digest and refers_to of every page whose payload equals that of a page with a smaller id.
 
     Only ids and digests are shuffled. Copies of one payload are reduced before the shuffle and joined in salted parts,
     so a payload that a large share of the pages has in common is spread over many tasks.
     """
-    digests = pages.where("page_id is not null").select("page_id", F.sha1(F.coalesce("html", F.lit(""))).alias("digest"))
+    digests = pages.where("page_id is not null").select("page_id", html_digest())
     firsts = (
         digests.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.max("page_id").alias("last"))
         .where("last > refers_to").drop("last")
         .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     )
     salted = digests.withColumn("salt", F.pmod(F.xxhash64("page_id"), F.lit(SALTS)).cast("int"))
-    return salted.join(firsts, ["digest", "salt"]).where("page_id > refers_to").select("page_id", "refers_to").distinct()
+    return salted.join(firsts, ["digest", "salt"]).where("page_id > refers_to").select("page_id", "digest", "refers_to").distinct()
 
 
 def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     """Write every page (page_id, url, html) as a record; returns the list of archives: archive, records.
 
     Of pages with equal payloads the one with the smallest id is a response and the others revisit it. A null html is an
-    empty payload; a page without an id is always a response. Each attempt of a task writes a file of its own, and only
+    empty payload; a page without an id is always a response. Pages that share an id but not their html get a record each. Each attempt of a task writes a file of its own, and only
     those of successful attempts are listed, so a lost executor leaves no gap and no record twice.
     """
-    rows = pages.select("page_id", "url", "html").join(first_copies(pages), "page_id", "left")
+    rows = pages.select("page_id", "url", "html", html_digest()).join(first_copies(pages), ["page_id", "digest"], "left")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = fs.FileSystem.from_uri(folder)
@@ -94,15 +98,16 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
 
 def members(blocks: Iterable[bytes]) -> Iterator[bytes]:
     """Contents of each gzip member of a stream, decompressed as its blocks arrive."""
-    inflate, parts = zlib.decompressobj(wbits=31), []
+    inflate, parts = None, []
     for block in blocks:
         while block:
+            inflate = inflate or zlib.decompressobj(wbits=31)
             parts.append(inflate.decompress(block))
             block = inflate.unused_data
             if inflate.eof:
                 yield b"".join(parts)
-                inflate, parts = zlib.decompressobj(wbits=31), []
-    if any(parts):
+                inflate, parts = None, []
+    if inflate:
         raise ValueError("the archive ends within a record")
 
 
@@ -136,27 +141,31 @@ def parse_record(record: bytes) -> dict:
 def read_archives(archives: DataFrame, payloads: bool = True) -> DataFrame:
     """Records of the listed archives, each read as one stream with one record in memory at a time.
 
-    Lengths and digests are checked; a record that does not fit fails the job. `payload` is null for revisits, and for
+    Lengths and digests are checked, and so is the number of records where the list states it; what does not fit fails the job. `payload` is null for revisits, and for
     all records if `payloads` is off (they are checked all the same).
     """
     schema = archives.sparkSession.createDataFrame([], RECORDS).schema
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for path in batch["archive"].to_pylist():
+            for path, expected in zip(batch["archive"].to_pylist(), batch["records"].to_pylist(), strict=True):
                 system, name = fs.FileSystem.from_uri(path)
                 with system.open_input_stream(name, compression=None) as stream:
-                    rows, held = [], 0
+                    rows, held, found = [], 0, 0
                     for member in members(iter(lambda: stream.read(BLOCK), b"")):
                         rows.append(parse_record(member) | ({} if payloads else {"payload": None}))
                         held += len(member) if payloads else 500
+                        found += 1
                         if held > 8 * BLOCK:
                             yield pa.RecordBatch.from_pylist(rows, schema=record_schema())
                             rows, held = [], 0
+                    if expected not in (None, found):
+                        raise ValueError(f"{path} holds {found} records instead of {expected}")
                     if rows:
                         yield pa.RecordBatch.from_pylist(rows, schema=record_schema())
 
-    spread = archives.select("archive").repartition(max(1, archives.count()))  # a task for each archive
+    records = F.col("records") if "records" in archives.columns else F.lit(None).cast("long")
+    spread = archives.select("archive", records.alias("records")).repartition(max(1, archives.count()))  # a task for each archive
     return spread.mapInArrow(read, schema)
 
 

@@ -9,7 +9,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from telcolens.llm import language_id, license_scan, piece_bpe, quality_gam, sharding, target_likeness, warc
+from telcolens.llm import common, language_id, license_scan, piece_bpe, quality_gam, sharding, target_likeness, warc
 from tests.llm.conftest import prose
 
 
@@ -160,3 +160,38 @@ def test_scattered_words_are_no_license_notice(data, spark):
     scattered = " ".join(f"{w} {prose(i, 12)}" for i, w in enumerate(notices))
     docs = spark.createDataFrame([(1, scattered)], "doc_id long, text string")
     assert license_scan.find_notices(docs, license_scan.fit(data[0])).count() == 0
+
+
+def test_pages_with_one_id_keep_their_html(spark, tmp_path):
+    """Made-up pages: an id given twice, with other html that an earlier page has too."""
+    rows = [(1, "u", "same"), (2, "u", "same"), (2, "v", "other"), (3, "w", "other"), (2, "x", None)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    archives = warc.write_archives(pages, f"file://{tmp_path}/warc")
+    found = {(r.page_id, r.url, r.refers_to, bytes(r.payload).decode() if r.payload is not None else None) for r in warc.read_archives(archives).collect()}
+    assert found == {(1, "u", None, "same"), (2, "u", 1, None), (2, "v", None, "other"), (3, "w", 2, None), (2, "x", None, "")}
+
+
+def test_archive_cut_at_every_byte():
+    """The cut archives are made up for the test."""
+    records = [warc.record_bytes(i, "u", b"text %d" % i, None) for i in range(2)]
+    whole, ends = b"".join(records), {0, len(records[0])}
+    assert len(list(warc.members([whole]))) == 2
+    for cut in set(range(len(whole))) - ends:
+        with pytest.raises(ValueError):
+            list(warc.members([whole[:cut]]))
+
+
+def test_samples_of_huge_tables_are_not_empty():
+    """The share of a sample of 300 among ten billion rows, as a part of all hashes."""
+    for share in (300 / 1e10, 0.25, 1.0):
+        assert (common.sample_limit(share) + 2**63) / 2**64 == pytest.approx(share, rel=1e-6)
+
+
+def test_languages_are_learned_from_whole_texts(spark):
+    """Made-up texts that begin alike and differ after 30,000 characters."""
+    same = "zz " * 10_000
+    rows = [(i, "en" if i % 2 else "fr", same + ("the and with " if i % 2 else "les avec dans ") * 8_000) for i in range(24)]
+    docs = spark.createDataFrame(rows, "doc_id long, lang string, text string")
+    tests = spark.createDataFrame([(100, "the and with the"), (101, "les avec dans les")], "doc_id long, text string")
+    found = language_id.identify(tests, language_id.fit(docs)).collect()
+    assert {r.doc_id: r.lang_pred for r in found} == {100: "en", 101: "fr"}
