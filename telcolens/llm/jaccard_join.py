@@ -20,7 +20,8 @@ from telcolens.llm.common import stored
 from telcolens.llm.components import connected_components, salted_join
 from telcolens.llm.words import WHITE_SPACE, find_words, hash_windows, hash_words
 
-BUCKETS = 1 << 16
+BUCKETS = 1 << 22
+BLOCK = 1 << 16
 ROWS_AT_ONCE = 500
 SKETCH_BITS = 512
 
@@ -42,50 +43,68 @@ def sketch_of(grams: np.ndarray, bits: int) -> bytes:
 
 
 def bucket_classes(docs: DataFrame, width: int) -> np.ndarray:
-    """How frequent the n-grams of each hash bucket are, from all documents, as a rank from 0 to 255."""
+    """How frequent the n-grams of each hash bucket are, from all documents, as a rank from 0 to 255.
+
+    Each task counts all buckets and hands them on in blocks, which are added up one after another. The table that reaches the driver
+    and the tasks has a fixed size. A bucket's rank is the same for all documents, so where many n-grams share a bucket only speed suffers.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(BUCKETS, np.int64)
+        totals = np.zeros(BUCKETS, np.uint32)
         for batch in batches:
             for found in ngram_sets(batch["text"], width):
                 np.add.at(totals, (found & np.uint64(BUCKETS - 1)).astype(np.int64), 1)
-        seen = np.flatnonzero(totals)
-        yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int64()), pa.array(totals[seen])], names=["bucket", "n"])
+        for block, own in enumerate(totals.reshape(-1, BLOCK)):
+            seen = np.flatnonzero(own)
+            if len(seen):
+                columns = [pa.array([x.tobytes()], pa.binary()) for x in (seen.astype(np.uint16), own[seen])]
+                yield pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), *columns], names=["block", "seen", "counts"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for block, seen, counts in zip(batch["block"].to_pylist(), batch["seen"], batch["counts"], strict=True):
+                own = totals.setdefault(block, np.zeros(BLOCK))
+                own[np.frombuffer(seen.as_buffer(), np.uint16)] += np.frombuffer(counts.as_buffer(), np.uint32)
+        for block, own in totals.items():
+            ranks = np.rint(8 * np.log2(np.maximum(own, 1))).clip(0, 255).astype(np.uint8)
+            yield pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), pa.array([ranks.tobytes()], pa.binary())], names=["block", "ranks"])
 
-    rows = docs.select("text").mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).collect()
-    totals = np.zeros(BUCKETS)
-    for r in rows:
-        totals[r["bucket"]] = r["n"]
-    usual = max(1.0, float(np.median(totals)))
-    return np.clip(16 * np.log2(np.maximum(totals, 1) / usual) + 64, 0, 255).astype(np.uint64)
+    counted = docs.select("text").mapInArrow(count, "block int, seen binary, counts binary")
+    classes = np.zeros(BUCKETS, np.uint8)
+    for r in counted.repartition("block").mapInArrow(add, "block int, ranks binary").collect():
+        classes[r["block"] * BLOCK : (r["block"] + 1) * BLOCK] = np.frombuffer(r["ranks"], np.uint8)
+    return classes
 
 
 def with_sets(docs: DataFrame, width: int, threshold: int, classes: np.ndarray) -> DataFrame:
     """doc_id, n_shingles, set_key (a digest of the set), rare (the n-grams of which two similar sets share one) and sketch.
 
-    The sketch is a short one of SKETCH_BITS and one that grows with the set by powers of two.
+    The sketch is a short one of SKETCH_BITS and one that grows with the set by powers of two. `short` has the short one as numbers.
     """
     shared = docs.sparkSession.sparkContext.broadcast(classes)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, keys, rare, sketches = [], [], [], []
+            sizes, keys, rare, sketches, shorts = [], [], [], [], []
             for found in ngram_sets(batch["text"], width):
                 n = len(found)
                 first = n - -(-threshold * n // 100) + 1 if n else 0
-                ranked = shared.value[found & np.uint64(BUCKETS - 1)] << np.uint64(55) | found >> np.uint64(9)
+                ranked = shared.value[found & np.uint64(BUCKETS - 1)].astype(np.uint64) << np.uint64(55) | found >> np.uint64(9)
                 rare.append(np.partition(ranked, first - 1)[:first].view(np.int64) if n else ranked.view(np.int64))
                 sizes.append(n)
                 keys.append(hashlib.blake2b(found, digest_size=16).digest())
-                sketches.append(sketch_of(found, SKETCH_BITS) + sketch_of(found, SKETCH_BITS << max(0, (n // SKETCH_BITS).bit_length())))
+                shorts.append(sketch_of(found, SKETCH_BITS))
+                sketches.append(shorts[-1] + sketch_of(found, SKETCH_BITS << max(0, (n // SKETCH_BITS).bit_length())))
             offsets = np.concatenate(([0], np.cumsum([len(r) for r in rare]))).astype(np.int32)
             values = np.concatenate([np.zeros(0, np.int64), *rare])
+            short = pa.FixedSizeListArray.from_arrays(np.frombuffer(b"".join(shorts), np.int64), SKETCH_BITS // 64).cast(pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.ListArray.from_arrays(offsets, values), pa.array(sketches, pa.binary())],
-                names=["doc_id", "n_shingles", "set_key", "rare", "sketch"],
+                [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.ListArray.from_arrays(offsets, values), pa.array(sketches, pa.binary()), short],
+                names=["doc_id", "n_shingles", "set_key", "rare", "sketch", "short"],
             )
 
-    schema = "doc_id long, n_shingles long, set_key binary, rare array<long>, sketch binary"
+    schema = "doc_id long, n_shingles long, set_key binary, rare array<long>, sketch binary, short array<long>"
     return docs.select("doc_id", "text").mapInArrow(describe, schema)
 
 
@@ -94,6 +113,12 @@ def may_link(a: str, b: str, threshold: int):
     return F.least(a, b) * 100 >= F.greatest(a, b) * threshold
 
 
+def sketches_allow(threshold: int):
+    """Whether the short sketches of two documents allow the threshold, as a join condition: most pairs end here."""
+    apart = sum(F.bit_count(F.get("short", F.lit(k)).bitwiseXOR(F.get("short_b", F.lit(k)))) for k in range(SKETCH_BITS // 64))
+    return apart * (100 + threshold) <= (F.col("n") + F.col("n_b")) * (100 - threshold)
+
+
 def bits_apart(x: bytes, y: bytes) -> int:
     """Bits in which two sketches differ, the longer one folded to the length of the other."""
     long, short = (np.frombuffer(s, np.uint64) for s in sorted((x, y), key=len, reverse=True))
@@ -154,35 +179,47 @@ def similar_documents(docs: DataFrame, width: int = 4, threshold: int = 85) -> D
     more; words are runs of anything but ASCII white space, with A-Z in lower case. component_id is the smallest doc_id
     that links lead to. A text of fewer words is one n-gram; a text without words links with nothing. Rows that repeat a
     doc_id are one document if their texts are equal. Rows without a doc_id get no component. No pair is left out: in a
-    group of near copies, documents are first compared with one member each, and only those still in different
-    components with one another.
+    group of near copies, documents are first compared with the one member that they share most n-grams with, then with the first
+    member of each n-gram, and only those still in different components with one another.
     """
     rows = stored(with_sets(docs, width, threshold, bucket_classes(docs, width)), "ngrams")
     groups = rows.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"))
     groups = stored(groups.where("node is not null"), "ngram-groups")
     owners = groups.select(F.col("node").alias("doc_id"), "set_key")
-    nodes = rows.join(owners, ["doc_id", "set_key"]).select(F.col("doc_id").alias("node"), F.col("n_shingles").alias("n"), "sketch", "rare")
+    nodes = rows.join(owners, ["doc_id", "set_key"]).select(F.col("doc_id").alias("node"), F.col("n_shingles").alias("n"), "sketch", "short", "rare")
     nodes = stored(nodes, "ngram-nodes")
     incidence = nodes.select("node", "n", F.explode("rare").alias("gram"))
 
     centers = incidence.groupBy("gram").agg(F.min("node").alias("center"), F.max("node").alias("last")).where("last > center").drop("last")
     common = stored(salted_join(incidence, centers, "gram", "node"), "ngram-columns")
-    to_center = common.where("node > center").select(F.col("center").alias("a"), F.col("node").alias("b"))
-    links = confirm(plausible(to_center, nodes, threshold), docs, width, threshold)
+    overlaps = common.where("node > center").groupBy(F.col("center").alias("a"), F.col("node").alias("b")).agg(F.count("*").alias("shared"))
+    overlaps = stored(overlaps, "ngram-overlaps")
+    closest = overlaps.groupBy("b").agg(F.max_by("a", F.struct("shared", -F.col("a"))).alias("a"))
+    links = confirm(plausible(closest, nodes, threshold), docs, width, threshold)
+    found = stored(connected_components(links), "ngram-components")
+
+    def still_apart(pairs: DataFrame) -> DataFrame:
+        for side in ("a", "b"):
+            own = found.select(F.col("node").alias(side), F.col("component").alias(f"of_{side}"))
+            pairs = pairs.join(own, side, "left").withColumn(f"of_{side}", F.coalesce(f"of_{side}", side))
+        return pairs.where("of_a <> of_b").select("a", "b")
+
+    links = links.union(confirm(plausible(still_apart(overlaps), nodes, threshold), docs, width, threshold))
     found = connected_components(links)
 
     placed = common.select("gram", "node", "n").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     open_grams = placed.groupBy("gram").agg(F.count("*").alias("members"), F.min("component").alias("low"), F.max("component").alias("high"))
     open_grams = open_grams.where("members > 2 and low < high")  # of two members, one is the center
-    left = stored(salted_join(placed, open_grams.select("gram"), "gram", "node"), "ngram-open")
-    other = left.select("gram", *[F.col(c).alias(f"{c}_b") for c in ("node", "n", "component")])
-    apart = (F.col("node") < F.col("node_b")) & (F.col("component") != F.col("component_b")) & may_link("n", "n_b", threshold)
+    left = salted_join(placed, open_grams.select("gram"), "gram", "node").join(nodes.select("node", "short"), "node")
+    left = stored(left, "ngram-open")
+    other = left.select("gram", *[F.col(c).alias(f"{c}_b") for c in ("node", "n", "component", "short")])
+    apart = (F.col("node") < F.col("node_b")) & (F.col("component") != F.col("component_b")) & may_link("n", "n_b", threshold) & sketches_allow(threshold)
     pairs = left.join(other, "gram").where(apart).select(F.col("node").alias("a"), F.col("node_b").alias("b"))
     found = connected_components(links.union(confirm(plausible(pairs, nodes, threshold), docs, width, threshold)))
 
     classes = groups.join(found, "node", "left").withColumn("component_id", F.coalesce("component", "node"))
     classes = classes.where("copies > 1 or component_id <> node").select("set_key", "component_id")
-    result = salted_join(rows.drop("rare", "sketch"), classes, "set_key", "doc_id", "left")
+    result = salted_join(rows.drop("rare", "sketch", "short"), classes, "set_key", "doc_id", "left")
     own = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
     return result.select("doc_id", "n_shingles", own.alias("component_id"))
 
