@@ -46,11 +46,11 @@ def last_marker(df: DataFrame, file_col: str, pos_col: str, marker: Column, out:
 
 def number_within_file(df: DataFrame, file_col: str, pos_col: str, out: str,
                        chunk: int = DEFAULT_CHUNK) -> DataFrame:
-    """Add `out` = 1-based rank of each row by `pos_col` within its file (positions unique per file)."""
+    """Add `out` = 1-based rank of each row's `pos_col` within its file; rows with equal positions share a number."""
     tagged = df.withColumn("_chunk", F.floor(F.col(pos_col) / chunk).cast("long"))
     in_chunk = Window.partitionBy(file_col, "_chunk").orderBy(pos_col)
-    tagged = tagged.withColumn("_local", F.row_number().over(in_chunk))
-    sizes = tagged.groupBy(file_col, "_chunk").agg(F.count(F.lit(1)).alias("_n"))
+    tagged = tagged.withColumn("_local", F.dense_rank().over(in_chunk))
+    sizes = tagged.groupBy(file_col, "_chunk").agg(F.max("_local").alias("_n"))
     before = Window.partitionBy(file_col).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     sizes = sizes.select(file_col, "_chunk", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     return (
