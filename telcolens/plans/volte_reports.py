@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telcolens import config as C
-from telcolens.operators import enum, volte
+from telcolens.operators import enum, enum_repair, volte
 from telcolens.plans.storage import publish, save_result
 from telcolens.session import new_run_folder
 from telcolens.sources.tables import enum_lake, snapshot
@@ -86,3 +86,11 @@ def lookup_volte(spark: SparkSession, folder: str, msisdn: str = "201100000003")
 def top_wrong_apn(spark: SparkSession, folder: str) -> DataFrame:
     """Most frequent unhealthy APN mappings among VoLTE rows."""
     return volte.top_wrong_apn(snapshot(spark, folder), C.DEFAULT_AS_OF)
+
+
+def enum_repair_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """What to add, replace or remove on each ENUM node, stored as one list per node."""
+    path = f"{new_run_folder(spark, 'enum_repair_plan')}/repairs"
+    plan = enum_repair.enum_repair_plan(_latest_status(spark, folder), snapshot(spark, folder))
+    publish(plan, path, partition_by=["node"], cluster_by=["msisdn"])
+    return spark.read.schema(plan.schema).parquet(path).select(*plan.columns)
