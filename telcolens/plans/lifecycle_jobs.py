@@ -19,6 +19,7 @@ from telcolens.operators import catalog, directory, enum, history, porting, port
 from telcolens.plans import storage
 from telcolens.session import new_run_folder
 from telcolens.sources import enum_tsv
+from telcolens.sources.manifest import export_manifest
 from telcolens.sources.tables import of_dates, read_lake, read_table, snapshot
 
 LAKE_PARTITIONS = ["year", "month", "day"]
@@ -55,6 +56,25 @@ def load_subscriber_day(spark: SparkSession, lines: DataFrame, lake_path: str,
     return logged.select(F.col("path").alias("source_file"), "rows", "subscribers")
 
 
+def load_or_catch_up(spark: SparkSession, lines: DataFrame, lake_path: str, run_date: str, catch_up: bool = False) -> list[date]:
+    """Load the run date, or, if no file of that date has landed and `catch_up` is set, every landed subscriber file under its own date.
+
+    Returns the dates replaced in the lake; the others stay as they are. Without `catch_up` a run without files changes nothing.
+    """
+    usable = export_manifest(lines, run_date).where("kind = 'subscriber' AND usable")
+    if not usable.isEmpty():
+        load_subscriber_day(spark, lines, lake_path, run_date)
+        return [date.fromisoformat(run_date)]
+    if not catch_up:
+        return []
+    staged = f"{lake_path}_catch_up"
+    storage.publish(lake_rows(directory.catch_up_rows(lines, run_date)), staged)  # parsed once, then written date by date
+    rows = spark.read.parquet(staged)
+    dates = sorted(r[0] for r in rows.select("CDRtime").distinct().collect())
+    storage.replace_dates(spark, rows, lake_path, dates)
+    return dates
+
+
 def reload_dates(spark: SparkSession, lines: DataFrame, lake_path: str, dates) -> None:
     """Replace each date in `dates` with the rows freshly parsed for it; dates without files end up empty."""
     new = None
@@ -214,6 +234,13 @@ def reload_snapshot_dates(spark: SparkSession, folder: str, dates=(C.DEFAULT_RUN
     return others.unionByName(read_lake(spark, lake))
 
 
+def reload_all_exports(spark: SparkSession, folder: str, run_date: str = "2025-01-12") -> DataFrame:
+    """Catch-up load for a day without exports of its own; returns the dates it loaded."""
+    lake = f"{new_run_folder(spark, 'reload_all_exports')}/subscriber_lake"
+    dates = load_or_catch_up(spark, _lines(spark, folder), lake, run_date, catch_up=True)
+    return of_dates(read_lake(spark, lake), dates) if dates else spark.createDataFrame([], schemas.SUBSCRIBER_LAKE)
+
+
 def daily_porting_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load every pending porting date into a fresh porting table; return the detail rows."""
     root = new_run_folder(spark, "daily_porting_load")

@@ -111,3 +111,19 @@ def test_copies_of_a_row_have_equal_chances(spark):
         assert len(sample) == 20
         drawn.update(r.MSISDN == "2011999" for r in sample)
     assert 85 <= drawn[True] <= 155
+
+
+def test_catch_up_only_when_asked_and_without_own_files(spark, tmp_path):
+    entry = "dn: mscId=k{0},dc=udc\nMSISDN: 20{0}"
+    lines = line_table(spark, {"UDC_1_20250110.ldif": entry.format(1), "UDC_2_20250111.ldif": entry.format(2), "UDC_undated.ldif": entry.format(3)})
+    lake = f"{tmp_path}/lake"
+    storage.replace_dates(spark, lake_of(spark, [(date(2025, 1, 9), "old", "209"), (date(2025, 1, 10), "old", "209")]), lake, [date(2025, 1, 9), date(2025, 1, 10)])
+
+    def stored():
+        return sorted((r.CDRtime.day, r.MSISDN) for r in read_lake(spark, lake).collect())
+
+    assert lifecycle_jobs.load_or_catch_up(spark, lines, lake, "2025-01-12") == [] and stored() == [(9, "209"), (10, "209")]
+    assert lifecycle_jobs.load_or_catch_up(spark, lines, lake, "2025-01-11", catch_up=True) == [date(2025, 1, 11)]
+    assert stored() == [(9, "209"), (10, "209"), (11, "202")]
+    assert lifecycle_jobs.load_or_catch_up(spark, lines, lake, "2025-01-12", catch_up=True) == [date(2025, 1, d) for d in (10, 11, 12)]
+    assert stored() == [(9, "209"), (10, "201"), (11, "202"), (12, "203")]
