@@ -1,46 +1,70 @@
 """Removal of repeated and nearly repeated lines by an exact set-similarity join, in native expressions only.
 
 A line is the set of its words. Words are ordered from rare to frequent, and two lines can only reach the similarity if they
-share a word among the first few of each (prefix filter). Sizes (length filter), the positions of that word (positional
-filter) and a parity sketch, longer for long lines, rule out most pairs within the join; the rest are compared word by word.
+share a word among the first few of each (prefix filter). The first word that they share is followed by a second one, so a frequent
+word counts together with each later word of a prefix that is one word longer; groups of lines thus stay small as the table grows.
+Sizes (length filter), the positions of that word (positional filter) and a parity sketch, longer for long lines, rule out most
+pairs within the join; the rest are compared word by word.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from telcolens.llm.common import number_table, stored
+from telcolens.llm.common import stored
 from telcolens.llm.components import salted_join
 from telcolens.llm.expressions import let, words_of
 
-BUCKETS = 16_384
+BUCKETS = 1 << 22
+BLOCK = 1 << 12
+STEPS = 3  # rarity ranks for each doubling of a word's count
+FREQUENT = 1_000  # occurrences beyond which a word is only a key together with a second one
 LONG_LINE = 200  # distinct words from which a line carries a longer sketch
 LONG_PARTS = 8
-LARGE_GROUP = 1_000  # lines that share a prefix word; beyond this they are first compared with the earliest one only
+LARGE_GROUP = 1_000  # lines that share a key of two words; beyond this they are first compared with the earliest one only
 
 
 def lines_of(text: Column) -> Column:
     return F.split(text, "\n")
 
 
-def word_ranks(docs: DataFrame) -> list[int]:
-    """How frequent the words of each hash bucket are over all documents, from 0 (rare) to 255."""
-    words = docs.select(F.explode_outer(F.transform(words_of(F.col("text")), lambda w: F.pmod(F.xxhash64(w), F.lit(BUCKETS)))).alias("b"))
-    counts = {r["b"]: r["count"] for r in words.where("b is not null").groupBy("b").count().collect()}
-    usual = sorted(counts.values())[len(counts) // 2] if counts else 1
-    return [max(0, min(255, round(16 * math.log2(counts.get(b, 1) / usual) + 64))) for b in range(BUCKETS)]
+def rank_of(count: Column) -> Column:
+    """Rarity rank of a number of occurrences: 1 for a single one, 126 at most."""
+    return F.least(F.lit(126), F.lit(1) + F.round(F.log2(F.greatest(count, F.lit(1))) * STEPS).cast("int"))
+
+
+def word_ranks(docs: DataFrame) -> DataFrame:
+    """One row, `ranks`: a byte for each hash bucket that says how frequent its words are over all documents.
+
+    The table has a fixed size (4 MB) for any number of documents. Where many words share a bucket, only speed suffers.
+    """
+    words = docs.select(F.explode(words_of(F.col("text"))).alias("word"))
+    counts = words.select(F.pmod(F.xxhash64("word"), F.lit(BUCKETS)).alias("bucket")).groupBy("bucket").count()
+    every = docs.sparkSession.range(BUCKETS).select(F.col("id").alias("bucket"), F.lit(0).cast("long").alias("count"))
+    ranks = counts.union(every).groupBy("bucket").agg(rank_of(F.sum("count")).alias("rank"))
+
+    def joined(rows: DataFrame, by: list[Column], order: str, text: Column) -> DataFrame:
+        parts = F.sort_array(F.collect_list(F.struct(order, text.alias("text"))))
+        return rows.groupBy(*by).agg(F.array_join(F.transform(parts, lambda p: p["text"]), "").alias("text"))
+
+    blocks = joined(ranks, [F.floor(F.col("bucket") / BLOCK).alias("block")], "bucket", F.chr("rank"))
+    return joined(blocks, [], "block", F.col("text")).select(F.col("text").cast("binary").alias("ranks"))
 
 
 def ranked_words(line: Column, ranks: Column) -> Column:
     """Distinct words of a line as numbers that sort from rare to frequent."""
-    code = lambda h: F.shiftleft(F.get(ranks, F.pmod(h, F.lit(BUCKETS)).cast("int")).cast("long"), 55).bitwiseOR(F.shiftrightunsigned(h, 9))
+    rank = lambda h: F.ascii(F.substring(ranks, F.pmod(h, F.lit(BUCKETS)).cast("int") + 1, F.lit(1)).cast("string"))
+    code = lambda h: F.shiftleft(rank(h).cast("long"), 55).bitwiseOR(F.shiftrightunsigned(h, 9))
     return F.sort_array(F.array_distinct(F.transform(F.transform(words_of(line), lambda w: F.xxhash64(w)), code)))
 
 
+def word_hashes(line: Column) -> Column:
+    """Distinct words of a line as hashes."""
+    return F.array_distinct(F.transform(words_of(line), lambda w: F.xxhash64(w)))
+
+
 def parity_sketch(words: Column, half: int) -> Column:
     """64 bits of a 128-bit sketch: each word flips one. Two sets differ in at least as many words as their sketches in bits."""
     one = lambda w: F.shiftright(w, 6).bitwiseXOR(F.lit(half)).bitwiseAND(F.lit(1))
@@ -54,28 +78,56 @@ def lines_with_words(docs: DataFrame) -> DataFrame:
     return lines.where(F.col("line").rlike(r"[^\x20\x09-\x0D]"))
 
 
-def candidates(docs: DataFrame, ranks: Column, percent: int) -> DataFrame:
+def keys_of(words: Column, percent: int) -> Column:
+    """Keys of which two similar, unequal lines share the one of their first common word: structs of nth (its place) and word.
+
+    A word that occurs once has no key. A frequent word has one with each later word up to one place beyond the prefix.
+    """
+    size = F.size(words)
+    length = size - F.ceil(size * percent / 100).cast("int") + 1
+    numbered = F.transform(F.slice(words, F.lit(1), length + 1), lambda w, i: F.struct(i.alias("nth"), w.alias("word")))
+    rank = lambda p: F.shiftright(p["word"], 55)
+    limit = rank_of(F.lit(FREQUENT))
+
+    def own(places: Column) -> Column:
+        prefix = F.filter(places, lambda p: p["nth"] < length)
+        single = F.filter(prefix, lambda p: (rank(p) > 1) & (rank(p) <= limit))
+        later = lambda p: F.filter(places, lambda q: q["nth"] > p["nth"])
+        both = lambda p: F.transform(later(p), lambda q: F.struct(p["nth"].alias("nth"), F.xxhash64(p["word"], q["word"]).alias("word")))
+        return F.concat(single, F.flatten(F.transform(F.filter(prefix, lambda p: rank(p) > limit), both)))
+
+    return let(numbered, own)
+
+
+def line_sets(docs: DataFrame, percent: int) -> DataFrame:
+    """Every line with a word: doc_id, line_no, key and key_2 (hashes of its word set), n (set size), sketches and keys."""
+    ranks = stored(word_ranks(docs), "word-ranks")
+    ranked = lines_with_words(docs).withColumn("ranks", ranks.scalar())
+    sets = ranked.select("doc_id", "line_no", ranked_words(F.col("line"), F.col("ranks")).alias("words"))
+    sketches = [parity_sketch(F.col("words"), half).alias(f"sketch_{half}") for half in (0, 1)]
+    long = F.when(F.size("words") >= LONG_LINE, wide_sketch(F.col("words"), LONG_PARTS)).alias("long_sketch")
+    hashes = [F.xxhash64("words").alias("key"), F.xxhash64(F.lit(1), "words").alias("key_2")]
+    return sets.select("doc_id", "line_no", *hashes, F.size("words").alias("n"), *sketches, long, keys_of(F.col("words"), percent).alias("keys"))
+
+
+def candidates(sets: DataFrame, percent: int) -> DataFrame:
     """Pairs of lines (a before b) that pass every filter, and the members of large groups with their earliest line.
 
     Columns: a, b (place, size and sketch of a line), apart (bits in which the sketches differ), word, large. Copies of one set
-    count once, at their first place. The lines of a word are shuffled once for both sides of the join.
+    count once, at their first place. Groups of a single word are small, since frequent words have keys of two; only those of
+    two words are counted.
     """
-    sets = lines_with_words(docs).select("doc_id", "line_no", ranked_words(F.col("line"), ranks).alias("words"))
-    size = F.size("words")
-    prefix = F.slice("words", F.lit(1), size - F.ceil(size * percent / 100).cast("int") + 1)
-    sketches = [parity_sketch(F.col("words"), half).alias(f"sketch_{half}") for half in (0, 1)]
-    long = F.when(size >= LONG_LINE, wide_sketch(F.col("words"), LONG_PARTS)).alias("long_sketch")
-    place = F.struct("doc_id", "line_no", size.alias("n"), *sketches, long, prefix.alias("prefix"))
-    firsts = sets.groupBy(F.xxhash64("words").alias("key"), F.xxhash64(F.lit(1), "words").alias("key_2")).agg(F.min(place).alias("at"))
-    at = F.struct(*[f"at.{c}" for c in ("doc_id", "line_no", "n", "sketch_0", "sketch_1", "long_sketch")])
-    shared = firsts.select(at.alias("at"), F.posexplode("at.prefix").alias("nth", "word")).where("word is not null")
+    fields = ("doc_id", "line_no", "n", "sketch_0", "sketch_1", "long_sketch")
+    firsts = sets.groupBy("key", "key_2").agg(F.min(F.struct(*fields, "keys")).alias("at"))
+    at = F.struct(*[f"at.{c}" for c in fields])
+    shared = firsts.select(at.alias("at"), F.explode("at.keys").alias("own")).select("at", "own.nth", "own.word")
     by_word = Window.partitionBy("word")  # every branch below reads the same columns and rows of it, so all share one shuffle
     shared = shared.withColumn("many", F.count("*").over(by_word) > LARGE_GROUP).withColumn("first", F.min("at").over(by_word))
     small = shared.where("not many").select("word", F.col("at").alias("a"), "nth")
     other = small.select("word", F.col("a").alias("b"), F.col("nth").alias("nth_b"))
     n, m = F.col("a.n"), F.col("b.n")
-    last_words = F.least(n - F.col("nth"), m - F.col("nth_b")) + F.least("nth", "nth_b")
-    pairs = small.join(other, "word").where((F.col("a") < F.col("b")) & may_match(percent) & (last_words >= (n + m) * percent / (100 + percent)))
+    in_reach = F.least(n - F.col("nth"), m - F.col("nth_b")) * (100 + percent) >= (n + m) * percent
+    pairs = small.join(other, "word").where((F.col("a") < F.col("b")) & in_reach & may_match(percent))
     pairs = pairs.select("a", "b", bits_apart().alias("apart")).distinct()
     members = shared.where("many and at > first").select(F.col("first").alias("a"), F.col("at").alias("b"), F.lit(0).alias("apart"), "word", F.lit(True).alias("large"), "nth")
     none = F.lit(None)
@@ -128,12 +180,14 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     A line repeats an earlier one (by doc_id, then line number) if the Jaccard similarity of their word sets is at least
     `percent`. Lines without a word never repeat; rows without a doc_id are left out. Rows with equal doc_id count as one document.
     """
-    ranks = number_table(word_ranks(docs), "int")
-    found = stored(candidates(docs.select("doc_id", "text"), ranks, percent), "line-pairs")
+    if percent <= 50:
+        raise ValueError("percent must be above 50: below, two unequal lines may share a single word")
+    sets = stored(line_sets(docs.select("doc_id", "text"), percent), "line-sets")
+    found = stored(candidates(sets, percent), "line-pairs")
     places = found.select(F.explode(F.array("a", "b")).alias("at")).groupBy("at.doc_id").agg(F.collect_set("at.line_no").alias("wanted"))
     texts = docs.select("doc_id", "text").join(places, "doc_id")
     picked = let(lines_of(F.col("text")), lambda lines: F.transform("wanted", lambda i: F.struct(i.alias("line_no"), F.get(lines, i).alias("line"))))
-    words = texts.select("doc_id", F.explode(picked).alias("at")).select("doc_id", "at.line_no", ranked_words(F.col("at.line"), ranks).alias("words"))
+    words = texts.select("doc_id", F.explode(picked).alias("at")).select("doc_id", "at.line_no", word_hashes(F.col("at.line")).alias("words"))
     words = words.dropDuplicates(["doc_id", "line_no"]).select(F.struct("doc_id", "line_no").alias("place"), "words")
     words = stored(words.withColumn("sketch", wide_sketch(F.col("words"))), "line-words")
 
@@ -146,9 +200,7 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     rest = possible.join(later, "b", "left_anti").select("a", "b").union(within.select("a", "b")).distinct()
     later = later.union(confirm(rest, words, percent).select("b")).distinct()
 
-    hashes = F.sort_array(F.array_distinct(F.transform(words_of(F.col("line")), lambda w: F.xxhash64(w))))
-    keys = lines_with_words(docs).select("doc_id", "line_no", hashes.alias("words"))
-    keys = stored(keys.select("doc_id", "line_no", F.xxhash64("words").alias("key"), F.xxhash64(F.lit(1), "words").alias("key_2")), "line-keys")
+    keys = sets.select("doc_id", "line_no", "key", "key_2")
     groups = keys.groupBy("key", "key_2").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("copies"))
     gone = later.select(F.struct("b.doc_id", "b.line_no").alias("first"), F.lit(True).alias("gone"))
     groups = groups.join(gone, "first", "left").where("copies > 1 or gone")
