@@ -5,6 +5,9 @@ share a word among the first few of each (prefix filter). The first word that th
 word counts together with each later word of a prefix that is one word longer; groups of lines thus stay small as the table grows.
 Sizes (length filter), the positions of that word (positional filter) and a parity sketch, longer for long lines, rule out most
 pairs within the join; the rest are compared word by word.
+
+A line that looks like the earliest one of its group is compared with that one alone, so near copies make no pairs among themselves.
+Where that comparison fails and no other match is known, the line is compared with its whole groups.
 """
 
 from __future__ import annotations
@@ -23,7 +26,8 @@ STEPS = 3  # rarity ranks for each doubling of a word's count
 FREQUENT = 1_000  # occurrences beyond which a word is only a key together with a second one
 LONG_LINE = 200  # distinct words from which a line carries a longer sketch
 LONG_PARTS = 8
-LARGE_GROUP = 1_000  # lines that share a key of two words; beyond this they are first compared with the earliest one only
+PLACE = ("doc_id", "line_no", "n")
+SKETCHED = (*PLACE, "sketch_0", "sketch_1", "long_sketch")
 
 
 def lines_of(text: Column) -> Column:
@@ -110,41 +114,62 @@ def line_sets(docs: DataFrame, percent: int) -> DataFrame:
     return sets.select("doc_id", "line_no", *hashes, F.size("words").alias("n"), *sketches, long, keys_of(F.col("words"), percent).alias("keys"))
 
 
+def distinct_sets(sets: DataFrame) -> DataFrame:
+    """at (place, size and sketches) and keys of each word set, at its first place."""
+    firsts = sets.groupBy("key", "key_2").agg(F.min(F.struct(*SKETCHED, "keys")).alias("first"))
+    return firsts.select(F.struct(*[f"first.{c}" for c in SKETCHED]).alias("at"), "first.keys")
+
+
+def by_key(sets: DataFrame) -> DataFrame:
+    return sets.select("at", F.explode("keys").alias("own")).select("at", "own.nth", "own.word")
+
+
 def candidates(sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs of lines (a before b) that pass every filter, and the members of large groups with their earliest line.
+    """Pairs of distinct lines (a before b) that pass every filter: a, b (place and size), apart (bits in which sketches differ), near.
 
-    Columns: a, b (place, size and sketch of a line), apart (bits in which the sketches differ), word, large. Copies of one set
-    count once, at their first place. Groups of a single word are small, since frequent words have keys of two; only those of
-    two words are counted.
+    `near` pairs stand for a whole group: b was compared with its earliest line only.
     """
-    fields = ("doc_id", "line_no", "n", "sketch_0", "sketch_1", "long_sketch")
-    firsts = sets.groupBy("key", "key_2").agg(F.min(F.struct(*fields, "keys")).alias("at"))
-    at = F.struct(*[f"at.{c}" for c in fields])
-    shared = firsts.select(at.alias("at"), F.explode("at.keys").alias("own")).select("at", "own.nth", "own.word")
-    by_word = Window.partitionBy("word")  # every branch below reads the same columns and rows of it, so all share one shuffle
-    shared = shared.withColumn("many", F.count("*").over(by_word) > LARGE_GROUP).withColumn("first", F.min("at").over(by_word))
-    small = shared.where("not many").select("word", F.col("at").alias("a"), "nth")
-    other = small.select("word", F.col("a").alias("b"), F.col("nth").alias("nth_b"))
-    n, m = F.col("a.n"), F.col("b.n")
-    in_reach = F.least(n - F.col("nth"), m - F.col("nth_b")) * (100 + percent) >= (n + m) * percent
-    pairs = small.join(other, "word").where((F.col("a") < F.col("b")) & in_reach & may_match(percent))
-    pairs = pairs.select("a", "b", bits_apart().alias("apart")).distinct()
-    members = shared.where("many and at > first").select(F.col("first").alias("a"), F.col("at").alias("b"), F.lit(0).alias("apart"), "word", F.lit(True).alias("large"), "nth")
-    none = F.lit(None)
-    return pairs.select("*", none.cast("long").alias("word"), F.lit(False).alias("large"), none.cast("int").alias("nth")).union(members)
-
-
-def bits_apart() -> Column:
-    """Bits in which the sketches of lines a and b differ."""
-    return sum(F.bit_count(F.col(f"a.sketch_{k}").bitwiseXOR(F.col(f"b.sketch_{k}"))) for k in (0, 1))
-
-
-def may_match(percent: int) -> Column:
-    """Whether the sizes and sketches of lines a and b allow the similarity."""
-    n, m = F.col("a.n"), F.col("b.n")
+    first = F.min(F.struct("at", "nth")).over(Window.partitionBy("word"))
+    shared = by_key(sets).withColumn("first", first)  # both sides of the join read it, so they share one shuffle
+    near = may_match(percent, "first.at", "at") & in_reach(percent, "first.at", "at", "first.nth", "nth")
+    left = shared.select("word", F.col("at").alias("a"), "nth", (F.col("at") <= F.col("first.at")).alias("leads"))
+    right = shared.select("word", F.col("at").alias("b"), F.col("nth").alias("nth_b"), near.alias("near"))
+    alike = may_match(percent) & in_reach(percent, "a", "b", "nth", "nth_b")
+    pairs = left.join(right, "word").where((F.col("a") < F.col("b")) & (~F.col("near") | F.col("leads")) & alike)
+    return distinct_pairs(pairs, F.col("near"))
+
+
+def distinct_pairs(pairs: DataFrame, near: Column) -> DataFrame:
+    short = [F.struct(*[f"{side}.{c}" for c in PLACE]).alias(side) for side in ("a", "b")]
+    return pairs.select(*short, bits_apart().alias("apart"), near.alias("near")).distinct()
+
+
+def whole_groups(sets: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
+    """Pairs as in `candidates`, none of them near, of the given lines (doc_id, line_no) with all earlier ones that share a key."""
+    own = sets.withColumns({"doc_id": F.col("at.doc_id"), "line_no": F.col("at.line_no")}).join(lines, ["doc_id", "line_no"], "left_semi")
+    own = stored(by_key(own).select("word", F.col("at").alias("b"), F.col("nth").alias("nth_b")), "open-lines")
+    pairs = by_key(sets).withColumnRenamed("at", "a").join(own, "word")
+    alike = may_match(percent) & in_reach(percent, "a", "b", "nth", "nth_b")
+    return distinct_pairs(pairs.where((F.col("a") < F.col("b")) & alike), F.lit(False))
+
+
+def bits_apart(a: str = "a", b: str = "b") -> Column:
+    """Bits in which the sketches of two lines differ."""
+    return sum(F.bit_count(F.col(f"{a}.sketch_{k}").bitwiseXOR(F.col(f"{b}.sketch_{k}"))) for k in (0, 1))
+
+
+def may_match(percent: int, a: str = "a", b: str = "b") -> Column:
+    """Whether the sizes and sketches of two lines allow the similarity."""
+    n, m = F.col(f"{a}.n"), F.col(f"{b}.n")
     differ = (n + m) * (100 - percent) / (100 + percent)
-    long = sum(F.bit_count(F.get("a.long_sketch", F.lit(k)).bitwiseXOR(F.get("b.long_sketch", F.lit(k)))) for k in range(LONG_PARTS))
-    return (F.least(n, m) * 100 >= F.greatest(n, m) * percent) & (bits_apart() <= differ) & F.coalesce(long <= differ, F.lit(True))
+    long = sum(F.bit_count(F.get(f"{a}.long_sketch", F.lit(k)).bitwiseXOR(F.get(f"{b}.long_sketch", F.lit(k)))) for k in range(LONG_PARTS))
+    return (F.least(n, m) * 100 >= F.greatest(n, m) * percent) & (bits_apart(a, b) <= differ) & F.coalesce(long <= differ, F.lit(True))
+
+
+def in_reach(percent: int, a: str, b: str, nth: str, nth_b: str) -> Column:
+    """Whether two lines can still be similar if their first common word stands at these places."""
+    n, m = F.col(f"{a}.n"), F.col(f"{b}.n")
+    return F.least(n - F.col(nth), m - F.col(nth_b)) * (100 + percent) >= (n + m) * percent
 
 
 def wide_sketch(words: Column, parts: int = 16) -> Column:
@@ -174,6 +199,16 @@ def confirm(pairs: DataFrame, words: DataFrame, percent: int) -> DataFrame:
     return with_both(near, "words").where(common * 100 >= (F.size("left") + F.size("right") - common) * percent).select("a", "b")
 
 
+def words_at(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Word sets and wide sketches of the lines in pairs, for `confirm`."""
+    places = pairs.select(F.explode(F.array("a", "b")).alias("at")).groupBy("at.doc_id").agg(F.collect_set("at.line_no").alias("wanted"))
+    texts = docs.select("doc_id", "text").join(places, "doc_id")
+    picked = let(lines_of(F.col("text")), lambda lines: F.transform("wanted", lambda i: F.struct(i.alias("line_no"), F.get(lines, i).alias("line"))))
+    words = texts.select("doc_id", F.explode(picked).alias("at")).select("doc_id", "at.line_no", word_hashes(F.col("at.line")).alias("words"))
+    words = words.dropDuplicates(["doc_id", "line_no"]).select(F.struct("doc_id", "line_no").alias("place"), "words")
+    return stored(words.withColumn("sketch", wide_sketch(F.col("words"))), "line-words")
+
+
 def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     """Lines that repeat an earlier one: doc_id, lines (sorted numbers from 0), for documents that have any.
 
@@ -182,25 +217,19 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     """
     if percent <= 50:
         raise ValueError("percent must be above 50: below, two unequal lines may share a single word")
-    sets = stored(line_sets(docs.select("doc_id", "text"), percent), "line-sets")
+    sets = stored(distinct_sets(line_sets(docs.select("doc_id", "text"), percent)), "line-sets")
     found = stored(candidates(sets, percent), "line-pairs")
-    places = found.select(F.explode(F.array("a", "b")).alias("at")).groupBy("at.doc_id").agg(F.collect_set("at.line_no").alias("wanted"))
-    texts = docs.select("doc_id", "text").join(places, "doc_id")
-    picked = let(lines_of(F.col("text")), lambda lines: F.transform("wanted", lambda i: F.struct(i.alias("line_no"), F.get(lines, i).alias("line"))))
-    words = texts.select("doc_id", F.explode(picked).alias("at")).select("doc_id", "at.line_no", word_hashes(F.col("at.line")).alias("words"))
-    words = words.dropDuplicates(["doc_id", "line_no"]).select(F.struct("doc_id", "line_no").alias("place"), "words")
-    words = stored(words.withColumn("sketch", wide_sketch(F.col("words"))), "line-words")
-
-    possible = found.where(may_match(percent))
-    nearest = possible.groupBy("b").agg(F.min(F.struct("apart", "a")).alias("near")).select("near.a", "b")
+    words = words_at(docs, found)
+    nearest = found.groupBy("b").agg(F.min(F.struct("apart", "a")).alias("best")).select("best.a", "b")
     later = stored(confirm(nearest, words, percent).select("b"), "later-lines")
-    others = found.join(later, "b", "left_anti")
-    members = found.where("large").select("word", F.col("b").alias("a"))
-    within = others.where("large").select("word", "b").join(members, "word").where((F.col("a") < F.col("b")) & may_match(percent))
-    rest = possible.join(later, "b", "left_anti").select("a", "b").union(within.select("a", "b")).distinct()
-    later = later.union(confirm(rest, words, percent).select("b")).distinct()
-
-    keys = sets.select("doc_id", "line_no", "key", "key_2")
+    rest = found.join(later, "b", "left_anti").join(nearest, ["a", "b"], "left_anti").select("a", "b").distinct()
+    later = stored(later.union(confirm(rest, words, percent).select("b")).distinct(), "later-lines")
+    unsettled = found.where("near").select("b").distinct().join(later, "b", "left_anti").select("b.doc_id", "b.line_no")
+    others = stored(whole_groups(sets, unsettled, percent), "line-pairs")
+    later = later.union(confirm(others.select("a", "b"), words_at(docs, others), percent).select("b")).distinct()
+
+    hashed = lines_with_words(docs).select("doc_id", "line_no", F.sort_array(word_hashes(F.col("line"))).alias("words"))
+    keys = stored(hashed.select("doc_id", "line_no", F.xxhash64("words").alias("key"), F.xxhash64(F.lit(1), "words").alias("key_2")), "line-keys")
     groups = keys.groupBy("key", "key_2").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("copies"))
     gone = later.select(F.struct("b.doc_id", "b.line_no").alias("first"), F.lit(True).alias("gone"))
     groups = groups.join(gone, "first", "left").where("copies > 1 or gone")

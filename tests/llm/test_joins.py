@@ -61,8 +61,8 @@ def test_repeated_lines_match_all_pairs(odd_docs, no_docs):
 
 
 def test_large_groups_lose_no_match(spark, monkeypatch):
-    """Made-up lines that share one word set but for a word each; groups over two lines take the long way."""
-    monkeypatch.setattr(line_dedup, "LARGE_GROUP", 2)
+    """Made-up lines that share one word set but for a word each; words that occur over twice need a second one as key."""
+    monkeypatch.setattr(line_dedup, "FREQUENT", 2)
     base = [f"w{i}" for i in range(20)]
     rows = [(i, " ".join([*base, f"own{i}"])) for i in range(6)] + [(9, "w1 w2 w3")]
     found = line_dedup.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
@@ -71,7 +71,7 @@ def test_large_groups_lose_no_match(spark, monkeypatch):
 
 def test_lines_of_two_large_groups(spark, monkeypatch):
     """The copy in document 3 shares `apple` with document 1 and the other rare words with document 2, its only match."""
-    monkeypatch.setattr(line_dedup, "LARGE_GROUP", 2)
+    monkeypatch.setattr(line_dedup, "FREQUENT", 2)
     often = [f"often{i}" for i in range(7)]
     lines = [["apple", *often[:4]], ["birch", "cedar", *often], ["apple", "birch", "cedar", *often]]
     lines += [[rare, often[i]] for rare in ("apple", "birch", "cedar") for i in range(3)] + [[w] * 20 for w in often]
@@ -94,6 +94,22 @@ def test_benchmark_passages(spark, odd_docs, no_docs):
     assert decontaminate.mark_passages(no_docs, bench).count() == 0
 
 
+def test_lines_unlike_the_first_of_their_group(spark):
+    """Made-up lines in chains: each is like the one before it, but at the edge of the similarity to the first or beyond."""
+    chance = random.Random(5)
+    lines = []
+    for chain in range(8):
+        words = [f"c{chain}w{i}" for i in range(chance.choice((12, 20, 40)))]
+        for step in range(10):
+            lines.append(" ".join(chance.sample(words, len(words))))
+            for _ in range(chance.choice((1, 2, len(words) // 8, len(words) // 5))):
+                words[chance.randrange(len(words))] = f"c{chance.randrange(3)}x{chance.randrange(30)}"
+    sets = [set(line.split()) for line in lines]
+    want = {b for a, b in combinations(range(len(lines)), 2) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])}
+    found = line_dedup.repeated_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string"))
+    assert {r.doc_id for r in found.collect()} == want and 20 < len(want) < 72
+
+
 def test_long_lines_match_all_pairs(spark):
     """Made-up lines of over 200 words from a small vocabulary: near copies beside unlike ones."""
     chance = random.Random(3)
