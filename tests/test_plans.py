@@ -2,8 +2,10 @@
 
 import re
 
+from pyspark.sql import DataFrameWriter
+
 from telcolens.operators import subscribers
-from telcolens.plans import volte_reports
+from telcolens.plans import lifecycle_jobs, storage, volte_reports
 from telcolens.sources.tables import snapshot
 
 
@@ -55,3 +57,14 @@ def test_line_windows_are_bounded_by_chunks(spark, sf001):
     line_windows = re.findall(r"windowspecdefinition\(file_name#\d+, (_chunk#\d+|line_no#\d+)", plan)
     # the per-line window runs inside (file, chunk); only the per-chunk carry is ordered over a whole file
     assert line_windows and all(w.startswith("_chunk") for w in line_windows)
+
+
+def test_wide_tables_are_copied_without_whole_stage_code(spark, sf001, monkeypatch):
+    plans = []
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path: plans.append(plan_text(self._df)))
+    before = spark.conf.get(storage.FIELDS_CONF)
+    lake = snapshot(spark, sf001)
+    storage.publish(lifecycle_jobs.lake_rows(lake), "lake")  # 60 columns
+    storage.publish(lake.select("MSISDN", "CDRtime"), "numbers")
+    assert ["*(1)" in p for p in plans] == [False, True]
+    assert spark.conf.get(storage.FIELDS_CONF) == before
