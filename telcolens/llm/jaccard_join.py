@@ -210,7 +210,7 @@ def similar_documents(docs: DataFrame, width: int = 4, threshold: int = 85) -> D
     placed = common.select("gram", "node", "n").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     open_grams = placed.groupBy("gram").agg(F.count("*").alias("members"), F.min("component").alias("low"), F.max("component").alias("high"))
     open_grams = open_grams.where("members > 2 and low < high")  # of two members, one is the center
-    left = salted_join(placed, open_grams.select("gram"), "gram", "node").join(nodes.select("node", "short"), "node")
+    left = placed.join(open_grams.select("gram"), "gram", "left_semi").join(nodes.select("node", "short"), "node")
     left = stored(left, "ngram-open")
     other = left.select("gram", *[F.col(c).alias(f"{c}_b") for c in ("node", "n", "component", "short")])
     apart = (F.col("node") < F.col("node_b")) & (F.col("component") != F.col("component_b")) & may_link("n", "n_b", threshold) & sketches_allow(threshold)

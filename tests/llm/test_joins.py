@@ -37,6 +37,13 @@ def test_similar_documents_match_all_pairs(odd_docs, no_docs):
     assert jaccard_join.similar_documents(no_docs).count() == 0
 
 
+def test_only_first_members_are_repeated_for_the_parts_of_a_group(odd_docs, monkeypatch):
+    lookups, salted = [], jaccard_join.salted_join
+    monkeypatch.setattr(jaccard_join, "salted_join", lambda rows, lookup, on, *rest: lookups.append((on, lookup.columns)) or salted(rows, lookup, on, *rest))
+    jaccard_join.similar_documents(odd_docs)
+    assert [columns for on, columns in lookups if on == "gram"] == [["gram", "center"]]
+
+
 def test_one_of_each_group_stays(odd_docs):
     kept = jaccard_join.keep_one_of_each(odd_docs)
     assert kept.columns == odd_docs.columns
