@@ -6,6 +6,7 @@ import re
 import zlib
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -34,6 +35,22 @@ def test_pieces_equal_the_library(spark, odd_docs, no_docs, model_file):
     assert piece_bpe.round_trip(no_docs, model_file).count() == 0
 
 
+def test_blocks_of_texts_equal_the_library_and_leave_no_words_behind(model_file):
+    from sentencepiece import SentencePieceProcessor
+
+    library, own, chance = SentencePieceProcessor(model_file=model_file), piece_bpe.PieceCodec(model_file), random.Random(5)
+    parts = [*"abtehin \n\t▁é中😀.<>0x", "tttt", "the", "ing", "    ", "e" * 70]  # made up for this test
+    texts = ["", " ", "▁", *["".join(chance.choice(parts) for _ in range(chance.randint(0, 40))) for _ in range(2000)], ""]
+    held = lambda: sum(len(x) for name, x in vars(own).items() if isinstance(x, dict) and name not in ("apart", "borders"))
+    before = held()
+    sizes, ids, plain = own.round_trip(pa.array(texts))
+    for text, size, listed, back in zip(texts, sizes, ids.to_pylist(), plain.to_pylist(), strict=True):
+        right = library.encode(text)
+        assert size == len(right) and listed.decode() == "".join(f"{i}," for i in right)
+        assert back.decode().removeprefix(" ") == library.decode(right)
+    assert held() == before
+
+
 def test_shards_are_contiguous_and_even(spark, odd_docs, no_docs):
     many = spark.range(5000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("é"), (F.col("id") % 50).cast("int")).alias("text"))
     rows = sharding.shard_documents(many).orderBy("doc_id").collect()
