@@ -1,13 +1,13 @@
 """Removal of repeated and nearly repeated lines by an exact set-similarity join, in native expressions only.
 
-A line is the set of its words. Words are ordered from rare to frequent, and two lines can only reach the similarity if they
-share a word among the first few of each (prefix filter). The first word that they share is followed by a second one, so a frequent
-word counts together with each later word of a prefix that is one word longer; groups of lines thus stay small as the table grows.
-Sizes (length filter), the positions of that word (positional filter) and a parity sketch, longer for long lines, rule out most
-pairs within the join; the rest are compared word by word.
-
-A line that looks like the earliest one of its group is compared with that one alone, so near copies make no pairs among themselves.
-Where that comparison fails and no other match is known, the line is compared with its whole groups.
+A line is the set of its words, ordered from long to short ones, since long words are rare in most texts. Two similar lines differ in
+so few words that somewhere near the start of both, two words follow each other that they share. Each such pair of neighbours is a
+key, so a line has a number of keys that depends on its own length alone, and few unlike lines meet at one. A further key for
+the whole set finds copies.
+
+Each line is first compared with the earliest one at each of its keys, so a group of near copies makes no pairs among its members.
+Only a line without a match there is compared with the others at its keys. Sizes (length filter) and parity sketches, longer for
+long lines, rule out most pairs; the rest are compared word by word.
 """
 
 from __future__ import annotations
@@ -17,145 +17,99 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from telcolens.llm.common import stored
-from telcolens.llm.components import salted_join
-from telcolens.llm.expressions import let, words_of
-
-BUCKETS = 1 << 22
-BLOCK = 1 << 12
-STEPS = 3  # rarity ranks for each doubling of a word's count
-FREQUENT = 1_000  # occurrences beyond which a word is only a key together with a second one
-LONG_LINE = 200  # distinct words from which a line carries a longer sketch
+from telcolens.llm.expressions import let
+
+MEDIUM_LINE = 48  # distinct words from which a line carries a second half of its sketch
+LONG_LINE = 200  # distinct words from which it carries a longer sketch, too
 LONG_PARTS = 8
+FREQUENT = 1_000  # open lines at one key that a task compares with the others there
 PLACE = ("doc_id", "line_no", "n")
-SKETCHED = (*PLACE, "sketch_0", "sketch_1", "long_sketch")
 
 
 def lines_of(text: Column) -> Column:
     return F.split(text, "\n")
 
 
-def rank_of(count: Column) -> Column:
-    """Rarity rank of a number of occurrences: 1 for a single one, 126 at most."""
-    return F.least(F.lit(126), F.lit(1) + F.round(F.log2(F.greatest(count, F.lit(1))) * STEPS).cast("int"))
-
-
-def word_ranks(docs: DataFrame) -> DataFrame:
-    """One row, `ranks`: a byte for each hash bucket that says how frequent its words are over all documents.
-
-    The table has a fixed size (4 MB) for any number of documents. Where many words share a bucket, only speed suffers.
-    """
-    words = docs.select(F.explode(words_of(F.col("text"))).alias("word"))
-    counts = words.select(F.pmod(F.xxhash64("word"), F.lit(BUCKETS)).alias("bucket")).groupBy("bucket").count()
-    every = docs.sparkSession.range(BUCKETS).select(F.col("id").alias("bucket"), F.lit(0).cast("long").alias("count"))
-    ranks = counts.union(every).groupBy("bucket").agg(rank_of(F.sum("count")).alias("rank"))
-
-    def joined(rows: DataFrame, by: list[Column], order: str, text: Column) -> DataFrame:
-        parts = F.sort_array(F.collect_list(F.struct(order, text.alias("text"))))
-        return rows.groupBy(*by).agg(F.array_join(F.transform(parts, lambda p: p["text"]), "").alias("text"))
-
-    blocks = joined(ranks, [F.floor(F.col("bucket") / BLOCK).alias("block")], "bucket", F.chr("rank"))
-    return joined(blocks, [], "block", F.col("text")).select(F.col("text").cast("binary").alias("ranks"))
+def plain_spaces(text: Column) -> Column:
+    """The text with a space for every other ASCII white space but line breaks."""
+    for other in "\t\x0b\f\r":
+        text = F.replace(text, F.lit(other), F.lit(" "))
+    return text
 
 
-def ranked_words(line: Column, ranks: Column) -> Column:
-    """Distinct words of a line as numbers that sort from rare to frequent."""
-    rank = lambda h: F.ascii(F.substring(ranks, F.pmod(h, F.lit(BUCKETS)).cast("int") + 1, F.lit(1)).cast("string"))
-    code = lambda h: F.shiftleft(rank(h).cast("long"), 55).bitwiseOR(F.shiftrightunsigned(h, 9))
-    return F.sort_array(F.array_distinct(F.transform(F.transform(words_of(line), lambda w: F.xxhash64(w)), code)))
+def ordered_words(line: Column) -> Column:
+    """Distinct words of a line with plain spaces, as numbers that sort from long to short words."""
+    length = lambda w: F.least(F.octet_length(w), F.lit(63))
+    code = lambda w: F.shiftleft((F.lit(63) - length(w)).cast("long"), 57).bitwiseOR(F.shiftrightunsigned(F.xxhash64(w), 7))
+    return F.sort_array(F.array_distinct(F.transform(F.array_remove(F.split(line, " "), ""), code)))
 
 
-def word_hashes(line: Column) -> Column:
-    """Distinct words of a line as hashes."""
-    return F.array_distinct(F.transform(words_of(line), lambda w: F.xxhash64(w)))
-
-
-def parity_sketch(words: Column, half: int) -> Column:
-    """64 bits of a 128-bit sketch: each word flips one. Two sets differ in at least as many words as their sketches in bits."""
-    one = lambda w: F.shiftright(w, 6).bitwiseXOR(F.lit(half)).bitwiseAND(F.lit(1))
-    flip = lambda bits, w: bits.bitwiseXOR(F.call_function("shiftleft", one(w).cast("long"), w.bitwiseAND(F.lit(63)).cast("int")))
+def parity_sketch(words: Column) -> Column:
+    """64 bits: each word flips one. Two sets differ in at least as many words as their sketches in bits."""
+    flip = lambda bits, w: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), w.bitwiseAND(F.lit(63)).cast("int")))
     return F.aggregate(words, F.lit(0).cast("long"), flip)
 
 
-def lines_with_words(docs: DataFrame) -> DataFrame:
-    """doc_id, line_no (from 0) and line, for every line with a word."""
-    lines = docs.where("doc_id is not null").select("doc_id", F.posexplode_outer(lines_of(F.col("text"))).alias("line_no", "line"))
-    return lines.where(F.col("line").rlike(r"[^\x20\x09-\x0D]"))
+def wide_sketch(words: Column, parts: int = 16) -> Column:
+    """A parity sketch of `parts` (a power of two) times 64 bits, for lines whose short one says too little."""
+    part = lambda k: parity_sketch(F.filter(words, lambda w: F.shiftright(w, 6).bitwiseAND(F.lit(parts - 1)) == k))
+    return F.transform(F.sequence(F.lit(0), F.lit(parts - 1)), part)
 
 
 def keys_of(words: Column, percent: int) -> Column:
-    """Keys of which two similar, unequal lines share the one of their first common word: structs of nth (its place) and word.
+    """An odd key for the whole set, and even ones of which any two similar, unequal lines share one.
 
-    A word that occurs once has no key. A frequent word has one with each later word up to one place beyond the prefix.
+    Each word that only one of two lines has parts at most two neighbours of its own line and one pair of the other. So among the first
+    2 * (100 - percent) % of a line's words and one more, one is followed by the same word in both. The last word has no follower.
     """
-    size = F.size(words)
-    length = size - F.ceil(size * percent / 100).cast("int") + 1
-    numbered = F.transform(F.slice(words, F.lit(1), length + 1), lambda w, i: F.struct(i.alias("nth"), w.alias("word")))
-    rank = lambda p: F.shiftright(p["word"], 55)
-    limit = rank_of(F.lit(FREQUENT))
-
-    def own(places: Column) -> Column:
-        prefix = F.filter(places, lambda p: p["nth"] < length)
-        single = F.filter(prefix, lambda p: (rank(p) > 1) & (rank(p) <= limit))
-        later = lambda p: F.filter(places, lambda q: q["nth"] > p["nth"])
-        both = lambda p: F.transform(later(p), lambda q: F.struct(p["nth"].alias("nth"), F.xxhash64(p["word"], q["word"]).alias("word")))
-        return F.concat(single, F.flatten(F.transform(F.filter(prefix, lambda p: rank(p) > limit), both)))
+    first = F.floor(F.size(words) * (2 * (100 - percent)) / 100).cast("int") + 1
+    pairs = F.transform(F.slice(words, F.lit(1), first), lambda w, i: F.xxhash64(w, F.get(words, i + 1)).bitwiseAND(F.lit(-2)))
+    alone = F.size(words) * (100 - percent) < percent  # too short to be similar to any other set
+    return F.concat(F.array(F.xxhash64(words).bitwiseOR(F.lit(1))), F.when(alone, F.array().cast("array<long>")).otherwise(pairs))
 
-    return let(numbered, own)
 
+def line_keys(docs: DataFrame, percent: int) -> DataFrame:
+    """A row for each key of each line with a word: key and at (the line's place, size and sketches)."""
+    lines = docs.where("doc_id is not null").select("doc_id", F.posexplode(lines_of(plain_spaces(F.col("text")))).alias("line_no", "line"))
+    sets = lines.where(F.length(F.trim("line")) > 0).select("doc_id", "line_no", ordered_words(F.col("line")).alias("words"))
+    upper = F.filter("words", lambda w: w.bitwiseAND(F.lit(64)) != 0)
+    sketches = [
+        parity_sketch(F.col("words")).alias("sketch"),
+        F.when(F.size("words") >= MEDIUM_LINE, parity_sketch(upper)).alias("upper_sketch"),
+        F.when(F.size("words") >= LONG_LINE, wide_sketch(F.col("words"), LONG_PARTS)).alias("long_sketch"),
+    ]
+    described = sets.select("doc_id", "line_no", F.size("words").alias("n"), *sketches, keys_of(F.col("words"), percent).alias("keys"))
+    at = F.struct(*PLACE, "sketch", "upper_sketch", "long_sketch").alias("at")
+    return described.select(at, F.explode_outer("keys").alias("key"))  # the plain one adds a filter that computes all keys twice
 
-def line_sets(docs: DataFrame, percent: int) -> DataFrame:
-    """Every line with a word: doc_id, line_no, key and key_2 (hashes of its word set), n (set size), sketches and keys."""
-    ranks = stored(word_ranks(docs), "word-ranks")
-    ranked = lines_with_words(docs).withColumn("ranks", ranks.scalar())
-    sets = ranked.select("doc_id", "line_no", ranked_words(F.col("line"), F.col("ranks")).alias("words"))
-    sketches = [parity_sketch(F.col("words"), half).alias(f"sketch_{half}") for half in (0, 1)]
-    long = F.when(F.size("words") >= LONG_LINE, wide_sketch(F.col("words"), LONG_PARTS)).alias("long_sketch")
-    hashes = [F.xxhash64("words").alias("key"), F.xxhash64(F.lit(1), "words").alias("key_2")]
-    return sets.select("doc_id", "line_no", *hashes, F.size("words").alias("n"), *sketches, long, keys_of(F.col("words"), percent).alias("keys"))
 
+def is_later(a: str, b: str) -> Column:
+    """Whether line b stands after line a."""
+    return F.struct(f"{a}.doc_id", f"{a}.line_no") < F.struct(f"{b}.doc_id", f"{b}.line_no")
 
-def distinct_sets(sets: DataFrame) -> DataFrame:
-    """at (place, size and sketches) and keys of each word set, at its first place."""
-    firsts = sets.groupBy("key", "key_2").agg(F.min(F.struct(*SKETCHED, "keys")).alias("first"))
-    return firsts.select(F.struct(*[f"first.{c}" for c in SKETCHED]).alias("at"), "first.keys")
 
+def shared_keys(keys: DataFrame, percent: int) -> DataFrame:
+    """Lines beside the earliest one at their key: key, at, first, and whether the line is its copy, near (may be similar) or crowded.
 
-def by_key(sets: DataFrame) -> DataFrame:
-    return sets.select("at", F.explode("keys").alias("own")).select("at", "own.nth", "own.word")
-
-
-def candidates(sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs of distinct lines (a before b) that pass every filter: a, b (place and size), apart (bits in which sketches differ), near.
-
-    `near` pairs stand for a whole group: b was compared with its earliest line only.
+    At a crowded key there are more lines than two, so the earliest one stays, too. All other rows are left out.
     """
-    first = F.min(F.struct("at", "nth")).over(Window.partitionBy("word"))
-    shared = by_key(sets).withColumn("first", first)  # both sides of the join read it, so they share one shuffle
-    near = may_match(percent, "first.at", "at") & in_reach(percent, "first.at", "at", "first.nth", "nth")
-    left = shared.select("word", F.col("at").alias("a"), "nth", (F.col("at") <= F.col("first.at")).alias("leads"))
-    right = shared.select("word", F.col("at").alias("b"), F.col("nth").alias("nth_b"), near.alias("near"))
-    alike = may_match(percent) & in_reach(percent, "a", "b", "nth", "nth_b")
-    pairs = left.join(right, "word").where((F.col("a") < F.col("b")) & (~F.col("near") | F.col("leads")) & alike)
-    return distinct_pairs(pairs, F.col("near"))
-
-
-def distinct_pairs(pairs: DataFrame, near: Column) -> DataFrame:
-    short = [F.struct(*[f"{side}.{c}" for c in PLACE]).alias(side) for side in ("a", "b")]
-    return pairs.select(*short, bits_apart().alias("apart"), near.alias("near")).distinct()
-
+    group = Window.partitionBy("key")
+    rows = keys.withColumns({"first": F.min("at").over(group), "lines": F.count("*").over(group)}).where("lines > 1")
+    whole = F.col("key").bitwiseAND(F.lit(1)) == 1
+    later = is_later("first", "at")
+    same = (F.col("first.n") == F.col("at.n")) & (F.col("first.sketch") == F.col("at.sketch"))
+    found = rows.select(
+        "key", "at", F.struct(*[f"first.{c}" for c in PLACE]).alias("first"), (whole & later & same).alias("copy"),
+        (~whole & later & may_match(percent, "first", "at")).alias("near"), (~whole & (F.col("lines") > 2)).alias("crowded"),
+    )
+    return found.where("copy or near or crowded")
 
-def whole_groups(sets: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
-    """Pairs as in `candidates`, none of them near, of the given lines (doc_id, line_no) with all earlier ones that share a key."""
-    own = sets.withColumns({"doc_id": F.col("at.doc_id"), "line_no": F.col("at.line_no")}).join(lines, ["doc_id", "line_no"], "left_semi")
-    own = stored(by_key(own).select("word", F.col("at").alias("b"), F.col("nth").alias("nth_b")), "open-lines")
-    pairs = by_key(sets).withColumnRenamed("at", "a").join(own, "word")
-    alike = may_match(percent) & in_reach(percent, "a", "b", "nth", "nth_b")
-    return distinct_pairs(pairs.where((F.col("a") < F.col("b")) & alike), F.lit(False))
 
-
-def bits_apart(a: str = "a", b: str = "b") -> Column:
-    """Bits in which the sketches of two lines differ."""
-    return sum(F.bit_count(F.col(f"{a}.sketch_{k}").bitwiseXOR(F.col(f"{b}.sketch_{k}"))) for k in (0, 1))
+def bits_apart(a: str, b: str) -> Column:
+    """Bits in which the sketches of two lines differ: of both halves, if both lines have them."""
+    whole = F.col(f"{a}.sketch").bitwiseXOR(F.col(f"{b}.sketch"))
+    upper = F.col(f"{a}.upper_sketch").bitwiseXOR(F.col(f"{b}.upper_sketch"))
+    return F.coalesce(F.bit_count(upper) + F.bit_count(whole.bitwiseXOR(upper)), F.bit_count(whole))
 
 
 def may_match(percent: int, a: str = "a", b: str = "b") -> Column:
@@ -166,19 +120,25 @@ def may_match(percent: int, a: str = "a", b: str = "b") -> Column:
     return (F.least(n, m) * 100 >= F.greatest(n, m) * percent) & (bits_apart(a, b) <= differ) & F.coalesce(long <= differ, F.lit(True))
 
 
-def in_reach(percent: int, a: str, b: str, nth: str, nth_b: str) -> Column:
-    """Whether two lines can still be similar if their first common word stands at these places."""
-    n, m = F.col(f"{a}.n"), F.col(f"{b}.n")
-    return F.least(n - F.col(nth), m - F.col(nth_b)) * (100 + percent) >= (n + m) * percent
+def without(rows: DataFrame, lines: DataFrame, side: str) -> DataFrame:
+    """Rows whose line `side` is none of `lines` (doc_id, line_no)."""
+    known = lines.select(F.col("doc_id").alias("_doc_id"), F.col("line_no").alias("_line_no"))
+    return rows.join(known, (F.col(f"{side}.doc_id") == F.col("_doc_id")) & (F.col(f"{side}.line_no") == F.col("_line_no")), "left_anti")
 
 
-def wide_sketch(words: Column, parts: int = 16) -> Column:
-    """A parity sketch of `parts` (a power of two) times 64 bits, for lines whose short one says too little."""
-    def part(k: Column) -> Column:
-        own = F.filter(words, lambda w: F.shiftright(w, 6).bitwiseAND(F.lit(parts - 1)) == k)
-        return F.aggregate(own, F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), w.bitwiseAND(F.lit(63)).cast("int"))))
+def other_pairs(crowded: DataFrame, settled: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a before b) of lines at one key that may be similar, for each b that is not settled, without the earliest line of a key.
 
-    return F.transform(F.sequence(F.lit(0), F.lit(parts - 1)), part)
+    Where many lines of a key are open, they are dealt over several tasks, each with all lines that they are compared with.
+    """
+    later = crowded.where(is_later("first", "at"))
+    still_open = stored(without(later.select("key", F.col("at").alias("b")), settled, "b"), "open-lines")
+    parts = still_open.groupBy("key").agg(F.ceil(F.count("*") / FREQUENT).alias("parts"))
+    part = F.pmod(F.xxhash64("b.doc_id", "b.line_no"), F.col("parts"))
+    right = still_open.join(parts, "key").select("key", "b", part.alias("part"))
+    left = later.join(parts, "key").select("key", F.col("at").alias("a"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"))
+    pairs = left.join(right, ["key", "part"]).where(is_later("a", "b") & may_match(percent))
+    return pairs.select(*[F.struct(*[f"{side}.{c}" for c in PLACE]).alias(side) for side in ("a", "b")]).distinct()
 
 
 def confirm(pairs: DataFrame, words: DataFrame, percent: int) -> DataFrame:
@@ -203,8 +163,8 @@ def words_at(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     """Word sets and wide sketches of the lines in pairs, for `confirm`."""
     places = pairs.select(F.explode(F.array("a", "b")).alias("at")).groupBy("at.doc_id").agg(F.collect_set("at.line_no").alias("wanted"))
     texts = docs.select("doc_id", "text").join(places, "doc_id")
-    picked = let(lines_of(F.col("text")), lambda lines: F.transform("wanted", lambda i: F.struct(i.alias("line_no"), F.get(lines, i).alias("line"))))
-    words = texts.select("doc_id", F.explode(picked).alias("at")).select("doc_id", "at.line_no", word_hashes(F.col("at.line")).alias("words"))
+    picked = let(lines_of(plain_spaces(F.col("text"))), lambda lines: F.transform("wanted", lambda i: F.struct(i.alias("line_no"), F.get(lines, i).alias("line"))))
+    words = texts.select("doc_id", F.explode(picked).alias("at")).select("doc_id", "at.line_no", ordered_words(F.col("at.line")).alias("words"))
     words = words.dropDuplicates(["doc_id", "line_no"]).select(F.struct("doc_id", "line_no").alias("place"), "words")
     return stored(words.withColumn("sketch", wide_sketch(F.col("words"))), "line-words")
 
@@ -217,25 +177,18 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     """
     if percent <= 50:
         raise ValueError("percent must be above 50: below, two unequal lines may share a single word")
-    sets = stored(distinct_sets(line_sets(docs.select("doc_id", "text"), percent)), "line-sets")
-    found = stored(candidates(sets, percent), "line-pairs")
-    words = words_at(docs, found)
-    nearest = found.groupBy("b").agg(F.min(F.struct("apart", "a")).alias("best")).select("best.a", "b")
-    later = stored(confirm(nearest, words, percent).select("b"), "later-lines")
-    rest = found.join(later, "b", "left_anti").join(nearest, ["a", "b"], "left_anti").select("a", "b").distinct()
-    later = stored(later.union(confirm(rest, words, percent).select("b")).distinct(), "later-lines")
-    unsettled = found.where("near").select("b").distinct().join(later, "b", "left_anti").select("b.doc_id", "b.line_no")
-    others = stored(whole_groups(sets, unsettled, percent), "line-pairs")
-    later = later.union(confirm(others.select("a", "b"), words_at(docs, others), percent).select("b")).distinct()
-
-    hashed = lines_with_words(docs).select("doc_id", "line_no", F.sort_array(word_hashes(F.col("line"))).alias("words"))
-    keys = stored(hashed.select("doc_id", "line_no", F.xxhash64("words").alias("key"), F.xxhash64(F.lit(1), "words").alias("key_2")), "line-keys")
-    groups = keys.groupBy("key", "key_2").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("copies"))
-    gone = later.select(F.struct("b.doc_id", "b.line_no").alias("first"), F.lit(True).alias("gone"))
-    groups = groups.join(gone, "first", "left").where("copies > 1 or gone")
-    joined = salted_join(keys, groups.withColumnRenamed("key_2", "key_3"), "key", "doc_id").where("key_2 = key_3")
-    repeats = joined.where(F.coalesce("gone", F.lit(False)) | (F.struct("doc_id", "line_no") != F.col("first")))
-    return repeats.groupBy("doc_id").agg(F.sort_array(F.collect_set("line_no")).alias("lines"))
+    docs = docs.select("doc_id", "text")
+    shared = stored(shared_keys(line_keys(docs, percent), percent), "line-keys")
+    copies = stored(shared.where("copy").select("at.doc_id", "at.line_no").distinct(), "repeated-lines")
+
+    def similar(pairs: DataFrame) -> DataFrame:
+        pairs = stored(pairs, "line-pairs")
+        return stored(confirm(pairs, words_at(docs, pairs), percent).select("b.doc_id", "b.line_no").distinct(), "repeated-lines")
+
+    near = shared.where("near").select(F.col("first").alias("a"), F.struct(*[f"at.{c}" for c in PLACE]).alias("b")).distinct()
+    settled = copies.union(similar(without(near, copies, "b")))
+    settled = settled.union(similar(other_pairs(shared.where("crowded"), settled, percent)))
+    return settled.groupBy("doc_id").agg(F.sort_array(F.collect_set("line_no")).alias("lines"))
 
 
 def without_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
