@@ -131,11 +131,11 @@ def test_long_lines_match_all_pairs(spark):
 
 
 def test_near_copies_make_no_pairs_among_themselves(spark, monkeypatch):
-    """Made-up near copies whose every word also stands in an earlier, unlike line."""
+    """Made-up near copies whose every word is also the rarest of an earlier, unlike line."""
     pairs, stored = [], line_dedup.stored
     monkeypatch.setattr(line_dedup, "stored", lambda df, job: (job == "line-pairs" and pairs.append(df.count())) or stored(df, job))
     base = [f"base{i}" for i in range(20)]
-    unlike = [" ".join([word, *(f"other{i}x{k}" for k in range(19))]) for i, word in enumerate(base)]
+    unlike = [" ".join([word, *[f"often{k}" for k in range(19)] * 4]) for word in base]
     lines = [*unlike, *(" ".join([*base, f"own{i}"]) for i in range(30))]
     found = line_dedup.repeated_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string"))
-    assert {r.doc_id for r in found.collect()} == set(range(21, 50)) and sum(pairs) < 4 * 30
+    assert {r.doc_id for r in found.collect()} == set(range(50)) - {0, 20} and sum(pairs) < 4 * 50
