@@ -139,3 +139,13 @@ def test_near_copies_make_no_pairs_among_themselves(spark, monkeypatch):
     lines = [*unlike, *(" ".join([*base, f"own{i}"]) for i in range(30))]
     found = line_dedup.repeated_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string"))
     assert {r.doc_id for r in found.collect()} == set(range(50)) - {0, 20} and sum(pairs) < 4 * 50
+
+
+def test_only_lines_with_unequal_partners_are_stored_with_keys(spark, monkeypatch):
+    """Made-up lines: copies and lines without a partner need no rows for their keys."""
+    rows, stored = {}, line_dedup.stored
+    monkeypatch.setattr(line_dedup, "stored", lambda df, job: rows.setdefault(job, df.count()) and None or stored(df, job))
+    lines = [" ".join(f"w{i}x{k}" for k in range(12)) for i in range(20)]
+    found = line_dedup.repeated_lines(spark.createDataFrame(list(enumerate(lines + lines[:5])), "doc_id long, text string"))
+    assert sorted(r.doc_id for r in found.collect()) == [20, 21, 22, 23, 24]
+    assert rows["line-keys"] == 0
