@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from telcolens.llm.common import stored
+from telcolens.llm.common import only_result_stays, stored
 from telcolens.llm.components import connected_components, salted_join
 from telcolens.llm.words import WHITE_SPACE, find_words, hash_windows, hash_words
 
@@ -172,6 +172,7 @@ def confirm(pairs: DataFrame, docs: DataFrame, width: int, threshold: int) -> Da
     return stored(pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(overlap, "a long, b long"), "ngram-links")
 
 
+@only_result_stays
 def similar_documents(docs: DataFrame, width: int = 4, threshold: int = 85) -> DataFrame:
     """Similarity class of every document: doc_id, n_shingles, component_id.
 

@@ -2,9 +2,10 @@
 
 import random
 import re
+import uuid
 from itertools import combinations
 
-from telcolens.llm import decontaminate, jaccard_join, line_dedup
+from telcolens.llm import common, decontaminate, jaccard_join, line_dedup
 from telcolens.llm.components import connected_components
 
 
@@ -149,3 +150,10 @@ def test_only_lines_with_unequal_partners_are_stored_with_keys(spark, monkeypatc
     found = line_dedup.repeated_lines(spark.createDataFrame(list(enumerate(lines + lines[:5])), "doc_id long, text string"))
     assert sorted(r.doc_id for r in found.collect()) == [20, 21, 22, 23, 24]
     assert rows["line-keys"] == 0
+
+
+def test_tables_of_single_steps_are_removed(spark, odd_docs, tmp_path, monkeypatch):
+    monkeypatch.setattr(common, "shared_folder", lambda spark, job: f"{tmp_path}/{job}-{uuid.uuid4().hex}")
+    found = [line_dedup.repeated_lines(odd_docs), jaccard_join.similar_documents(odd_docs)]
+    assert len(list(tmp_path.iterdir())) == len(found)
+    assert all(df.count() for df in found)
